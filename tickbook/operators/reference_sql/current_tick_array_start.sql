@@ -1,0 +1,11 @@
+-- Array start of each Raydium pool's current tick (floored once) against the stored value.
+SELECT pool_address, ts AS extraction_timestamp, current_tick, tick_spacing,
+  CAST(current_tick - ((current_tick % (60 * tick_spacing)) + 60 * tick_spacing) % (60 * tick_spacing) AS INTEGER) AS array_start,
+  stored_start,
+  stored_start = CAST(current_tick - ((current_tick % (60 * tick_spacing)) + 60 * tick_spacing) % (60 * tick_spacing) AS INTEGER) AS matches
+FROM (
+  SELECT pool.address AS pool_address, CAST(extraction_timestamp AS TIMESTAMP) AS ts, currentTick AS current_tick,
+    tickSpacing AS tick_spacing, currentArrayStart AS stored_start, TRY_CAST("timestamp" AS TIMESTAMP) AS fetched,
+    tokenVault0.amount AS v0
+  FROM raydium_pools_raw
+) QUALIFY row_number() OVER (PARTITION BY pool_address, ts ORDER BY fetched DESC NULLS LAST, TRY_CAST(v0 AS DOUBLE), v0) = 1

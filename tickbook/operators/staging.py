@@ -24,7 +24,9 @@ ORCA_POOL_COLUMNS = [
 
 def stg_orca_pools(raw: DataFrame) -> DataFrame:
     """Flatten Orca pool rows into 24 typed columns; all runs, repeats kept."""
-    w = lambda f: F.col(f"whirlpool.{f}")
+    def w(f: str):
+        return F.col(f"whirlpool.{f}")
+
     return raw.select(
         w("pubkey").alias("pool_address"),
         w("token").alias("pool_token"),
@@ -91,7 +93,9 @@ def reward_maps(rewards) -> F.Column:
 
 
 def _raydium_pool_columns(with_staging_extras: bool) -> list:
-    d = lambda f: F.col(f"pool.parsed.data.{f}")
+    def d(f: str):
+        return F.col(f"pool.parsed.data.{f}")
+
     cols = [F.col("pool.address").alias("pool_address"), F.col("pool.program").alias("program")]
     if with_staging_extras:
         cols += [

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbook.operators import gold, quality, silver, staging
+from tickbook.functions.times import run_time
+from tickbook.operators import bitmap, gold, history, quality, reconcile, silver, staging, stats
+from tickbook.operators.common import latest_run
 from tickbook.plans import models
 from tickbook.session import checkpoint_root
 from tickbook.sources.tables import Tables
@@ -144,3 +146,90 @@ def run_model_quality_checks(spark: SparkSession, root: str) -> DataFrame:
         "raydium_pools_metadata": ray_meta,
     }
     return quality.model_quality_checks(frames)
+
+
+# History and reconciliation ----------------------------------------------
+
+
+def run_liquidity_curve_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return history.liquidity_curve_history(t.orca_ticks_raw, t.orca_pools_raw, t.raydium_ticks_raw)
+
+
+def run_pool_state_changes(spark: SparkSession, root: str) -> DataFrame:
+    return history.pool_state_changes(Tables(spark, root).orca_pools_raw)
+
+
+def run_position_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return history.position_lifecycle(Tables(spark, root).orca_positions_raw)
+
+
+def run_stale_pools(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return history.stale_pools(t.orca_pools_raw, t.raydium_pools_raw)
+
+
+def run_snapshot_completeness(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return history.snapshot_completeness(
+        t.orca_pools_raw, t.orca_ticks_raw, t.orca_positions_raw, t.raydium_pools_raw, t.raydium_ticks_raw,
+        t.raydium_personal_position_raw,
+    )
+
+
+def run_token_balance_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return history.token_balance_history(t.orca_pools_raw, t.raydium_pools_raw)
+
+
+def run_curve_position_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    curve = gold.orca_liquidity_distribution(silver.orca_active_liquidity(t.orca_ticks_raw, t.orca_pools_raw), sort=False)
+    newest = latest_run(t.orca_ticks_raw, where=F.size("tick_arrays") > 0).select(F.max(run_time("extraction_timestamp"))).scalar()
+    return reconcile.curve_position_reconciliation(curve, newest, t.orca_positions_raw)
+
+
+def run_protocol_position_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reconcile.protocol_position_reconciliation(t.raydium_pools_positions_raw, t.raydium_personal_position_raw)
+
+
+def run_curve_vs_pool_liquidity(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    curve = gold.orca_liquidity_distribution(silver.orca_active_liquidity(t.orca_ticks_raw, t.orca_pools_raw), sort=False)
+    return reconcile.curve_vs_pool_liquidity(t.orca_pools_raw, curve)
+
+
+def run_expand_tick_bitmap(spark: SparkSession, root: str) -> DataFrame:
+    return bitmap.expand_tick_bitmap(Tables(spark, root).raydium_pools_raw)
+
+
+def run_resolve_tick_arrays(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return bitmap.resolve_tick_arrays(t.raydium_pools_raw, t.raydium_ticks_raw)
+
+
+def run_missing_tick_arrays(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return bitmap.missing_tick_arrays(t.raydium_pools_raw, t.raydium_ticks_raw)
+
+
+def run_current_tick_array_start(spark: SparkSession, root: str) -> DataFrame:
+    return bitmap.current_tick_array_start(Tables(spark, root).raydium_pools_raw)
+
+
+def run_approx_distinct_positions_per_pool(spark: SparkSession, root: str) -> DataFrame:
+    return stats.approx_distinct_positions_per_pool(Tables(spark, root).orca_positions_raw)
+
+
+def run_approx_range_width_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return stats.approx_range_width_quantiles(Tables(spark, root).orca_positions_raw)
+
+
+def run_top_pools_by_liquidity(spark: SparkSession, root: str) -> DataFrame:
+    return stats.top_pools_by_liquidity(Tables(spark, root).orca_pools_raw)
+
+
+def run_dedup_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    df = stats.dedup_raw_snapshots(Tables(spark, root).orca_positions_raw)
+    return models.publish_checked(df, published_root(spark), "orca_positions_dedup", not_null=[])
