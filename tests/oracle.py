@@ -43,7 +43,7 @@ def _norm(v):
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if isinstance(v, float):
-        return round(v, 9)
+        return str(int(v)) if v.is_integer() else round(v, 9)
     if isinstance(v, int) and not isinstance(v, bool):
         return str(v)
     return v
