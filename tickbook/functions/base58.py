@@ -8,12 +8,22 @@ parameter lists such as the searched mints.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    # Ship these helpers with the UDFs, so executors need no copy of the package.
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
+
 # The Bitcoin base58 alphabet used for Solana addresses.
 ALPHABET = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
 _ALPHABET_BYTES = np.frombuffer(ALPHABET.encode(), dtype=np.uint8)
@@ -100,3 +110,20 @@ def b58encode(binary_col: Column) -> Column:
 def b58decode(text_col: Column) -> Column:
     """32-byte binary of base58 text, null when the text is not a 32-byte key."""
     return _b58decode(text_col)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _b58encode_lists(s: pd.Series) -> pd.Series:
+    lengths = [0 if v is None else len(v) for v in s.tolist()]
+    flat = [k for v in s.tolist() if v is not None for k in v]
+    text = encode_keys(flat)
+    out, i = [], 0
+    for v, n in zip(s.tolist(), lengths):
+        out.append(None if v is None else text[i : i + n])
+        i += n
+    return pd.Series(out, index=s.index, dtype=object)
+
+
+def b58encode_array(keys: Column) -> Column:
+    """Base58 text of every key in an array of binary keys (one Arrow round trip per batch)."""
+    return _b58encode_lists(keys)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.functions.times import run_time
-from tickbook.operators import bitmap, gold, history, quality, reconcile, silver, staging, stats
+from tickbook.operators import accounts as acc
+from tickbook.operators import bitmap, decode, gold, history, quality, reconcile, silver, staging, stats
 from tickbook.operators.common import latest_run
 from tickbook.plans import models
 from tickbook.session import checkpoint_root
@@ -233,3 +234,78 @@ def run_top_pools_by_liquidity(spark: SparkSession, root: str) -> DataFrame:
 def run_dedup_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
     df = stats.dedup_raw_snapshots(Tables(spark, root).orca_positions_raw)
     return models.publish_checked(df, published_root(spark), "orca_positions_dedup", not_null=[])
+
+
+# Accounts ----------------------------------------------------------------
+
+
+def run_filter_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Position accounts of one Orca pool: program, 216 bytes, pool key at byte 8.
+
+    The pool is the smallest Whirlpool account address of the dumps, so the
+    job reads only the table it filters.
+    """
+    t = Tables(spark, root)
+    accounts = t.accounts
+    pool = acc.accounts_of_type(accounts, "orca", "Whirlpool").agg(F.min("address")).first()[0]
+    return acc.filter_accounts(accounts, acc.PROGRAM_IDS["orca"], 216, 8, pool)
+
+
+def run_classify_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Raydium account types; rejected reads go to a quarantine table with their reason."""
+    classified = acc.classify_accounts(Tables(spark, root).accounts, "raydium")
+    out = models.publish_checked(classified, published_root(spark), "raydium_account_types", not_null=[])
+    rejected = out.where(~F.col("ok"))
+    models.publish_checked(rejected, published_root(spark), "raydium_account_quarantine", not_null=[])
+    return out
+
+
+def run_discover_orca_pools(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return acc.discover_orca_pools(t.accounts, t.mints)
+
+
+def run_discover_raydium_pools(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return acc.discover_raydium_pools(t.accounts, t.mints)
+
+
+def run_positions_for_pools(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return acc.positions_for_pools(t.accounts, t.mints)
+
+
+def run_decode_orca_pools(spark: SparkSession, root: str) -> DataFrame:
+    return decode.decode_orca_pools(acc.accounts_of_type(Tables(spark, root).accounts, "orca", "Whirlpool"))
+
+
+def run_decode_orca_positions(spark: SparkSession, root: str) -> DataFrame:
+    return decode.decode_orca_positions(acc.accounts_of_type(Tables(spark, root).accounts, "orca", "Position"))
+
+
+def run_decode_orca_tick_arrays(spark: SparkSession, root: str) -> DataFrame:
+    return decode.decode_orca_tick_arrays(acc.accounts_of_type(Tables(spark, root).accounts, "orca", "TickArray"))
+
+
+def run_decode_raydium_pools(spark: SparkSession, root: str) -> DataFrame:
+    return decode.decode_raydium_pools(acc.accounts_of_type(Tables(spark, root).accounts, "raydium", "PoolState"))
+
+
+def run_decode_raydium_personal_positions(spark: SparkSession, root: str) -> DataFrame:
+    a = acc.accounts_of_type(Tables(spark, root).accounts, "raydium", "PersonalPositionState")
+    return decode.decode_raydium_personal_positions(a)
+
+
+def run_decode_raydium_protocol_positions(spark: SparkSession, root: str) -> DataFrame:
+    a = acc.accounts_of_type(Tables(spark, root).accounts, "raydium", "ProtocolPositionState")
+    return decode.decode_raydium_protocol_positions(a)
+
+
+def run_decode_raydium_tick_arrays(spark: SparkSession, root: str) -> DataFrame:
+    a = acc.accounts_of_type(Tables(spark, root).accounts, "raydium", "TickArrayState")
+    return decode.decode_raydium_tick_arrays(a)
+
+
+def run_decode_raydium_bitmap_extensions(spark: SparkSession, root: str) -> DataFrame:
+    a = acc.accounts_of_type(Tables(spark, root).accounts, "raydium", "TickArrayBitmapExtension")
+    return decode.decode_raydium_bitmap_extensions(a)
