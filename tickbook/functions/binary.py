@@ -1,13 +1,11 @@
 """Little-endian integers and keys read from account bytes, JVM-side.
 
-Decoders first turn the account's ``data`` into upper-case hex text once
-(``hex(data)``); every field is then a substring of that text. Byte ``o``
-occupies hex characters ``2o+1 .. 2o+2`` (1-based). Offsets may be Python
-ints or Columns (for slots inside ``transform``).
-
-Integers up to 64 bits go through ``conv``. 128-bit values do not fit
-Spark's decimal(38,0), so their decimal text is assembled from two
-base-10^19 halves computed with exact decimal arithmetic.
+Every reader takes a binary Column and a 0-based byte offset (a Python
+int). Slicing binary is O(1), so each field hexes only its own bytes; the
+hex digits are then put in big-endian order and read with ``conv`` (up to
+64 bits) or with the JVM's arbitrary-precision integer parser (128 bits,
+through ``reflect``), since 128-bit values do not fit Spark's
+decimal(38,0).
 """
 
 from __future__ import annotations
@@ -17,119 +15,97 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TEN19 = Decimal(10**19)
-_TEN10 = Decimal(10**10)
-# 2^64 = 10^19 + C with C = C1 * 10^9 + C0.
-_C1 = Decimal(8446744073)
-_C0 = Decimal(709551616)
+_HEX = "0123456789ABCDEF"
+_HEX_NOT = "FEDCBA9876543210"
 _TWO64 = Decimal(2**64)
 
 
-def _pos(off, extra: int = 0):
-    """1-based hex position of byte ``off``."""
-    if isinstance(off, int):
-        return 2 * (off + extra) + 1
-    return off * 2 + (2 * extra + 1)
+def slice_bytes(src: Column, off: int, n: int) -> Column:
+    """``n`` bytes at byte offset ``off``."""
+    return src.substr(off + 1, n)
 
 
-def hex_bytes(hx: Column, off, n: int) -> Column:
-    """Hex text of ``n`` bytes at byte offset ``off``, in storage order."""
-    p = _pos(off)
-    if isinstance(p, int):
-        return hx.substr(p, 2 * n)
-    return hx.substr(p, F.lit(2 * n))
+def hex_bytes(src: Column, off: int, n: int) -> Column:
+    """Upper-case hex of ``n`` bytes at ``off``, in storage order."""
+    return F.hex(slice_bytes(src, off, n))
 
 
-def le_hex(hx: Column, off, n: int) -> Column:
-    """Big-endian hex of the ``n``-byte little-endian integer at ``off``."""
-    parts = []
-    for k in range(n - 1, -1, -1):
-        p = _pos(off, k)
-        parts.append(hx.substr(p, 2) if isinstance(p, int) else hx.substr(p, F.lit(2)))
-    return F.concat(*parts)
+def le_hex(src: Column, off: int, n: int) -> Column:
+    """Big-endian hex digits of the ``n``-byte little-endian integer at ``off``."""
+    h = hex_bytes(src, off, n)
+    return F.concat(*[h.substr(2 * k + 1, 2) for k in range(n - 1, -1, -1)])
 
 
-def unsigned(hx: Column, off, n: int) -> Column:
+def unsigned(src: Column, off: int, n: int) -> Column:
     """Unsigned integer of up to 7 bytes as bigint."""
-    return F.conv(le_hex(hx, off, n), 16, 10).cast("bigint")
+    return F.conv(le_hex(src, off, n), 16, 10).cast("bigint")
 
 
-def u8(hx: Column, off) -> Column:
-    return unsigned(hx, off, 1).cast("int")
+def u8(src: Column, off: int) -> Column:
+    return unsigned(src, off, 1).cast("int")
 
 
-def u16(hx: Column, off) -> Column:
-    return unsigned(hx, off, 2).cast("int")
+def u16(src: Column, off: int) -> Column:
+    return unsigned(src, off, 2).cast("int")
 
 
-def i32(hx: Column, off) -> Column:
-    v = unsigned(hx, off, 4)
+def i32(src: Column, off: int) -> Column:
+    v = unsigned(src, off, 4)
     return F.when(v >= 2**31, v - 2**32).otherwise(v).cast("int")
 
 
-def flag(hx: Column, off) -> Column:
+def flag(src: Column, off: int) -> Column:
     """A one-byte boolean: any nonzero byte is true."""
-    return hex_bytes(hx, off, 1) != "00"
+    return hex_bytes(src, off, 1) != "00"
 
 
-def u64_text(hx: Column, off) -> Column:
+def u64_text(src: Column, off: int) -> Column:
     """Unsigned 64-bit integer as decimal text."""
-    return F.conv(le_hex(hx, off, 8), 16, 10)
+    return F.conv(le_hex(src, off, 8), 16, 10)
 
 
-def u64_long(hx: Column, off) -> Column:
+def u64_long(src: Column, off: int) -> Column:
     """Unsigned 64-bit integer as bigint (values from 2^63 do not fit and fail)."""
-    return u64_text(hx, off).cast("bigint")
-
-
-def _text_from_halves(hi: Column, lo: Column) -> Column:
-    """Decimal text of hi * 2^64 + lo, for 0 <= hi < 2^64 and 0 <= lo <= 2^64.
-
-    With 2^64 = 10^19 + C1*10^9 + C0, the value is
-    (hi + P div 10^10 + Q div 10^19) * 10^19 + Q mod 10^19 where
-    P = hi*C1 and Q = (P mod 10^10)*10^9 + hi*C0 + lo; no term exceeds 10^30.
-    """
-    p = hi * F.lit(_C1)
-    q = F.pmod(p, F.lit(_TEN10)) * F.lit(Decimal(10**9)) + hi * F.lit(_C0) + lo
-    high = hi + F.floor(p / F.lit(_TEN10)) + F.floor(q / F.lit(_TEN19))
-    low = F.pmod(q, F.lit(_TEN19)).cast("decimal(20,0)")
-    joined = F.concat(
-        F.lpad(high.cast("decimal(21,0)").cast("string"), 21, "0"),
-        F.lpad(low.cast("string"), 19, "0"),
-    )
-    trimmed = F.ltrim(joined, F.lit("0"))
-    return F.when(trimmed == "", F.lit("0")).otherwise(trimmed)
+    return u64_text(src, off).cast("bigint")
 
 
-def _dec(hex16: Column) -> Column:
-    return F.conv(hex16, 16, 10).cast("decimal(20,0)")
+def big_hex_text(hex_digits: Column) -> Column:
+    """Decimal text of a non-negative integer given as hex digits of any length."""
+    return F.reflect(F.lit("scala.math.BigInt"), F.lit("apply"), hex_digits, F.lit(16))
 
 
-def u128_text(hx: Column, off) -> Column:
+def u128_text(src: Column, off: int) -> Column:
     """Unsigned 128-bit little-endian integer as exact decimal text."""
-    big = le_hex(hx, off, 16)
-    return _text_from_halves(_dec(big.substr(1, 16)), _dec(big.substr(17, 16)))
+    return big_hex_text(le_hex(src, off, 16))
 
 
-_HEX = "0123456789ABCDEF"
-_HEX_NOT = "FEDCBA9876543210"
+def _negate64(word_hex: Column) -> Column:
+    """Hex of 2^64 - x for a nonzero 64-bit word x."""
+    v = F.conv(word_hex, 16, 10).cast("decimal(20,0)")
+    return F.lpad(F.conv((F.lit(_TWO64) - v).cast("decimal(20,0)").cast("string"), 10, 16), 16, "0")
 
 
-def i128_text(hx: Column, off) -> Column:
-    """Signed (two's complement) 128-bit integer as exact decimal text."""
-    big = le_hex(hx, off, 16)
-    negative = big.substr(1, 1) > "7"
-    flipped = F.translate(big, _HEX, _HEX_NOT)
-    mag_hi = F.when(negative, _dec(flipped.substr(1, 16))).otherwise(_dec(big.substr(1, 16)))
-    mag_lo = F.when(negative, _dec(flipped.substr(17, 16)) + 1).otherwise(_dec(big.substr(17, 16)))
-    return F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), _text_from_halves(mag_hi, mag_lo))
+def i128_text(src: Column, off: int) -> Column:
+    """Signed (two's complement) 128-bit little-endian integer as exact decimal text.
+
+    For a negative value u - 2^128 the magnitude 2^128 - u is formed on the
+    64-bit halves: (2^64 - hi, 0) when the low half is zero, otherwise
+    (not hi, 2^64 - lo).
+    """
+    big = le_hex(src, off, 16)
+    hi = big.substr(1, 16)
+    lo = big.substr(17, 16)
+    negative = hi.substr(1, 1) > "7"
+    lo_zero = lo == "0000000000000000"
+    mag = F.when(lo_zero, F.concat(_negate64(hi), lo)).otherwise(F.concat(F.translate(hi, _HEX, _HEX_NOT), _negate64(lo)))
+    return F.when(negative, F.concat(F.lit("-"), big_hex_text(mag))).otherwise(big_hex_text(big))
 
 
-def key_hex(hx: Column, off) -> Column:
-    """Hex text of the 32-byte key at ``off`` (compare against decoded keys)."""
-    return hex_bytes(hx, off, 32)
+def key_hex(src: Column, off: int) -> Column:
+    """Hex of the 32-byte key at ``off`` (compare against decoded keys)."""
+    return hex_bytes(src, off, 32)
 
 
-def key_bytes(hx: Column, off) -> Column:
+def key_bytes(src: Column, off: int) -> Column:
     """The 32-byte key at ``off`` as binary."""
-    return F.unhex(key_hex(hx, off))
+    return slice_bytes(src, off, 32)

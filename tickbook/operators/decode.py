@@ -1,12 +1,11 @@
 """Layout-driven decoding of account bytes, JVM-side.
 
-The account data is turned into hex text once; every integer field is a
-substring of it read with ``conv`` and exact decimal arithmetic (see
-``tickbook.functions.binary``). Long runs of repeated records (tick slots)
-decode inside ``transform`` over slot indexes, so the expression is built
-once per record shape, not once per slot. Only base58 text needs Python:
-all keys of a row travel together in one array through one Arrow-batched
-UDF call.
+Every field is an O(1) binary slice of the account data read with the
+helpers of ``tickbook.functions.binary``. Long runs of repeated records
+(tick slots) are first cut into one small binary slice per record with
+``transform``, then decoded by one record-shaped expression, so the plan
+does not grow with the slot count. Only base58 text needs Python: all keys
+of a row travel together in one array through one Arrow-batched UDF call.
 """
 
 from __future__ import annotations
@@ -32,7 +31,6 @@ from tickbook.operators.layouts import (
 )
 from tickbook.operators.staging import reward_maps
 
-_HX = "_hx"
 _KEYS = "_keys"
 _KEYTEXT = "_keytext"
 
@@ -40,18 +38,19 @@ _KEYTEXT = "_keytext"
 class _Builder:
     """Walks a layout, producing one Column per field and the list of key offsets."""
 
-    def __init__(self, hx: Column):
-        self.hx = hx
+    def __init__(self, src: Column, top: bool = True):
+        self.src = src
+        self.top = top
         self.key_offsets: list[int] = []
 
-    def key(self, off) -> Column:
-        if not isinstance(off, int):
+    def key(self, off: int) -> Column:
+        if not self.top:
             raise ValueError("keys inside slot records are not supported")
         self.key_offsets.append(off)
         return F.col(_KEYTEXT)[len(self.key_offsets) - 1]
 
-    def scalar(self, kind: str, off) -> Column:
-        hx = self.hx
+    def scalar(self, kind: str, off: int) -> Column:
+        hx = self.src
         if kind == "key":
             return self.key(off)
         if kind == "u8":
@@ -81,10 +80,10 @@ class _Builder:
             return F.array(*[self.struct(kind.layout, off + i * width) for i in range(kind.count)])
         if isinstance(kind, Slots):
             width = layout_size(kind.layout)
-            base = off
-            return F.transform(
-                F.sequence(F.lit(0), F.lit(kind.count - 1)), lambda i: self.struct(kind.layout, i * width + base)
+            records = F.transform(
+                F.sequence(F.lit(0), F.lit(kind.count - 1)), lambda i: self.src.substr(i * width + (off + 1), F.lit(width))
             )
+            return F.transform(records, lambda rec: _Builder(rec, top=False).struct(kind.layout, 0))
         if "[" in kind:
             base_kind, n = kind[:-1].split("[")
             width = size_of(base_kind)
@@ -110,63 +109,72 @@ class _Builder:
 
 def decode_layout(accounts: DataFrame, layout, keep: list[str]) -> DataFrame:
     """Decode ``data`` of every row with ``layout``; returns ``keep`` columns plus the fields."""
-    hx = F.col(_HX)
-    builder = _Builder(hx)
+    src = F.col("data")
+    builder = _Builder(src)
     fields = builder.columns(layout)
-    staged = accounts.select(*keep, F.hex("data").alias(_HX))
+    staged = accounts.select(*keep, "data")
     if builder.key_offsets:
-        staged = staged.withColumn(_KEYS, F.array(*[B.key_bytes(hx, o) for o in builder.key_offsets]))
+        staged = staged.withColumn(_KEYS, F.array(*[B.key_bytes(src, o) for o in builder.key_offsets]))
         staged = staged.withColumn(_KEYTEXT, b58encode_array(F.col(_KEYS)))
     return staged.select(*keep, *fields)
 
 
-def decode_orca_pools(whirlpools: DataFrame) -> DataFrame:
-    """Whirlpool accounts to pool fields (contract order), with ``pubkey`` and the read time."""
+def _keep(extra: list[str] | None) -> list[str]:
+    return ["address", "extraction_timestamp", *(extra or [])]
 
-    out = decode_layout(whirlpools, WHIRLPOOL, ["address", "extraction_timestamp"])
-    fields = [n for n, _ in WHIRLPOOL]
-    return out.select(F.col("address").alias("pubkey"), *fields, "extraction_timestamp")
 
+def decode_orca_pools(whirlpools: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Whirlpool accounts to pool fields in layout order, with ``pubkey`` and the read time."""
+    out = decode_layout(whirlpools, WHIRLPOOL, _keep(extra))
+    fields = [n for n, _ in WHIRLPOOL]
+    return out.select(F.col("address").alias("pubkey"), *fields, "extraction_timestamp", *(extra or []))
 
-def decode_orca_positions(positions: DataFrame) -> DataFrame:
 
-    out = decode_layout(positions, ORCA_POSITION, ["address", "extraction_timestamp"])
-    return out.select(F.col("address").alias("pubkey"), *[n for n, _ in ORCA_POSITION], "extraction_timestamp")
+def decode_orca_positions(positions: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    out = decode_layout(positions, ORCA_POSITION, _keep(extra))
+    return out.select(F.col("address").alias("pubkey"), *[n for n, _ in ORCA_POSITION], "extraction_timestamp", *(extra or []))
 
 
-def decode_orca_tick_arrays(arrays: DataFrame) -> DataFrame:
+def decode_orca_tick_arrays(arrays: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    out = decode_layout(arrays, ORCA_TICK_ARRAY, _keep(extra))
+    return out.select(
+        F.col("address").alias("pubkey"), "start_tick_index", "whirlpool", "ticks", "extraction_timestamp", *(extra or [])
+    )
 
-    out = decode_layout(arrays, ORCA_TICK_ARRAY, ["address", "extraction_timestamp"])
-    return out.select(F.col("address").alias("pubkey"), "start_tick_index", "whirlpool", "ticks", "extraction_timestamp")
 
+def decode_raydium_pools(pools: DataFrame, extra: list[str] | None = None, reward_structs: bool = False) -> DataFrame:
+    """PoolState fields; rewards as maps of text, or as typed structs with ``reward_structs``."""
+    out = decode_layout(pools, POOL_STATE, _keep(extra))
+    names = [n for n, _ in POOL_STATE]
 
-def decode_raydium_pools(pools: DataFrame) -> DataFrame:
+    def reward(n: str) -> Column:
+        if reward_structs:
+            return F.col(n)
+        return reward_maps(F.col(n)).alias(n)
 
-    out = decode_layout(pools, POOL_STATE, ["address", "extraction_timestamp"])
-    names = [n for n, _ in POOL_STATE]
     return out.select(
         "address",
-        *[reward_maps(F.col(n)).alias(n) if n == "rewardInfos" else F.col(n) for n in names],
+        *[reward(n) if n == "rewardInfos" else F.col(n) for n in names],
         "extraction_timestamp",
+        *(extra or []),
     )
 
 
-def decode_raydium_personal_positions(positions: DataFrame) -> DataFrame:
+def decode_raydium_personal_positions(positions: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    out = decode_layout(positions, PERSONAL_POSITION, _keep(extra))
+    fields = [n for n, _ in PERSONAL_POSITION if not n.startswith("_")]
+    return out.select("address", *fields, "extraction_timestamp", *(extra or []))
 
-    out = decode_layout(positions, PERSONAL_POSITION, ["address", "extraction_timestamp"])
-    return out.select("address", *[n for n, _ in PERSONAL_POSITION if not n.startswith("_")], "extraction_timestamp")
 
+def decode_raydium_protocol_positions(positions: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    out = decode_layout(positions, PROTOCOL_POSITION, _keep(extra))
+    fields = [n for n, _ in PROTOCOL_POSITION if not n.startswith("_")]
+    return out.select("address", *fields, "extraction_timestamp", *(extra or []))
 
-def decode_raydium_protocol_positions(positions: DataFrame) -> DataFrame:
 
-    out = decode_layout(positions, PROTOCOL_POSITION, ["address", "extraction_timestamp"])
-    return out.select("address", *[n for n, _ in PROTOCOL_POSITION if not n.startswith("_")], "extraction_timestamp")
-
-
-def decode_raydium_tick_arrays(arrays: DataFrame) -> DataFrame:
+def decode_raydium_tick_arrays(arrays: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """TickArrayState accounts; the layout has no initialized flag, so every slot reads false."""
-
-    out = decode_layout(arrays, TICK_ARRAY_STATE, ["address", "extraction_timestamp"])
+    out = decode_layout(arrays, TICK_ARRAY_STATE, _keep(extra))
     ticks = F.transform(
         "ticks",
         lambda s: F.struct(
@@ -179,10 +187,11 @@ def decode_raydium_tick_arrays(arrays: DataFrame) -> DataFrame:
             s["rewardGrowthsOutsideX64"].alias("rewardGrowthsOutsideX64"),
         ),
     )
-    return out.select("address", "poolId", "startTickIndex", ticks.alias("ticks"), "extraction_timestamp")
+    return out.select("address", "poolId", "startTickIndex", ticks.alias("ticks"), "extraction_timestamp", *(extra or []))
 
 
-def decode_raydium_bitmap_extensions(extensions: DataFrame) -> DataFrame:
-
-    out = decode_layout(extensions, BITMAP_EXTENSION, ["address", "extraction_timestamp"])
-    return out.select("address", "poolId", "positiveTickArrayBitmap", "negativeTickArrayBitmap", "extraction_timestamp")
+def decode_raydium_bitmap_extensions(extensions: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    out = decode_layout(extensions, BITMAP_EXTENSION, _keep(extra))
+    return out.select(
+        "address", "poolId", "positiveTickArrayBitmap", "negativeTickArrayBitmap", "extraction_timestamp", *(extra or [])
+    )

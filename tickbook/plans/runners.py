@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tickbook.functions.times import run_time
 from tickbook.operators import accounts as acc
+from tickbook.operators import assembly
 from tickbook.operators import bitmap, decode, gold, history, quality, reconcile, silver, staging, stats
 from tickbook.operators.common import latest_run
-from tickbook.plans import models
-from tickbook.session import checkpoint_root
+from tickbook.plans import models, snapshot_jobs
+from tickbook.session import checkpoint_root, work_dir
+from tickbook.sources import snapshot_files
 from tickbook.sources.tables import Tables
 
 
@@ -309,3 +311,70 @@ def run_decode_raydium_tick_arrays(spark: SparkSession, root: str) -> DataFrame:
 def run_decode_raydium_bitmap_extensions(spark: SparkSession, root: str) -> DataFrame:
     a = acc.accounts_of_type(Tables(spark, root).accounts, "raydium", "TickArrayBitmapExtension")
     return decode.decode_raydium_bitmap_extensions(a)
+
+
+# Snapshot assembly ---------------------------------------------------------
+
+def run_attach_orca_vaults(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out = assembly.attach_orca_vaults(t.accounts, t.token_accounts, t.mints)
+    return out.select("pool_address", "extraction_hour", "token_vault_a_amount", "token_vault_b_amount")
+
+
+def run_attach_raydium_vaults(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out = assembly.attach_raydium_vaults(t.accounts, t.token_accounts, t.mints)
+    return out.select("pool_address", "extraction_hour", "tokenVault0", "tokenVault1")
+
+
+def run_attach_bitmap_extension(spark: SparkSession, root: str) -> DataFrame:
+    return assembly.attach_bitmap_extension(Tables(spark, root).accounts)
+
+
+def run_nest_orca_tick_arrays(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    pools = acc.pools_by_dump(acc.discover_orca_pools(t.accounts, t.mints))
+    return assembly.nest_orca_tick_arrays(t.accounts, pools)
+
+
+def run_nest_raydium_tick_arrays(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    reads = assembly.discovered_pool_reads(t.accounts, t.mints, "raydium")
+    return assembly.nest_raydium_tick_arrays(t.accounts, reads)
+
+
+def run_orca_snapshot_from_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the Orca raw tables of every dump as snapshot files; returns the files written."""
+    t = Tables(spark, root)
+    return snapshot_jobs.snapshot_from_accounts(spark, "orca", t.accounts, t.token_accounts, t.mints, work_dir(spark, "snapshots"))
+
+
+def run_raydium_snapshot_from_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the Raydium raw tables of every dump as snapshot files; returns the files written."""
+    t = Tables(spark, root)
+    return snapshot_jobs.snapshot_from_accounts(spark, "raydium", t.accounts, t.token_accounts, t.mints, work_dir(spark, "snapshots"))
+
+
+def run_accounts_to_models(spark: SparkSession, root: str) -> DataFrame:
+    """Dumps to snapshot files to raw tables to every model; returns the model row counts."""
+    t = Tables(spark, root)
+    counts = snapshot_jobs.accounts_to_models(
+        spark, t.accounts, t.token_accounts, t.mints, work_dir(spark, "snapshots"), work_dir(spark, "models")
+    )
+    return spark.createDataFrame(counts.collect(), "model string, row_count bigint")
+
+
+def run_stamp_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded Orca positions stamped with one run time (2026-11-02 05:00:00.25)."""
+    import datetime as _dt
+
+    decoded = decode.decode_orca_positions(acc.accounts_of_type(Tables(spark, root).accounts, "orca", "Position"))
+    return snapshot_files.stamp_snapshot(decoded.drop("extraction_timestamp"), _dt.datetime(2026, 11, 2, 5, 0, 0, 250000))
+
+
+def run_write_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Writes orca_pools_raw as one snapshot per token and run; returns the files written."""
+    raw = Tables(spark, root).orca_pools_raw
+    return snapshot_files.write_snapshot(
+        raw, work_dir(spark, "snapshots"), "orca", "pool", F.col("whirlpool.token"), run_time("extraction_timestamp")
+    )

@@ -15,8 +15,9 @@ from tickbook.sources.schemas import INPUT_TABLES
 def read_raw_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
     """One raw or input table under ``root`` with its declared schema.
 
-    ``fmt`` is ``parquet`` (``root/table.parquet``) or ``json`` (every JSON
-    file below ``root/table``, indented arrays and JSON Lines alike).
+    ``fmt`` is ``parquet`` (``root/table.parquet``), ``json`` (every JSON
+    file below ``root/table``, indented arrays and JSON Lines alike) or
+    ``snapshots`` (the ``root/DEX/KIND/`` folders the snapshot writer fills).
     """
     ddl = " ".join(INPUT_TABLES[table].split())
     if fmt == "parquet":
@@ -25,6 +26,11 @@ def read_raw_table(spark: SparkSession, root: str, table: str, fmt: str = "parqu
         from tickbook.sources.snapshot_files import read_snapshot_json
 
         return read_snapshot_json(spark, f"{root.rstrip('/')}/{table}", ddl)
+    if fmt == "snapshots":
+        from tickbook.sources.snapshot_files import SNAPSHOT_FOLDERS, read_snapshot_json
+
+        dex, kind = SNAPSHOT_FOLDERS[table]
+        return read_snapshot_json(spark, f"{root.rstrip('/')}/{dex}/{kind}", ddl)
     raise ValueError(f"unknown format {fmt!r}")
 
 
