@@ -1,5 +1,9 @@
 """Snapshot jobs: account dumps to the seven raw tables, and on to the models.
 
+The discovered pools of all dumps (small: one row per pool and dump) are
+checkpointed once to the shared checkpoint folder, because the pool, tick
+and position tables all start from them.
+
 Each dump (the clock hour of the reads) is one run; every row of a run is
 stamped with the hour as its extraction time. A pool whose lookups fail
 (a vault missing from the dump) is left out: for Orca from all three
@@ -37,7 +41,7 @@ def _positions_of(accounts: DataFrame, pools: DataFrame, dex: str, type_name: st
 
 def orca_snapshot(accounts: DataFrame, token_accounts: DataFrame, mints: DataFrame, programs: dict | None = None) -> dict[str, DataFrame]:
     """The three Orca raw tables for every dump, each with a ``_token`` column naming its snapshot file."""
-    pools = assembly.attach_orca_vaults(accounts, token_accounts, mints, programs)
+    pools = assembly.attach_orca_vaults(accounts, token_accounts, mints, programs).checkpoint()
     decoded = decode.decode_orca_pools(
         pools.withColumnRenamed("pool_address", "address"),
         extra=["token", "extraction_hour", "token_vault_a_amount", "token_vault_b_amount"],
@@ -92,7 +96,7 @@ def _envelope(name: str, data: Column, address: Column, space: int) -> Column:
 
 def raydium_snapshot(accounts: DataFrame, token_accounts: DataFrame, mints: DataFrame, programs: dict | None = None) -> dict[str, DataFrame]:
     """The four Raydium raw tables for every dump, each with a ``_token`` column naming its snapshot file."""
-    pools = assembly.attach_raydium_vaults(accounts, token_accounts, mints, programs)
+    pools = assembly.attach_raydium_vaults(accounts, token_accounts, mints, programs).checkpoint()
     ext_link = assembly.attach_bitmap_extension(accounts, programs)
     ext_reads = acc.accounts_of_type(accounts, "raydium", "TickArrayBitmapExtension", programs).withColumn(
         "extraction_hour", dump_hour("extraction_timestamp")
@@ -198,6 +202,9 @@ def write_snapshots(tables: dict[str, DataFrame], root: str) -> DataFrame:
 
 def snapshot_from_accounts(spark: SparkSession, dex: str, accounts: DataFrame, token_accounts: DataFrame, mints: DataFrame, root: str) -> DataFrame:
     """Build one exchange's raw tables from the dumps and write them as snapshot files under ``root``."""
+    from tickbook.session import checkpoint_root
+
+    checkpoint_root(spark)
     tables = orca_snapshot(accounts, token_accounts, mints) if dex == "orca" else raydium_snapshot(accounts, token_accounts, mints)
     return write_snapshots(tables, root)
 

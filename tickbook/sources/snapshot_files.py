@@ -24,7 +24,6 @@ SUFFIXES = {
     "protocol_position": "protocol_position",
     "personal_position": "personal_position",
 }
-_CORRUPT = "_corrupt_record"
 
 # Where each raw table's snapshots live under a snapshot root: (dex, kind).
 SNAPSHOT_FOLDERS = {
@@ -66,7 +65,7 @@ def write_snapshot(df: DataFrame, root: str, dex: str, kind: str, token: Column,
     spark = df.sparkSession
     suffix = SUFFIXES[kind]
     run_s = F.date_trunc("second", run).cast("timestamp_ntz")
-    named = df.withColumn("_snapshot", snapshot_name(token, run_s, suffix)).withColumn("_tok", token).withColumn("_run", run_s)
+    named = df.withColumn("_snapshot", snapshot_name(token, run_s, suffix))
     data_cols = [c for c in df.columns if not c.startswith("_")]
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     (
@@ -77,9 +76,20 @@ def write_snapshot(df: DataFrame, root: str, dex: str, kind: str, token: Column,
         .mode("errorifexists")
         .json(staging)
     )
+    # Count what was written rather than recomputing the input plan: only the
+    # partition column is read, so the JSON lines are counted, not parsed.
+    stamp = r"^(.*)_(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_[A-Za-z_]+\.json$"
     counts = (
-        named.groupBy("_snapshot")
-        .agg(F.min("_tok").alias("token"), F.min("_run").alias("run_time"), F.count(F.lit(1)).alias("row_count"))
+        spark.read.schema("_snapshot string")
+        .json(staging)
+        .groupBy("_snapshot")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(
+            "_snapshot",
+            F.regexp_extract("_snapshot", stamp, 1).alias("token"),
+            F.to_timestamp_ntz(F.regexp_extract("_snapshot", stamp, 2), F.lit("yyyy-MM-dd_HH-mm-ss")).alias("run_time"),
+            "row_count",
+        )
         .collect()
     )
     fs, _ = _fs(spark, root)
@@ -102,28 +112,27 @@ def write_snapshot(df: DataFrame, root: str, dex: str, kind: str, token: Column,
 def read_snapshot_json(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Every JSON record of every file below ``path``, with the declared schema.
 
-    JSON Lines files (and single-line arrays) parse in line mode. A file
-    holding an indented array shows up as corrupt lines whose first is
-    ``[``; only those files are read again in multi-line mode.
+    A JSON Lines record starts with ``{``; a file with a line starting with
+    ``[`` holds an array (indented or not) and is read in multi-line mode.
+    Framing is found with a plain text scan, no JSON parsing; the remaining
+    files are read in line mode. A malformed line yields an all-null row
+    rather than vanishing, so quality checks can see it.
     """
-    base = spark.read.option("recursiveFileLookup", True).option("mode", "PERMISSIVE")
-    lines = (
-        base.schema(f"{ddl}, {_CORRUPT} STRING")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
-        .json(path)
-        .withColumn("_file", F.input_file_name())
-    )
-    arrays_first = lines.where(F.col(_CORRUPT).isNotNull() & F.trim(F.col(_CORRUPT)).startswith("["))
-    array_files = [r["_file"] for r in arrays_first.select("_file", F.col(_CORRUPT)).select("_file").distinct().collect()]
+    text = spark.read.option("recursiveFileLookup", True).text(path)
+    array_files = [
+        r["_file"]
+        for r in text.where(F.ltrim("value").startswith("["))
+        .select(F.input_file_name().alias("_file"))
+        .distinct()
+        .collect()
+    ]
     cols = [f.name for f in spark.createDataFrame([], ddl).schema.fields]
-    good = lines.where(F.col(_CORRUPT).isNull())
-    if array_files:
-        good = good.where(~F.col("_file").isin(array_files))
-    out = good.select(*cols)
-    if array_files:
-        arrays = spark.read.schema(ddl).option("multiLine", True).json(array_files)
-        out = out.unionByName(arrays.select(*cols))
-    return out
+    lines = spark.read.schema(ddl).option("recursiveFileLookup", True).json(path)
+    if not array_files:
+        return lines
+    lines = lines.where(~F.input_file_name().isin(array_files))
+    arrays = spark.read.schema(ddl).option("multiLine", True).json(array_files)
+    return lines.select(*cols).unionByName(arrays.select(*cols))
 
 
 def snapshot_manifest(spark: SparkSession, root: str, records_schema: str = "_any STRING") -> DataFrame:
