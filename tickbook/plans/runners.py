@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickbook.functions.times import run_time
 from tickbook.operators import accounts as acc
 from tickbook.operators import assembly
-from tickbook.operators import bitmap, decode, gold, history, quality, reconcile, silver, staging, stats
+from tickbook.operators import bitmap, decode, gold, readiness, history, quality, reconcile, silver, staging, stats
 from tickbook.operators.common import latest_run
 from tickbook.plans import models, snapshot_jobs
 from tickbook.session import checkpoint_root, work_dir
@@ -378,3 +378,10 @@ def run_write_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_files.write_snapshot(
         raw, work_dir(spark, "snapshots"), "orca", "pool", F.col("whirlpool.token"), run_time("extraction_timestamp")
     )
+
+
+# Readiness ---------------------------------------------------------------
+
+def run_ready_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return readiness.ready_snapshots(t.orca_pools_raw, t.raydium_pools_raw, t.cursors)
