@@ -1,0 +1,50 @@
+"""Every query with a DuckDB reference statement returns the same rows.
+
+Run at sf0.01 and on the small dirty copy of the tables (nulls, repeated
+rows, repeated keys, malformed numbers).
+"""
+
+import os
+
+import pytest
+
+from tests.oracle import assert_same, duck
+from tickbook.operators.reference_sql import available, reference_sql
+from tickbook.plans import runners
+
+RUNNERS = {
+    "orca_active_liquidity": runners.run_orca_active_liquidity,
+    "orca_liquidity_distribution": runners.run_orca_liquidity_distribution,
+    "raydium_active_liquidity": runners.run_raydium_active_liquidity,
+    "raydium_liquidity_distribution": runners.run_raydium_liquidity_distribution,
+    "orca_token_amounts": runners.run_orca_token_amounts,
+    "raydium_token_amounts": runners.run_raydium_token_amounts,
+    "liquidity_curve_history": runners.run_liquidity_curve_history,
+    "pool_state_changes": runners.run_pool_state_changes,
+    "position_lifecycle": runners.run_position_lifecycle,
+    "stale_pools": runners.run_stale_pools,
+    "snapshot_completeness": runners.run_snapshot_completeness,
+    "token_balance_history": runners.run_token_balance_history,
+    "curve_position_reconciliation": runners.run_curve_position_reconciliation,
+    "protocol_position_reconciliation": runners.run_protocol_position_reconciliation,
+    "curve_vs_pool_liquidity": runners.run_curve_vs_pool_liquidity,
+    "expand_tick_bitmap": runners.run_expand_tick_bitmap,
+    "resolve_tick_arrays": runners.run_resolve_tick_arrays,
+    "missing_tick_arrays": runners.run_missing_tick_arrays,
+    "current_tick_array_start": runners.run_current_tick_array_start,
+    "top_pools_by_liquidity": runners.run_top_pools_by_liquidity,
+    "dedup_raw_snapshots": runners.run_dedup_raw_snapshots,
+}
+
+
+def test_every_statement_has_a_query():
+    helpers = {"orca_active_liquidity_all_runs", "orca_pool_runs", "stored_tick_arrays", "approx_distinct_positions_per_pool"}
+    assert set(available()) - helpers <= set(RUNNERS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(RUNNERS))
+def test_matches_reference(spark, data_root, folder, name):
+    root = os.path.join(data_root, folder)
+    expected = duck(root, reference_sql(name))
+    assert_same(RUNNERS[name](spark, root), expected)

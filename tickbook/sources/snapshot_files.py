@@ -76,12 +76,11 @@ def write_snapshot(df: DataFrame, root: str, dex: str, kind: str, token: Column,
         .mode("errorifexists")
         .json(staging)
     )
-    # Count what was written rather than recomputing the input plan: only the
-    # partition column is read, so the JSON lines are counted, not parsed.
+    # Count what was written rather than recomputing the input plan: the
+    # lines are counted as text, per snapshot folder, without JSON parsing.
     stamp = r"^(.*)_(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_[A-Za-z_]+\.json$"
     counts = (
-        spark.read.schema("_snapshot string")
-        .json(staging)
+        spark.read.text(staging)
         .groupBy("_snapshot")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(
