@@ -1,111 +1,144 @@
 """Little-endian integers and keys read from account bytes, JVM-side.
 
-Every reader takes a binary Column and a 0-based byte offset (a Python
-int). Slicing binary is O(1), so each field hexes only its own bytes; the
-hex digits are then put in big-endian order and read with ``conv`` (up to
-64 bits) or with the JVM's arbitrary-precision integer parser (128 bits,
-through ``reflect``), since 128-bit values do not fit Spark's
-decimal(38,0).
+Each reader is written as Spark SQL text over a binary expression ``src``
+and a 0-based byte offset, so a whole account layout becomes one
+``selectExpr`` call (plan construction stays cheap however many fields a
+layout has). Slicing binary is O(1), so each field hexes only its own
+bytes; the hex digits are put in big-endian order and read with ``conv``
+(up to 64 bits) or with the JVM's arbitrary-precision integer parser
+(128 bits, through ``reflect``), since 128-bit values do not fit Spark's
+decimal(38,0). Column-returning wrappers exist for use in DataFrame code.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HEX = "0123456789ABCDEF"
-_HEX_NOT = "FEDCBA9876543210"
-_TWO64 = Decimal(2**64)
+_TWO64 = str(2**64)
 
 
-def slice_bytes(src: Column, off: int, n: int) -> Column:
-    """``n`` bytes at byte offset ``off``."""
-    return src.substr(off + 1, n)
+def sql_slice(src: str, off: int, n: int) -> str:
+    return f"substr({src}, {off + 1}, {n})"
 
 
-def hex_bytes(src: Column, off: int, n: int) -> Column:
-    """Upper-case hex of ``n`` bytes at ``off``, in storage order."""
-    return F.hex(slice_bytes(src, off, n))
+def sql_hex(src: str, off: int, n: int) -> str:
+    return f"hex({sql_slice(src, off, n)})"
 
 
-def le_hex(src: Column, off: int, n: int) -> Column:
+def sql_le_hex(src: str, off: int, n: int) -> str:
     """Big-endian hex digits of the ``n``-byte little-endian integer at ``off``."""
-    h = hex_bytes(src, off, n)
-    return F.concat(*[h.substr(2 * k + 1, 2) for k in range(n - 1, -1, -1)])
+    h = sql_hex(src, off, n)
+    return "concat(" + ", ".join(f"substr({h}, {2 * k + 1}, 2)" for k in range(n - 1, -1, -1)) + ")"
 
 
-def unsigned(src: Column, off: int, n: int) -> Column:
-    """Unsigned integer of up to 7 bytes as bigint."""
-    return F.conv(le_hex(src, off, n), 16, 10).cast("bigint")
+def sql_unsigned(src: str, off: int, n: int) -> str:
+    return f"cast(conv({sql_le_hex(src, off, n)}, 16, 10) as bigint)"
 
 
-def u8(src: Column, off: int) -> Column:
-    return unsigned(src, off, 1).cast("int")
+def sql_u8(src: str, off: int) -> str:
+    return f"cast({sql_unsigned(src, off, 1)} as int)"
 
 
-def u16(src: Column, off: int) -> Column:
-    return unsigned(src, off, 2).cast("int")
+def sql_u16(src: str, off: int) -> str:
+    return f"cast({sql_unsigned(src, off, 2)} as int)"
 
 
-def i32(src: Column, off: int) -> Column:
-    v = unsigned(src, off, 4)
-    return F.when(v >= 2**31, v - 2**32).otherwise(v).cast("int")
+def sql_i32(src: str, off: int) -> str:
+    v = sql_unsigned(src, off, 4)
+    return f"cast(if({v} >= 2147483648, {v} - 4294967296, {v}) as int)"
 
 
-def flag(src: Column, off: int) -> Column:
-    """A one-byte boolean: any nonzero byte is true."""
-    return hex_bytes(src, off, 1) != "00"
+def sql_flag(src: str, off: int) -> str:
+    return f"({sql_hex(src, off, 1)} != '00')"
 
 
-def u64_text(src: Column, off: int) -> Column:
-    """Unsigned 64-bit integer as decimal text."""
-    return F.conv(le_hex(src, off, 8), 16, 10)
+def sql_u64_text(src: str, off: int) -> str:
+    return f"conv({sql_le_hex(src, off, 8)}, 16, 10)"
 
 
-def u64_long(src: Column, off: int) -> Column:
-    """Unsigned 64-bit integer as bigint (values from 2^63 do not fit and fail)."""
-    return u64_text(src, off).cast("bigint")
+def sql_u64_long(src: str, off: int) -> str:
+    return f"cast({sql_u64_text(src, off)} as bigint)"
 
 
-def big_hex_text(hex_digits: Column) -> Column:
-    """Decimal text of a non-negative integer given as hex digits of any length."""
-    return F.reflect(F.lit("scala.math.BigInt"), F.lit("apply"), hex_digits, F.lit(16))
+def sql_big_hex_text(hex_digits: str) -> str:
+    return f"reflect('scala.math.BigInt', 'apply', {hex_digits}, 16)"
 
 
-def u128_text(src: Column, off: int) -> Column:
-    """Unsigned 128-bit little-endian integer as exact decimal text."""
-    return big_hex_text(le_hex(src, off, 16))
+def sql_u128_text(src: str, off: int) -> str:
+    return sql_big_hex_text(sql_le_hex(src, off, 16))
 
 
-def _negate64(word_hex: Column) -> Column:
+def _sql_negate64(word_hex: str) -> str:
     """Hex of 2^64 - x for a nonzero 64-bit word x."""
-    v = F.conv(word_hex, 16, 10).cast("decimal(20,0)")
-    return F.lpad(F.conv((F.lit(_TWO64) - v).cast("decimal(20,0)").cast("string"), 10, 16), 16, "0")
+    v = f"cast(conv({word_hex}, 16, 10) as decimal(20,0))"
+    return f"lpad(conv(cast(cast({_TWO64}BD - {v} as decimal(20,0)) as string), 10, 16), 16, '0')"
 
 
-def i128_text(src: Column, off: int) -> Column:
-    """Signed (two's complement) 128-bit little-endian integer as exact decimal text.
+def sql_i128_text(src: str, off: int) -> str:
+    """Signed (two's complement) 128-bit integer as exact decimal text.
 
     For a negative value u - 2^128 the magnitude 2^128 - u is formed on the
     64-bit halves: (2^64 - hi, 0) when the low half is zero, otherwise
     (not hi, 2^64 - lo).
     """
-    big = le_hex(src, off, 16)
-    hi = big.substr(1, 16)
-    lo = big.substr(17, 16)
-    negative = hi.substr(1, 1) > "7"
-    lo_zero = lo == "0000000000000000"
-    mag = F.when(lo_zero, F.concat(_negate64(hi), lo)).otherwise(F.concat(F.translate(hi, _HEX, _HEX_NOT), _negate64(lo)))
-    return F.when(negative, F.concat(F.lit("-"), big_hex_text(mag))).otherwise(big_hex_text(big))
+    big = sql_le_hex(src, off, 16)
+    hi = f"substr({big}, 1, 16)"
+    lo = f"substr({big}, 17, 16)"
+    flipped_hi = f"translate({hi}, '0123456789ABCDEF', 'FEDCBA9876543210')"
+    mag = f"if({lo} = '0000000000000000', concat({_sql_negate64(hi)}, {lo}), concat({flipped_hi}, {_sql_negate64(lo)}))"
+    return f"if(substr({hi}, 1, 1) > '7', concat('-', {sql_big_hex_text(mag)}), {sql_big_hex_text(big)})"
+
+
+def sql_key_hex(src: str, off: int) -> str:
+    return sql_hex(src, off, 32)
+
+
+def _col(sql: str) -> Column:
+    return F.expr(sql)
+
+
+def _src(src) -> str:
+    if isinstance(src, str):
+        return src
+    raise TypeError("pass the binary column by name")
+
+
+def u8(src: str, off: int) -> Column:
+    return _col(sql_u8(_src(src), off))
+
+
+def u16(src: str, off: int) -> Column:
+    return _col(sql_u16(_src(src), off))
+
+
+def i32(src: str, off: int) -> Column:
+    return _col(sql_i32(_src(src), off))
+
+
+def flag(src: str, off: int) -> Column:
+    return _col(sql_flag(_src(src), off))
+
+
+def u64_text(src: str, off: int) -> Column:
+    return _col(sql_u64_text(_src(src), off))
+
+
+def u64_long(src: str, off: int) -> Column:
+    return _col(sql_u64_long(_src(src), off))
+
+
+def u128_text(src: str, off: int) -> Column:
+    return _col(sql_u128_text(_src(src), off))
+
+
+def i128_text(src: str, off: int) -> Column:
+    return _col(sql_i128_text(_src(src), off))
 
 
-def key_hex(src: Column, off: int) -> Column:
-    """Hex of the 32-byte key at ``off`` (compare against decoded keys)."""
-    return hex_bytes(src, off, 32)
+def key_hex(src: str, off: int) -> Column:
+    return _col(sql_key_hex(_src(src), off))
 
 
-def key_bytes(src: Column, off: int) -> Column:
-    """The 32-byte key at ``off`` as binary."""
-    return slice_bytes(src, off, 32)
+def key_bytes(src: str, off: int) -> Column:
+    return _col(sql_slice(_src(src), off, 32))

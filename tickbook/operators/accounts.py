@@ -173,4 +173,4 @@ def pool_key_text(df: DataFrame, dex: str, type_name: str, alias: str = "pool_ke
 
 
 def vault_keys_hex(offsets) -> list[Column]:
-    return [B.key_hex(F.col("data"), o) for o in offsets]
+    return [B.key_hex("data", o) for o in offsets]

@@ -164,9 +164,8 @@ def nest_orca_tick_arrays(accounts: DataFrame, pools: DataFrame, programs: dict
 
 def raydium_named_starts(pool_reads: DataFrame) -> DataFrame:
     """Array starts named by each decoded Raydium pool's bitmap: ``pool_address, extraction_hour, startTickIndex``."""
-    src = F.col("data")
-    words = F.array(*[B.u64_text(src, 904 + 8 * j) for j in range(16)])
-    spacing = B.u16(src, 235)
+    words = F.array(*[B.u64_text("data", 904 + 8 * j) for j in range(16)])
+    spacing = B.u16("data", 235)
     bits = pool_reads.select("pool_address", "extraction_hour", spacing.alias("_sp"), F.explode(set_bits(words)).alias("_bit"))
     return bits.select(
         "pool_address", "extraction_hour", ((F.col("_bit") - CENTER_BIT) * TICKS_PER_ARRAY * F.col("_sp")).cast("int").alias("startTickIndex")
@@ -177,7 +176,7 @@ def nest_raydium_tick_arrays(accounts: DataFrame, pool_reads: DataFrame, program
     """Per pool and dump: the bitmap-named tick arrays present in the dump, keyed by array address."""
     pools = pool_reads.select("pool_address", "extraction_hour")
     arrays = _arrays_of_pools(accounts, pools, "raydium", "TickArrayState", programs)
-    arrays = arrays.withColumn("startTickIndex", B.i32(F.col("data"), 40))
+    arrays = arrays.withColumn("startTickIndex", B.i32("data", 40))
     named = arrays.join(raydium_named_starts(pool_reads), ["pool_address", "extraction_hour", "startTickIndex"], "left_semi")
     entries = named.groupBy("pool_address", "extraction_hour").agg(
         F.map_from_entries(

@@ -31,92 +31,90 @@ from tickbook.operators.layouts import (
 )
 from tickbook.operators.staging import reward_maps
 
-_KEYS = "_keys"
 _KEYTEXT = "_keytext"
 
 
+_SCALARS = {
+    "u8": B.sql_u8,
+    "bool": B.sql_flag,
+    "u16": B.sql_u16,
+    "i32": B.sql_i32,
+    "u64": B.sql_u64_text,
+    "u64:long": B.sql_u64_long,
+    "u128": B.sql_u128_text,
+    "i128": B.sql_i128_text,
+}
+
+
 class _Builder:
-    """Walks a layout, producing one Column per field and the list of key offsets."""
+    """Walks a layout, producing Spark SQL text per field and the list of key offsets."""
 
-    def __init__(self, src: Column, top: bool = True):
+    def __init__(self, src: str, top: bool = True):
         self.src = src
         self.top = top
         self.key_offsets: list[int] = []
 
-    def key(self, off: int) -> Column:
+    def key(self, off: int) -> str:
         if not self.top:
             raise ValueError("keys inside slot records are not supported")
         self.key_offsets.append(off)
-        return F.col(_KEYTEXT)[len(self.key_offsets) - 1]
+        return f"{_KEYTEXT}[{len(self.key_offsets) - 1}]"
 
-    def scalar(self, kind: str, off: int) -> Column:
-        hx = self.src
+    def scalar(self, kind: str, off: int) -> str:
         if kind == "key":
             return self.key(off)
-        if kind == "u8":
-            return B.u8(hx, off)
-        if kind == "bool":
-            return B.flag(hx, off)
-        if kind == "u16":
-            return B.u16(hx, off)
-        if kind == "i32":
-            return B.i32(hx, off)
-        if kind == "u64":
-            return B.u64_text(hx, off)
-        if kind == "u64:long":
-            return B.u64_long(hx, off)
-        if kind == "u128":
-            return B.u128_text(hx, off)
-        if kind == "i128":
-            return B.i128_text(hx, off)
-        raise ValueError(f"unknown field kind {kind!r}")
-
-    def field(self, kind, off) -> Column:
+        if kind not in _SCALARS:
+            raise ValueError(f"unknown field kind {kind!r}")
+        return _SCALARS[kind](self.src, off)
+
+    def field(self, kind, off: int) -> str:
         if isinstance(kind, Repeat):
             width = layout_size(kind.layout)
             if len(kind.layout) == 1:
                 only_kind = kind.layout[0][1]
-                return F.array(*[self.field(only_kind, off + i * width) for i in range(kind.count)])
-            return F.array(*[self.struct(kind.layout, off + i * width) for i in range(kind.count)])
+                return "array(" + ", ".join(self.field(only_kind, off + i * width) for i in range(kind.count)) + ")"
+            return "array(" + ", ".join(self.struct(kind.layout, off + i * width) for i in range(kind.count)) + ")"
         if isinstance(kind, Slots):
             width = layout_size(kind.layout)
-            records = F.transform(
-                F.sequence(F.lit(0), F.lit(kind.count - 1)), lambda i: self.src.substr(i * width + (off + 1), F.lit(width))
-            )
-            return F.transform(records, lambda rec: _Builder(rec, top=False).struct(kind.layout, 0))
+            record = _Builder("rec", top=False).struct(kind.layout, 0)
+            slices = f"transform(sequence(0, {kind.count - 1}), i -> substr({self.src}, {off + 1} + i * {width}, {width}))"
+            return f"transform({slices}, rec -> {record})"
         if "[" in kind:
             base_kind, n = kind[:-1].split("[")
             width = size_of(base_kind)
-            return F.array(*[self.scalar(base_kind, off + j * width) for j in range(int(n))])
+            if base_kind == "key":
+                return "array(" + ", ".join(self.scalar(base_kind, off + j * width) for j in range(int(n))) + ")"
+            element = _Builder("w", top=False).scalar(base_kind, 0)
+            slices = f"transform(sequence(0, {int(n) - 1}), j -> substr({self.src}, {off + 1} + j * {width}, {width}))"
+            return f"transform({slices}, w -> {element})"
         return self.scalar(kind, off)
 
-    def struct(self, layout, off) -> Column:
-        cols = []
+    def struct(self, layout, off: int) -> str:
+        parts = []
         for name, kind in layout:
             if not (isinstance(kind, str) and kind.startswith("skip:")):
-                cols.append(self.field(kind, off).alias(name))
-            off = off + size_of(kind)
-        return F.struct(*cols)
+                parts.append(f"'{name}', {self.field(kind, off)}")
+            off += size_of(kind)
+        return "named_struct(" + ", ".join(parts) + ")"
 
-    def columns(self, layout, off: int = 8) -> list[Column]:
+    def columns(self, layout, off: int = 8) -> list[str]:
         cols = []
         for name, kind in layout:
             if not (isinstance(kind, str) and kind.startswith("skip:")):
-                cols.append(self.field(kind, off).alias(name))
+                cols.append(f"{self.field(kind, off)} AS `{name}`")
             off += size_of(kind)
         return cols
 
 
 def decode_layout(accounts: DataFrame, layout, keep: list[str]) -> DataFrame:
     """Decode ``data`` of every row with ``layout``; returns ``keep`` columns plus the fields."""
-    src = F.col("data")
-    builder = _Builder(src)
+    builder = _Builder("data")
     fields = builder.columns(layout)
     staged = accounts.select(*keep, "data")
     if builder.key_offsets:
-        staged = staged.withColumn(_KEYS, F.array(*[B.key_bytes(src, o) for o in builder.key_offsets]))
-        staged = staged.withColumn(_KEYTEXT, b58encode_array(F.col(_KEYS)))
-    return staged.select(*keep, *fields)
+        keys = "array(" + ", ".join(B.sql_slice("data", o, 32) for o in builder.key_offsets) + ")"
+        staged = staged.withColumn(_KEYTEXT, b58encode_array(F.expr(keys)))
+    return staged.selectExpr(*[f"`{k}`" for k in keep], *fields)
 
 
 def _keep(extra: list[str] | None) -> list[str]:

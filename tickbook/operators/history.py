@@ -15,31 +15,33 @@ from pyspark.sql import functions as F
 from tickbook.functions.numbers import decimal_or_null, unsigned64_or_null
 from tickbook.functions.times import run_time
 from tickbook.operators.common import pick_one, running_sum
-from tickbook.operators.silver import orca_active_liquidity, raydium_active_liquidity
+from tickbook.operators.silver import orca_kept_slots, raydium_kept_slots
 
 
 def orca_curves_by_run(ticks_raw: DataFrame, pools_raw: DataFrame) -> DataFrame:
     """The Orca curve of every pool in every run: ``pool, extraction_timestamp, tick_index, active_liquidity``."""
-    active = orca_active_liquidity(ticks_raw, pools_raw, latest=False)
+    active = orca_kept_slots(ticks_raw, pools_raw, latest=False)
     return running_sum(
-        active.select("pool", "extraction_timestamp", "tick_index", "liquidity_net"),
+        active.select("pool", "extraction_timestamp", "tick_index", "liquidity_net", "_bucket"),
         ["pool", "extraction_timestamp"],
         "tick_index",
         "liquidity_net",
         "active_liquidity",
+        bucket="_bucket",
     ).select("pool", "extraction_timestamp", "tick_index", "active_liquidity")
 
 
 def raydium_curves_by_run(ticks_raw: DataFrame) -> DataFrame:
     """The Raydium curve of every pool in every run."""
-    active = raydium_active_liquidity(ticks_raw, latest=False)
+    active = raydium_kept_slots(ticks_raw, latest=False)
     return running_sum(
-        active.select(F.col("poolId").alias("pool"), "extraction_timestamp", "tick_index", "liquidity_net"),
-        ["pool", "extraction_timestamp"],
+        active.select("poolId", "extraction_timestamp", "tick_index", "liquidity_net", "_bucket"),
+        ["poolId", "extraction_timestamp"],
         "tick_index",
         "liquidity_net",
         "active_liquidity",
-    ).select("pool", "extraction_timestamp", "tick_index", "active_liquidity")
+        bucket="_bucket",
+    ).select(F.col("poolId").alias("pool"), "extraction_timestamp", "tick_index", "active_liquidity")
 
 
 def liquidity_curve_history(orca_ticks: DataFrame, orca_pools: DataFrame, raydium_ticks: DataFrame) -> DataFrame:
@@ -199,7 +201,7 @@ def snapshot_completeness(
         )
 
     orca = exchange(
-        "orca", orca_pools, "whirlpool.pubkey", orca_ticks, F.coalesce(F.size("tick_arrays"), F.lit(0)), orca_positions, "pubkey"
+        "orca", orca_pools, "whirlpool.pubkey", orca_ticks, F.coalesce(F.size("tick_arrays.start_tick_index"), F.lit(0)), orca_positions, "pubkey"
     )
     ray = exchange(
         "raydium",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickbook.functions.numbers import integer_text
 from tickbook.functions.times import run_time
-from tickbook.operators.common import latest_run, pick_one
+from tickbook.operators.common import latest_run, pick_one, with_bucket
 from tickbook.operators.staging import (
     ORCA_POOL_COLUMNS,
     raydium_metadata_columns,
@@ -76,34 +76,40 @@ def orca_tick_index(slots: DataFrame, pools_raw: DataFrame) -> DataFrame:
     )
 
 
-def _orca_latest_tick_rows(ticks_raw: DataFrame) -> DataFrame:
-    """Tick rows of the newest run that holds at least one tick array; repeated rows once."""
-    latest = latest_run(ticks_raw, where=F.size("tick_arrays") > 0)
-    return latest
-
-
-def orca_active_liquidity(ticks_raw: DataFrame, pools_raw: DataFrame, latest: bool = True) -> DataFrame:
-    """Kept slots (initialized, or nonzero integer net) with their tick index.
+def orca_kept_slots(ticks_raw: DataFrame, pools_raw: DataFrame, latest: bool = True) -> DataFrame:
+    """Kept Orca slots with tick index and a ``_bucket`` column, partitioned by (pool, run, bucket).
 
     With ``latest`` only the newest run holding tick arrays is used;
-    otherwise every run is kept (for history). Repeated tick rows and
-    arrays count once per (pool, run, array start, slot).
+    otherwise every run. Repeated tick rows and arrays count once per
+    (pool, run, array start, slot); that de-duplication reuses the single
+    shuffle by (pool, run, bucket) that the curve's running sum needs next.
     """
-    rows = _orca_latest_tick_rows(ticks_raw) if latest else ticks_raw
-    slots = flatten_orca_ticks(rows)
-    slots = (
-        slots.withColumn("liquidity_net_d", integer_text("liquidity_net"))
-        .where(F.col("initialized") | (F.coalesce(F.col("liquidity_net_d") != 0, F.lit(False))))
-        .dropDuplicates(["pool", "extraction_timestamp", "startindex", "slot_index_1_based"])
+    rows = latest_run(ticks_raw, where=F.size("tick_arrays.start_tick_index") > 0) if latest else ticks_raw
+    slots = flatten_orca_ticks(rows).withColumn("liquidity_net_d", integer_text("liquidity_net")).where(
+        F.col("initialized") | F.coalesce(F.col("liquidity_net_d") != 0, F.lit(False))
     )
     indexed = orca_tick_index(slots.drop("liquidity_net").withColumnRenamed("liquidity_net_d", "liquidity_net"), pools_raw)
-    return indexed.select(
+    typed = indexed.select(
         "pool",
+        "startindex",
+        "slot_index_1_based",
         "tick_index",
         F.col("liquidity_net").cast("decimal(38,0)").alias("liquidity_net"),
         integer_text("liquidity_gross").alias("liquidity_gross"),
         "extraction_timestamp",
     )
+    bucketed = with_bucket(typed, ["pool", "extraction_timestamp"], "tick_index")
+    return bucketed.dropDuplicates(["pool", "extraction_timestamp", "_bucket", "startindex", "slot_index_1_based"])
+
+
+def orca_active_liquidity(ticks_raw: DataFrame, pools_raw: DataFrame, latest: bool = True) -> DataFrame:
+    """Kept slots (initialized, or nonzero integer net) with their tick index.
+
+    Null ``tick_index`` when the pool has no pool row in the same run.
+    """
+    return orca_kept_slots(ticks_raw, pools_raw, latest).select(
+        "pool", "tick_index", "liquidity_net", "liquidity_gross", "extraction_timestamp"
+    )
 
 
 def flatten_raydium_ticks(ticks_raw: DataFrame) -> DataFrame:
@@ -126,26 +132,31 @@ def flatten_raydium_ticks(ticks_raw: DataFrame) -> DataFrame:
     )
 
 
+def raydium_kept_slots(ticks_raw: DataFrame, latest: bool = True) -> DataFrame:
+    """Kept Raydium slots with a ``_bucket`` column, partitioned by (poolId, run, bucket)."""
+    rows = latest_run(ticks_raw, where=F.col("tickArrays").contains(":")) if latest else ticks_raw
+    slots = flatten_raydium_ticks(rows)
+    kept = slots.select(
+        "poolId",
+        "tick_index",
+        "initialized",
+        integer_text("liquidity_net").alias("liquidity_net"),
+        integer_text("liquidity_gross").alias("liquidity_gross"),
+        "extraction_timestamp",
+    ).where(
+        F.col("initialized")
+        | F.coalesce(F.col("liquidity_net") != 0, F.lit(False))
+        | F.coalesce(F.col("liquidity_gross") != 0, F.lit(False))
+    )
+    bucketed = with_bucket(kept.drop("initialized"), ["poolId", "extraction_timestamp"], "tick_index")
+    return bucketed.dropDuplicates(["poolId", "extraction_timestamp", "_bucket", "tick_index"])
+
+
 def raydium_active_liquidity(ticks_raw: DataFrame, latest: bool = True) -> DataFrame:
     """Kept Raydium slots: initialized, or nonzero net, or nonzero gross."""
-    rows = (
-        latest_run(ticks_raw, where=F.col("tickArrays").contains(":"))
-        if latest
-        else ticks_raw
-    )
-    slots = flatten_raydium_ticks(rows)
-    net = integer_text("liquidity_net")
-    gross = integer_text("liquidity_gross")
-    kept = (
-        slots.select("poolId", "tick_index", "initialized", net.alias("liquidity_net"), gross.alias("liquidity_gross"), "extraction_timestamp")
-        .where(
-            F.col("initialized")
-            | F.coalesce(F.col("liquidity_net") != 0, F.lit(False))
-            | F.coalesce(F.col("liquidity_gross") != 0, F.lit(False))
-        )
-        .dropDuplicates(["poolId", "extraction_timestamp", "tick_index"])
+    return raydium_kept_slots(ticks_raw, latest).select(
+        "poolId", "tick_index", "liquidity_net", "liquidity_gross", "extraction_timestamp"
     )
-    return kept.select("poolId", "tick_index", "liquidity_net", "liquidity_gross", "extraction_timestamp")
 
 
 def orca_pool_metadata(pools_raw: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbook.operators import gold, quality, silver, staging
-from tickbook.plans.publish import publish_table, read_published
+from tickbook.plans.publish import new_version, publish_observed, write_report
 from tickbook.sources.tables import Tables
 
 
@@ -26,17 +26,22 @@ def staging_models(t: Tables) -> dict[str, DataFrame]:
 def publish_checked(df: DataFrame, out: str, name: str, not_null: list[str] | None = None, unique: list[str] | None = None) -> DataFrame:
     """Publish ``df`` as model ``name`` and record its rule results next to it.
 
+    Not-null counts are observed during the write itself (no second pass);
+    a unique rule needs one grouped aggregation over the written table.
     Returns the published table read back, so later steps start from the
     written data rather than recomputing the lineage.
     """
     spark = df.sparkSession
-    publish_table(df, out, name)
-    published = read_published(spark, out, name)
-    cols = not_null if not_null is not None else quality.MODEL_NOT_NULL.get(name)
-    uniq = unique if unique is not None else quality.MODEL_UNIQUE.get(name)
-    if cols:
-        report = quality.rule_report(name, published, cols, uniq).withColumn("checked_at", F.current_timestamp())
-        report.coalesce(1).write.mode("append").json(f"{out.rstrip('/')}/{name}/_checks")
+    cols = not_null if not_null is not None else quality.MODEL_NOT_NULL.get(name, [])
+    uniq = unique if unique is not None else quality.MODEL_UNIQUE.get(name, [])
+    path, counts = publish_observed(df, out, name, cols)
+    published = spark.read.parquet(path)
+    report = [{"model": name, "column_name": c, "rule": "not_null", "failures": int(counts[c])} for c in cols]
+    for c in uniq:
+        dupes = published.where(F.col(c).isNotNull()).groupBy(c).count().where("count > 1").count()
+        report.append({"model": name, "column_name": c, "rule": "unique", "failures": int(dupes)})
+    if report:
+        write_report(spark, out, name, path, report)
     return published
 
 
@@ -72,10 +77,8 @@ def build_models(spark: SparkSession, raw_root: str, out: str, fmt: str = "parqu
         built[name] = publish_checked(df, out, name)
 
     for name in ("stg_orca_pools", "stg_raydium_pools"):
-        cols = quality.MODEL_NOT_NULL[name]
-        quality.rule_report(name, stg[name], cols).withColumn("checked_at", F.current_timestamp()).coalesce(1).write.mode(
-            "append"
-        ).json(f"{out.rstrip('/')}/{name}/_checks")
+        rows = quality.rule_report(name, stg[name], quality.MODEL_NOT_NULL[name]).collect()
+        write_report(spark, out, name, f"v={new_version()}", [r.asDict() for r in rows])
 
     counts = quality.model_row_counts({**stg, **built})
     return counts

@@ -89,12 +89,12 @@ def run_raydium_active_liquidity(spark: SparkSession, root: str) -> DataFrame:
 
 def run_orca_liquidity_distribution(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    curve = gold.orca_liquidity_distribution(silver.orca_active_liquidity(t.orca_ticks_raw, t.orca_pools_raw))
+    curve = gold.orca_liquidity_distribution(silver.orca_kept_slots(t.orca_ticks_raw, t.orca_pools_raw))
     return models.publish_checked(curve, published_root(spark), "orca_liquidity_distribution")
 
 
 def run_raydium_liquidity_distribution(spark: SparkSession, root: str) -> DataFrame:
-    curve = gold.raydium_liquidity_distribution(silver.raydium_active_liquidity(Tables(spark, root).raydium_ticks_raw))
+    curve = gold.raydium_liquidity_distribution(silver.raydium_kept_slots(Tables(spark, root).raydium_ticks_raw))
     return models.publish_checked(curve, published_root(spark), "raydium_liquidity_distribution")
 
 
@@ -138,11 +138,9 @@ def run_model_quality_checks(spark: SparkSession, root: str) -> DataFrame:
         "stg_orca_pools": staging.stg_orca_pools(t.orca_pools_raw),
         "stg_raydium_pools": staging.stg_raydium_pools(t.raydium_pools_raw),
         "orca_liquidity_distribution": gold.orca_liquidity_distribution(
-            silver.orca_active_liquidity(t.orca_ticks_raw, t.orca_pools_raw), sort=False
-        ),
-        "raydium_liquidity_distribution": gold.raydium_liquidity_distribution(
-            silver.raydium_active_liquidity(t.raydium_ticks_raw)
+            silver.orca_kept_slots(t.orca_ticks_raw, t.orca_pools_raw), sort=False
         ),
+        "raydium_liquidity_distribution": gold.raydium_liquidity_distribution(silver.raydium_kept_slots(t.raydium_ticks_raw)),
         "orca_token_amounts": gold.orca_token_amounts(orca_meta),
         "raydium_token_amounts": gold.raydium_token_amounts(t.raydium_pools_raw),
         "orca_pools_metadata": orca_meta,
@@ -187,8 +185,8 @@ def run_token_balance_history(spark: SparkSession, root: str) -> DataFrame:
 
 def run_curve_position_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    curve = gold.orca_liquidity_distribution(silver.orca_active_liquidity(t.orca_ticks_raw, t.orca_pools_raw), sort=False)
-    newest = latest_run(t.orca_ticks_raw, where=F.size("tick_arrays") > 0).select(F.max(run_time("extraction_timestamp"))).scalar()
+    curve = gold.orca_liquidity_distribution(silver.orca_kept_slots(t.orca_ticks_raw, t.orca_pools_raw), sort=False)
+    newest = latest_run(t.orca_ticks_raw, where=F.size("tick_arrays.start_tick_index") > 0).select(F.max(run_time("extraction_timestamp"))).scalar()
     return reconcile.curve_position_reconciliation(curve, newest, t.orca_positions_raw)
 
 
@@ -199,7 +197,7 @@ def run_protocol_position_reconciliation(spark: SparkSession, root: str) -> Data
 
 def run_curve_vs_pool_liquidity(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    curve = gold.orca_liquidity_distribution(silver.orca_active_liquidity(t.orca_ticks_raw, t.orca_pools_raw), sort=False)
+    curve = gold.orca_liquidity_distribution(silver.orca_kept_slots(t.orca_ticks_raw, t.orca_pools_raw), sort=False)
     return reconcile.curve_vs_pool_liquidity(t.orca_pools_raw, curve)
 
 

@@ -142,7 +142,7 @@ def raydium_snapshot(accounts: DataFrame, token_accounts: DataFrame, mints: Data
 
     survivors = pools.select("pool_address", "extraction_hour", "token", "data")
     arrays = assembly._arrays_of_pools(accounts, survivors, "raydium", "TickArrayState", programs)
-    arrays = arrays.withColumn("startTickIndex", B.i32(F.col("data"), 40))
+    arrays = arrays.withColumn("startTickIndex", B.i32("data", 40))
     named = arrays.join(
         assembly.raydium_named_starts(survivors), ["pool_address", "extraction_hour", "startTickIndex"], "left_semi"
     ).drop("startTickIndex")
