@@ -65,13 +65,14 @@ def write_snapshot(df: DataFrame, root: str, dex: str, kind: str, token: Column,
     spark = df.sparkSession
     suffix = SUFFIXES[kind]
     run_s = F.date_trunc("second", run).cast("timestamp_ntz")
-    named = df.withColumn("_snapshot", snapshot_name(token, run_s, suffix))
+    # The partition column must not start with "_": such folders are hidden from readers.
+    named = df.withColumn("snapshot_file", snapshot_name(token, run_s, suffix))
     data_cols = [c for c in df.columns if not c.startswith("_")]
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     (
-        named.select(*data_cols, "_snapshot")
-        .repartition("_snapshot")
-        .write.partitionBy("_snapshot")
+        named.select(*data_cols, "snapshot_file")
+        .repartition("snapshot_file")
+        .write.partitionBy("snapshot_file")
         .option("ignoreNullFields", False)
         .mode("errorifexists")
         .json(staging)
@@ -81,12 +82,12 @@ def write_snapshot(df: DataFrame, root: str, dex: str, kind: str, token: Column,
     stamp = r"^(.*)_(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_[A-Za-z_]+\.json$"
     counts = (
         spark.read.text(staging)
-        .groupBy("_snapshot")
+        .groupBy("snapshot_file")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(
-            "_snapshot",
-            F.regexp_extract("_snapshot", stamp, 1).alias("token"),
-            F.to_timestamp_ntz(F.regexp_extract("_snapshot", stamp, 2), F.lit("yyyy-MM-dd_HH-mm-ss")).alias("run_time"),
+            "snapshot_file",
+            F.regexp_extract("snapshot_file", stamp, 1).alias("token"),
+            F.to_timestamp_ntz(F.regexp_extract("snapshot_file", stamp, 2), F.lit("yyyy-MM-dd_HH-mm-ss")).alias("run_time"),
             "row_count",
         )
         .collect()
@@ -97,13 +98,13 @@ def write_snapshot(df: DataFrame, root: str, dex: str, kind: str, token: Column,
     fs.mkdirs(target_dir)
     rows = []
     for r in counts:
-        src = jvm.org.apache.hadoop.fs.Path(f"{staging}/_snapshot={r['_snapshot']}")
-        dst = jvm.org.apache.hadoop.fs.Path(target_dir, r["_snapshot"])
+        src = jvm.org.apache.hadoop.fs.Path(f"{staging}/snapshot_file={r['snapshot_file']}")
+        dst = jvm.org.apache.hadoop.fs.Path(target_dir, r["snapshot_file"])
         if fs.exists(dst):
             raise FileExistsError(f"snapshot already written: {dst}")
         if not fs.rename(src, dst):
             raise IOError(f"could not commit snapshot {src} to {dst}")
-        rows.append((f"{dex}/{kind}/{r['_snapshot']}", r["token"], r["run_time"], r["row_count"]))
+        rows.append((f"{dex}/{kind}/{r['snapshot_file']}", r["token"], r["run_time"], r["row_count"]))
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
     return spark.createDataFrame(rows, "path string, token string, run_time timestamp_ntz, row_count bigint")
 
@@ -134,6 +135,13 @@ def read_snapshot_json(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return lines.select(*cols).unionByName(arrays.select(*cols))
 
 
+def _object_of(path: Column) -> Column:
+    """The snapshot object (file or folder named ``*.json``) a file belongs to, with the
+    URI scheme and slashes normalized, since listings and readers spell URIs differently."""
+    plain = F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:/+", "/")
+    return F.regexp_extract(plain, r"^(.*?\.json)(?:/|$)", 1)
+
+
 def snapshot_manifest(spark: SparkSession, root: str, records_schema: str = "_any STRING") -> DataFrame:
     """The snapshots actually present under ``root``: files and JSON records per
     exchange, kind, token and snapshot time. Paths not following the naming
@@ -149,14 +157,14 @@ def snapshot_manifest(spark: SparkSession, root: str, records_schema: str = "_an
         return [F.regexp_extract(c, NAME_PATTERN, i) for i in range(1, 6)]
 
     objects = listing.select(
-        F.regexp_extract("path", r"^(.*?\.json)(?:/|$)", 1).alias("object"), *[p.alias(n) for p, n in zip(parts(F.col("path")), ["dex", "kind", "token", "stamp", "suffix"])]
+        _object_of(F.col("path")).alias("object"), *[p.alias(n) for p, n in zip(parts(F.col("path")), ["dex", "kind", "token", "stamp", "suffix"])]
     ).where(F.col("dex") != "")
     records = (
         read_snapshot_json(spark, root, records_schema)
         .select(F.input_file_name().alias("path"))
         .groupBy("path")
         .agg(F.count(F.lit(1)).alias("records"))
-        .select(F.regexp_extract("path", r"^(.*?\.json)(?:/|$)", 1).alias("object"), "records")
+        .select(_object_of(F.col("path")).alias("object"), "records")
         .groupBy("object")
         .agg(F.sum("records").alias("records"))
     )

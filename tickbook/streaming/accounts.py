@@ -45,21 +45,30 @@ def route_accounts(batch: DataFrame, programs: dict | None = None) -> DataFrame:
     )
 
 
-def write_routed(batch: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch: each type's decoded rows, the quarantine and the routing records."""
+def write_routed(batch: DataFrame, root: str, batch_id: int, parallelism: int = 4) -> None:
+    """Write one batch: each type's decoded rows, the quarantine and the routing records.
+
+    The outputs are independent Spark jobs over the same (persisted) batch,
+    so they are submitted concurrently.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     routed = route_accounts(batch)
     present = {(r["dex"], r["account_type"]) for r in routed.select("dex", "account_type").distinct().collect()}
+    outputs = []
     for (dex, name), decoder in DECODERS.items():
-        if (dex, name) not in present:
-            continue
-        rows = routed.where((F.col("dex") == dex) & (F.col("account_type") == name))
-        commit_batch(decoder(rows), f"{root}/{dex}/{name}", batch_id)
+        if (dex, name) in present:
+            rows = routed.where((F.col("dex") == dex) & (F.col("account_type") == name))
+            outputs.append((decoder(rows), f"{root}/{dex}/{name}"))
     reason = F.concat(F.lit("no account type of "), F.col("dex"), F.lit(" has this tag and length "), F.length("data").cast("string"))
     quarantine = routed.where(F.col("account_type").isNull()).select(
         "dex", "address", "program_id", "data", "extraction_timestamp", reason.alias("reason")
     )
-    commit_batch(quarantine, f"{root}/quarantine", batch_id)
-    commit_batch(routed.select("dex", "address", "extraction_timestamp", "account_type", "routed_to"), f"{root}/routing", batch_id)
+    outputs.append((quarantine, f"{root}/quarantine"))
+    outputs.append((routed.select("dex", "address", "extraction_timestamp", "account_type", "routed_to"), f"{root}/routing"))
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for future in [pool.submit(commit_batch, df, sink, batch_id) for df, sink in outputs]:
+            future.result()
 
 
 def decode_accounts_stream(spark: SparkSession, landing: str, root: str, checkpoint: str) -> StreamingQuery:
