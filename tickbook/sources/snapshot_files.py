@@ -135,6 +135,26 @@ def read_snapshot_json(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return lines.select(*cols).unionByName(arrays.select(*cols))
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every visible file below ``root`` (``path, length``), empty files included.
+
+    File scans skip zero-length files, so the listing comes from the file
+    system itself, as any file source's own planning does.
+    """
+    fs, base = _fs(spark, root)
+    rows = []
+    if fs.exists(base):
+        it = fs.listFiles(base, True)
+        while it.hasNext():
+            status = it.next()
+            p = status.getPath()
+            rel = p.toString()[len(base.toString()) :]
+            if any(part.startswith(("_", ".")) for part in rel.split("/") if part):
+                continue
+            rows.append((p.toString(), int(status.getLen())))
+    return spark.createDataFrame(rows, "path string, length bigint")
+
+
 def _object_of(path: Column) -> Column:
     """The snapshot object (file or folder named ``*.json``) a file belongs to, with the
     URI scheme and slashes normalized, since listings and readers spell URIs differently."""
@@ -146,12 +166,7 @@ def snapshot_manifest(spark: SparkSession, root: str, records_schema: str = "_an
     """The snapshots actually present under ``root``: files and JSON records per
     exchange, kind, token and snapshot time. Paths not following the naming
     pattern are ignored; empty files count as files with no records."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(root)
-        .select("path")
-    )
+    listing = list_files(spark, root)
 
     def parts(c: Column) -> list[Column]:
         return [F.regexp_extract(c, NAME_PATTERN, i) for i in range(1, 6)]
