@@ -34,6 +34,7 @@ RUNNERS = {
     "current_tick_array_start": runners.run_current_tick_array_start,
     "top_pools_by_liquidity": runners.run_top_pools_by_liquidity,
     "dedup_raw_snapshots": runners.run_dedup_raw_snapshots,
+    "pool_price_history": runners.run_pool_price_history,
 }
 
 

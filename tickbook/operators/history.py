@@ -230,3 +230,60 @@ def token_balance_history(orca_pools: DataFrame, raydium_pools: DataFrame) -> Da
         )
 
     return cols("orca", orca_pool_runs(orca_pools)).unionByName(cols("raydium", raydium_pool_runs(raydium_pools)))
+
+
+TWO_64 = float(2**64)
+
+
+def pool_price_history(orca_pools: DataFrame, raydium_pools: DataFrame) -> DataFrame:
+    """Price of token B in token A for every pool and run of both exchanges.
+
+    ``price_raw`` is (sqrt_price / 2^64)^2, base units of B per base unit of
+    A. ``price`` scales it by 10^(decimals A - decimals B) where the mint
+    decimals are known (Raydium pool state carries them); otherwise null.
+    One row per pool and run, with the same repeat rules as the other
+    per-run views.
+    """
+    orca = pick_one(
+        orca_pools.select(
+            F.col("whirlpool.pubkey").alias("pool_address"),
+            run_time("extraction_timestamp").alias("extraction_timestamp"),
+            F.col("whirlpool.token").alias("token"),
+            F.col("whirlpool.sqrt_price").alias("sqrt_text"),
+            F.col("whirlpool.tick_current_index").alias("tick"),
+        ),
+        ["pool_address", "extraction_timestamp"],
+        [F.struct(F.col("token").isNull(), F.col("token"))],
+    ).select(
+        F.lit("orca").alias("dex"), "pool_address", "extraction_timestamp", "tick",
+        decimal_or_null("sqrt_text").alias("sqrt_price"), F.lit(None).cast("int").alias("d0"), F.lit(None).cast("int").alias("d1"),
+    )
+    ray_runs = raydium_pools.select(
+        F.col("pool.address").alias("pool_address"),
+        run_time("extraction_timestamp").alias("extraction_timestamp"),
+        run_time("timestamp").alias("fetched"),
+        F.col("pool.parsed.data.sqrtPriceX64").alias("sqrt_text"),
+        F.col("currentTick").alias("tick"),
+        F.col("pool.parsed.data.mintDecimals0").alias("d0"),
+        F.col("pool.parsed.data.mintDecimals1").alias("d1"),
+    )
+    ray = pick_one(
+        ray_runs,
+        ["pool_address", "extraction_timestamp"],
+        [F.struct(F.col("fetched").isNull(), F.lit(0) - F.unix_micros(F.col("fetched").cast("timestamp")))],
+    ).select(
+        F.lit("raydium").alias("dex"), "pool_address", "extraction_timestamp", "tick",
+        decimal_or_null("sqrt_text").alias("sqrt_price"), "d0", "d1",
+    )
+    both = orca.unionByName(ray)
+    ratio = F.col("sqrt_price").cast("double") / F.lit(TWO_64)
+    raw = ratio * ratio
+    return both.select(
+        "dex",
+        "pool_address",
+        "extraction_timestamp",
+        F.col("tick").alias("tick_current_index"),
+        "sqrt_price",
+        raw.alias("price_raw"),
+        (raw * F.pow(F.lit(10.0), (F.col("d0") - F.col("d1")).cast("double"))).alias("price"),
+    )

@@ -383,3 +383,8 @@ def run_write_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def run_ready_snapshots(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return readiness.ready_snapshots(t.orca_pools_raw, t.raydium_pools_raw, t.cursors)
+
+
+def run_pool_price_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return history.pool_price_history(t.orca_pools_raw, t.raydium_pools_raw)
