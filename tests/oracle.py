@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference statements."""
+"""Comparing Spark results with DuckDB statements of the expected rows."""
 
 from __future__ import annotations
 

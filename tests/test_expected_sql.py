@@ -1,4 +1,4 @@
-"""Every query with a DuckDB reference statement returns the same rows.
+"""Every query with a DuckDB statement of its expected rows returns the same rows.
 
 Run at sf0.01 and on the small dirty copy of the tables (nulls, repeated
 rows, repeated keys, malformed numbers).
@@ -9,7 +9,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same, duck
-from tickbook.operators.reference_sql import available, reference_sql
+from tickbook.operators.expected_sql import available, expected_sql
 from tickbook.plans import runners
 
 RUNNERS = {
@@ -35,8 +35,21 @@ RUNNERS = {
     "top_pools_by_liquidity": runners.run_top_pools_by_liquidity,
     "dedup_raw_snapshots": runners.run_dedup_raw_snapshots,
     "pool_price_history": runners.run_pool_price_history,
+    "latest_snapshot": runners.run_latest_snapshot,
+    "stg_orca_positions": runners.run_stg_orca_positions,
+    "stg_raydium_protocol_positions": runners.run_stg_raydium_protocol_positions,
+    "stg_raydium_personal_positions": runners.run_stg_raydium_personal_positions,
+    "flatten_orca_ticks": runners.run_flatten_orca_ticks,
+    "orca_tick_index": runners.run_orca_tick_index,
+    "flatten_raydium_ticks": runners.run_flatten_raydium_ticks,
+    "source_quality_checks": runners.run_source_quality_checks,
+    "ready_snapshots": runners.run_ready_snapshots,
+    "classify_accounts": runners.run_classify_accounts,
 }
 
+# Columns each statement states; the query may carry more (for example a free-text reason).
+COLUMNS = {"classify_accounts": ["address", "extraction_timestamp", "program", "space", "account_type", "ok"]}
+
 
 def test_every_statement_has_a_query():
     helpers = {"orca_active_liquidity_all_runs", "orca_pool_runs", "stored_tick_arrays", "approx_distinct_positions_per_pool"}
@@ -47,5 +60,5 @@ def test_every_statement_has_a_query():
 @pytest.mark.parametrize("name", sorted(RUNNERS))
 def test_matches_reference(spark, data_root, folder, name):
     root = os.path.join(data_root, folder)
-    expected = duck(root, reference_sql(name))
-    assert_same(RUNNERS[name](spark, root), expected)
+    expected = duck(root, expected_sql(name))
+    assert_same(RUNNERS[name](spark, root), expected, COLUMNS.get(name))

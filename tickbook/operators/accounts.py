@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions import binary as B
-from tickbook.functions.base58 import b58decode, b58encode
+from tickbook.functions.base58 import b58decode, b58encode, decode_key
 from tickbook.functions.times import dump_hour
 from tickbook.operators.layouts import ACCOUNT_TYPES, PROGRAM_IDS, PROGRAM_NAMES, type_tag
 
@@ -47,8 +47,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
 
 def filter_accounts(accounts: DataFrame, program: str, size: int, offset: int, key: str) -> DataFrame:
     """Accounts of ``program`` with exactly ``size`` bytes and ``key`` at byte ``offset``."""
-    from tickbook.functions.base58 import decode_key
-
     raw = decode_key(key)
     if raw is None:
         return accounts.where(F.lit(False))

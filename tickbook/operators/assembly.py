@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions import binary as B
-from tickbook.functions.base58 import b58encode
+from tickbook.functions.base58 import b58encode, b58encode_array
 from tickbook.functions.times import dump_hour
 from tickbook.operators import accounts as acc
 from tickbook.operators import decode
@@ -54,8 +54,6 @@ def discovered_pool_reads(accounts: DataFrame, mints: DataFrame, dex: str, progr
 
 def _with_vault_addresses(pools: DataFrame, offsets) -> DataFrame:
     keys = F.array(*[F.substring("data", o + 1, 32) for o in offsets])
-    from tickbook.functions.base58 import b58encode_array
-
     return pools.withColumn("_vaults", b58encode_array(keys)).withColumn("_vault0", F.col("_vaults")[0]).withColumn(
         "_vault1", F.col("_vaults")[1]
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbook.functions.times import run_time
@@ -72,8 +72,6 @@ def running_sum(
     Nulls are skipped; a prefix holding only nulls sums to null, as SQL's
     windowed sum does. Rows whose ``order`` is null get a null sum.
     """
-    from pyspark.sql import Window
-
     if bucket is None:
         bucket = "_bucket"
         df = with_bucket(df, group, order, bucket_width, bucket)

@@ -11,14 +11,14 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The statement for query ``name``, with placeholders expanded."""
     text = (_HERE / f"{name}.sql").read_text()
     body = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
     for other in sorted(p.stem for p in _HERE.glob("*.sql")):
         token = "{" + other + "}"
         if token in body:
-            body = body.replace(token, reference_sql(other))
+            body = body.replace(token, expected_sql(other))
     return body
 
 
