@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickbook.functions.numbers import integer_text
 from tickbook.functions.times import run_time
-from tickbook.operators.common import latest_run, pick_one, with_bucket
+from tickbook.operators.common import latest_run, nulls_last, pick_one, with_bucket
 from tickbook.operators.staging import (
     ORCA_POOL_COLUMNS,
     raydium_metadata_columns,
@@ -162,7 +162,7 @@ def raydium_active_liquidity(ticks_raw: DataFrame, latest: bool = True) -> DataF
 def orca_pool_metadata(pools_raw: DataFrame) -> DataFrame:
     """Latest-run Orca pools, one row per pool (a repeated pool keeps its smallest token)."""
     latest = stg_orca_pools(latest_run(pools_raw))
-    return pick_one(latest, ["pool_address"], [F.col("pool_token")]).select(*ORCA_POOL_COLUMNS)
+    return pick_one(latest, ["pool_address"], [nulls_last(F.col("pool_token"))]).select(*ORCA_POOL_COLUMNS)
 
 
 def _raydium_latest_pools(pools_raw: DataFrame) -> DataFrame:
