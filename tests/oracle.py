@@ -27,9 +27,11 @@ def _norm(v):
     if v is None or v is pd.NaT:
         return None
     if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.asDict().items()))
+    if isinstance(v, list) and v and all(isinstance(x, tuple) and not hasattr(x, "asDict") and len(x) == 2 for x in v):
+        return tuple(sorted((str(k), _norm(x)) for k, x in v))
     if isinstance(v, float) and v != v:
         return None
     if isinstance(v, (decimal.Decimal,)):

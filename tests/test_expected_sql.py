@@ -48,6 +48,8 @@ RUNNERS = {
     "stg_orca_pools": runners.run_stg_orca_pools,
     "stg_orca_ticks": runners.run_stg_orca_ticks,
     "orca_pools_metadata": runners.run_orca_pools_metadata,
+    "stg_raydium_pools": runners.run_stg_raydium_pools,
+    "raydium_pools_metadata": runners.run_raydium_pools_metadata,
 }
 
 # Columns each statement states; the query may carry more (for example a free-text reason).
@@ -55,7 +57,10 @@ COLUMNS = {"classify_accounts": ["address", "extraction_timestamp", "program", "
 
 
 def test_every_statement_has_a_query():
-    helpers = {"orca_active_liquidity_all_runs", "orca_pool_runs", "stored_tick_arrays", "approx_distinct_positions_per_pool"}
+    helpers = {
+        "orca_active_liquidity_all_runs", "orca_pool_runs", "stored_tick_arrays", "approx_distinct_positions_per_pool",
+        "stg_raydium_pools_over_picked",
+    }
     assert set(available()) - helpers <= set(RUNNERS)
 
 
