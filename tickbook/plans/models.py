@@ -82,3 +82,7 @@ def build_models(spark: SparkSession, raw_root: str, out: str, fmt: str = "parqu
 
     counts = quality.model_row_counts({**stg, **built})
     return counts
+
+
+# The model build under the name the rest of the pipeline's docs use.
+materialize_models = build_models
