@@ -56,3 +56,15 @@ def test_newest_run_probe_reads_one_leaf(tables):
     text = plan_text(silver.orca_active_liquidity(tables.orca_ticks_raw, tables.orca_pools_raw))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert any(s.strip().endswith("struct<tick_arrays:array<struct<start_tick_index:int>>,extraction_timestamp:string>") for s in schemas)
+
+
+def test_slots_shuffle_once_by_pool_run_bucket(spark, data_root):
+    """The kept-slot rows are repartitioned once by (pool, run, bucket); the de-duplication,
+    the in-bucket window and the bucket totals reuse that exchange."""
+    t = Tables(spark, os.path.join(data_root, "sf0.01"))
+    df = gold.orca_liquidity_distribution(silver.orca_kept_slots(t.orca_ticks_raw, t.orca_pools_raw), sort=False)
+    df.collect()
+    text = plan_text(df)
+    keyed = [line for line in text.splitlines() if "hashpartitioning(pool" in line and "_bucket" in line]
+    assert keyed, "slots are not partitioned by pool, run and bucket"
+    assert "ReusedExchange" in text or len({line.strip() for line in keyed}) == 1
