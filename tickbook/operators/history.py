@@ -177,20 +177,17 @@ def snapshot_completeness(
     def per_run(df: DataFrame, **aggs) -> DataFrame:
         return _metric(df.groupBy(ts).agg(*[a.alias(k) for k, a in aggs.items()]), **{k: F.col(k) for k in aggs})
 
-    def dup_rows(df: DataFrame) -> DataFrame:
-        total = df.groupBy(ts).agg(F.count(F.lit(1)).alias("n"))
-        distinct = df.distinct().groupBy(ts).agg(F.count(F.lit(1)).alias("d"))
-        return _metric(
-            total.unionByName(distinct.select("extraction_timestamp", (-F.col("d")).alias("n"))),
-            duplicate_rows=F.col("n"),
-        )
-
     def exchange(dex: str, pools: DataFrame, pool_col: str, ticks: DataFrame, arrays, positions: DataFrame, key: str) -> DataFrame:
+        # Position rows equal in run and key are copies, so the rows beyond the first
+        # copy are the rows minus the distinct keys: no full-row comparison needed.
         parts = [
             per_run(pools, pools=F.count_distinct(F.col(pool_col))),
             per_run(ticks, tick_rows=F.count(F.lit(1)), tick_arrays=F.sum(arrays)),
-            per_run(positions, positions=F.count_distinct(F.col(key))),
-            dup_rows(positions),
+            per_run(
+                positions,
+                positions=F.count_distinct(F.col(key)),
+                duplicate_rows=F.count(F.lit(1)) - F.count_distinct(F.col(key)),
+            ),
         ]
         stacked = reduce(DataFrame.unionByName, parts)
         return (

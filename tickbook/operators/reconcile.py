@@ -70,15 +70,14 @@ def curve_position_reconciliation(curve: DataFrame, curve_run, positions_raw: Da
 def protocol_position_reconciliation(protocol_raw: DataFrame, personal_raw: DataFrame) -> DataFrame:
     """Raydium protocol positions versus the sum of personal positions on the same range and run."""
     key = ["poolId", "tickLowerIndex", "tickUpperIndex", "extraction_timestamp"]
+    # Protocol rows equal in pool, range and run are copies: de-duplicate on that key.
     proto = (
         protocol_raw.select(
             "poolId", "tickLowerIndex", "tickUpperIndex", run_time("extraction_timestamp").alias("extraction_timestamp"),
-            decimal_or_null("liquidity").alias("liq"), F.col("liquidity").alias("_text"),
-            "feeGrowthInside0LastX64", "feeGrowthInside1LastX64", "tokenFeesOwed0", "tokenFeesOwed1", "rewardGrowthInside",
+            decimal_or_null("liquidity").alias("liq"),
         )
-        .distinct()
-        .select(*key, F.col("liq").alias("p"), F.lit(None).cast("decimal(38,0)").alias("q"),
-                F.lit(1).alias("has_p"), F.lit(0).alias("has_q"))
+        .dropDuplicates(key)
+        .select(*key, F.col("liq").alias("p"), F.lit(None).cast("decimal(38,0)").alias("q"))
     )
     personal = (
         personal_raw.select(
@@ -86,8 +85,7 @@ def protocol_position_reconciliation(protocol_raw: DataFrame, personal_raw: Data
             run_time("extraction_timestamp").alias("extraction_timestamp"), decimal_or_null("liquidity").alias("liq"),
         )
         .dropDuplicates(["nftMint", "extraction_timestamp"])
-        .select(*key, F.lit(None).cast("decimal(38,0)").alias("p"), F.col("liq").alias("q"),
-                F.lit(0).alias("has_p"), F.lit(1).alias("has_q"))
+        .select(*key, F.lit(None).cast("decimal(38,0)").alias("p"), F.col("liq").alias("q"))
     )
     both = proto.unionByName(personal).groupBy(*key).agg(
         F.sum("p").cast("decimal(38,0)").alias("protocol_liquidity"),
