@@ -51,6 +51,7 @@ RUNNERS = {
     "stg_raydium_pools": runners.run_stg_raydium_pools,
     "raydium_pools_metadata": runners.run_raydium_pools_metadata,
     "model_quality_checks": runners.run_model_quality_checks,
+    "liquidity_near_price": runners.run_liquidity_near_price,
 }
 
 # Columns each statement states; the query may carry more (for example a free-text reason).

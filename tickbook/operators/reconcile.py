@@ -126,3 +126,36 @@ def curve_vs_pool_liquidity(pools_raw: DataFrame, curve: DataFrame) -> DataFrame
         "curve_liquidity",
         F.coalesce(F.col("stored_liquidity") == F.col("curve_liquidity"), F.lit(False)).alias("matches"),
     )
+
+
+def liquidity_near_price(curve: DataFrame, pools: DataFrame, ticks_each_side: int = 1000) -> DataFrame:
+    """Liquidity in effect at each pool's current tick and its range within ``ticks_each_side`` ticks.
+
+    ``curve``: ``pool, tick_index, active_liquidity``; ``pools``: ``pool_address,
+    tick_current_index``. The liquidity in effect at tick t is the curve value of the
+    greatest curve tick not above t. Over the window [current - N, current + N] it is
+    the value in effect at the lower edge plus every curve value inside the window,
+    so one equi-join on pool and one per-pool aggregation suffice.
+    """
+    n = ticks_each_side
+    joined = curve.where(F.col("tick_index").isNotNull()).join(
+        pools.select(F.col("pool_address").alias("pool"), "tick_current_index"), "pool"
+    )
+    lo = F.col("tick_current_index") - n
+    hi = F.col("tick_current_index") + n
+    t, v = F.col("tick_index"), F.col("active_liquidity")
+    agg = joined.groupBy("pool").agg(
+        F.max_by(F.when(t <= F.col("tick_current_index"), v), F.when(t <= F.col("tick_current_index"), t)).alias("at_current"),
+        F.max_by(F.when(t <= lo, v), F.when(t <= lo, t)).alias("at_edge"),
+        F.min(F.when((t > lo) & (t <= hi), v)).alias("_min_in"),
+        F.max(F.when((t > lo) & (t <= hi), v)).alias("_max_in"),
+    )
+    out = pools.join(agg.withColumnRenamed("pool", "pool_address"), "pool_address", "left")
+    return out.select(
+        "pool_address",
+        "tick_current_index",
+        F.col("at_current").cast("decimal(38,0)").alias("liquidity_at_current"),
+        F.least("at_edge", "_min_in").cast("decimal(38,0)").alias("min_liquidity_near"),
+        F.greatest("at_edge", "_max_in").cast("decimal(38,0)").alias("max_liquidity_near"),
+        F.lit(n).alias("ticks_each_side"),
+    )

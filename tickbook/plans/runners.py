@@ -388,3 +388,19 @@ def run_ready_snapshots(spark: SparkSession, root: str) -> DataFrame:
 def run_pool_price_history(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return history.pool_price_history(t.orca_pools_raw, t.raydium_pools_raw)
+
+
+def run_liquidity_near_price(spark: SparkSession, root: str) -> DataFrame:
+    """Per pool of both exchanges: liquidity at the current tick and its range within 1,000 ticks."""
+    t = Tables(spark, root)
+    orca_curve = gold.orca_liquidity_distribution(silver.orca_kept_slots(t.orca_ticks_raw, t.orca_pools_raw), sort=False)
+    ray_curve = gold.raydium_liquidity_distribution(silver.raydium_kept_slots(t.raydium_ticks_raw)).withColumnRenamed("poolId", "pool")
+    orca_runs = history.orca_pool_runs(t.orca_pools_raw)
+    orca_pools = orca_runs.where(F.col("extraction_timestamp") == orca_runs.select(F.max("extraction_timestamp")).scalar())
+    ray_runs = history.raydium_pool_runs(t.raydium_pools_raw)
+    ray_pools = ray_runs.where(F.col("extraction_timestamp") == ray_runs.select(F.max("extraction_timestamp")).scalar()).select(
+        "pool_address", F.col("current_tick").alias("tick_current_index")
+    )
+    orca = reconcile.liquidity_near_price(orca_curve, orca_pools.select("pool_address", "tick_current_index"))
+    ray = reconcile.liquidity_near_price(ray_curve, ray_pools)
+    return orca.select(F.lit("orca").alias("dex"), "*").unionByName(ray.select(F.lit("raydium").alias("dex"), "*"))
