@@ -129,3 +129,71 @@ def test_classification_rejects(spark, bad):
     rows = {r.address: r for r in classify_accounts(df, "raydium").collect()}
     assert rows["addr0"].account_type == "PersonalPositionState" and rows["addr0"].ok and rows["addr0"].error is None
     assert rows["addr1"].account_type is None and not rows["addr1"].ok and rows["addr1"].error
+
+
+def test_whirlpool_fields(spark):
+    body = key(30) + struct.pack("<BH", 255, 64) + bytes([64, 0]) + struct.pack("<HH", 3000, 1300)
+    body += u128(2**90) + u128(79226673515401279992447579055) + struct.pack("<i", -443636)
+    body += struct.pack("<QQ", 5, 2**64 - 1)
+    body += key(31) + key(32) + u128(2**128 - 1) + key(33) + key(34) + u128(0) + struct.pack("<Q", 1793577629)
+    for r in range(3):
+        body += key(40 + r) + key(50 + r) + key(60 + r) + u128(r) + u128(2**127 + r)
+    data = tag("Whirlpool") + body
+    assert len(data) == 653
+    row = decode.decode_orca_pools(accounts_df(spark, [data])).collect()[0]
+    assert row.whirlpools_config == encode_keys([key(30)])[0]
+    assert (row.whirlpool_bump, row.tick_spacing, row.tick_spacing_seed) == ([255], 64, [64, 0])
+    assert (row.fee_rate, row.protocol_fee_rate, row.tick_current_index) == (3000, 1300, -443636)
+    assert row.liquidity == str(2**90) and row.sqrt_price == "79226673515401279992447579055"
+    assert row.protocol_fee_owed_b == str(2**64 - 1)
+    assert row.token_mint_a == encode_keys([key(31)])[0] and row.token_vault_b == encode_keys([key(34)])[0]
+    assert row.fee_growth_global_a == str(2**128 - 1)
+    assert row.reward_last_updated_timestamp == 1793577629
+    assert row.reward_infos[2].authority == encode_keys([key(62)])[0]
+    assert row.reward_infos[1].growth_global_x64 == str(2**127 + 1)
+
+
+def test_raydium_positions(spark):
+    personal = struct.pack("<B", 7) + key(70) + key(71) + struct.pack("<ii", -100, 200) + u128(123) + u128(1) + u128(2)
+    personal += struct.pack("<QQ", 3, 4)
+    for r in range(3):
+        personal += u128(10 + r) + struct.pack("<Q", 20 + r)
+    personal += bytes(64)
+    protocol = struct.pack("<B", 7) + key(72) + struct.pack("<ii", -60, 60) + u128(2**100) + u128(5) + u128(6)
+    protocol += struct.pack("<QQ", 7, 8) + u128(9) + u128(10) + u128(11) + bytes(64)
+    p_row = decode.decode_raydium_personal_positions(accounts_df(spark, [tag("PersonalPositionState") + personal])).collect()[0]
+    assert p_row.nftMint == encode_keys([key(70)])[0] and p_row.poolId == encode_keys([key(71)])[0]
+    assert (p_row.tickLowerIndex, p_row.tickUpperIndex, p_row.liquidity) == (-100, 200, "123")
+    assert [r.rewardAmountOwed for r in p_row.rewardInfos] == ["20", "21", "22"]
+    q_row = decode.decode_raydium_protocol_positions(accounts_df(spark, [tag("ProtocolPositionState") + protocol])).collect()[0]
+    assert q_row.poolId == encode_keys([key(72)])[0]
+    assert (q_row.tickLowerIndex, q_row.tickUpperIndex, q_row.liquidity) == (-60, 60, str(2**100))
+    assert q_row.rewardGrowthInside == ["9", "10", "11"] and q_row.tokenFeesOwed1 == "8"
+
+
+def test_raydium_tick_array_and_extension(spark):
+    body = key(80) + struct.pack("<i", -3600)
+    for i in range(60):
+        tick = -3600 + 60 * i if i % 7 == 0 else 0
+        net = EXTREME_NETS[i % len(EXTREME_NETS)] if tick else 0
+        body += struct.pack("<i", tick) + i128(net) + u128(abs(net)) + u128(0) + u128(0) + u128(1) + u128(2) + u128(3) + bytes(52)
+    body += bytes(116)
+    data = tag("TickArrayState") + body
+    assert len(data) == 10240
+    row = decode.decode_raydium_tick_arrays(accounts_df(spark, [data])).collect()[0]
+    assert row.poolId == encode_keys([key(80)])[0] and row.startTickIndex == -3600 and len(row.ticks) == 60
+    for i, s in enumerate(row.ticks):
+        assert s.initialized is False
+        if i % 7 == 0:
+            assert s.tick == -3600 + 60 * i and s.liquidityNet == str(EXTREME_NETS[i % len(EXTREME_NETS)])
+        else:
+            assert s.tick == 0 and s.liquidityNet == "0"
+        assert s.rewardGrowthsOutsideX64 == ["1", "2", "3"]
+    words = [[(r * 8 + c) * (2**60) % (2**64) for c in range(8)] for r in range(14)]
+    ext = key(81) + b"".join(struct.pack("<8Q", *w) for w in words) + b"".join(struct.pack("<8Q", *w[::-1]) for w in words)
+    data = tag("TickArrayBitmapExtension") + ext
+    assert len(data) == 1832
+    e = decode.decode_raydium_bitmap_extensions(accounts_df(spark, [data])).collect()[0]
+    assert e.poolId == encode_keys([key(81)])[0]
+    assert e.positiveTickArrayBitmap == [[str(x) for x in w] for w in words]
+    assert e.negativeTickArrayBitmap == [[str(x) for x in w[::-1]] for w in words]
