@@ -72,3 +72,64 @@ def test_filter_accounts_by_pool_key(frames):
     raw = decode_key(pool)
     want = sum(1 for r in accounts.itertuples() if r.program_id == PROGRAM_IDS["orca"] and len(r.data) == 216 and bytes(r.data[8:40]) == raw)
     assert acc.filter_accounts(t.accounts, PROGRAM_IDS["orca"], 216, 8, pool).count() == want
+
+
+def latest_reads(accounts, dex, size):
+    """Per (address, hour): the latest read of that size from the exchange's program."""
+    out = {}
+    for r in accounts.itertuples():
+        if r.program_id == PROGRAM_IDS[dex] and len(r.data) == size:
+            ts = r.extraction_timestamp.to_pydatetime()
+            k = (r.address, ts.replace(minute=0, second=0, microsecond=0))
+            if k not in out or ts > out[k][0]:
+                out[k] = (ts, bytes(r.data))
+    return out
+
+
+def test_attach_orca_vaults(spark, frames):
+    from tickbook.operators.assembly import attach_orca_vaults
+
+    t, accounts, mints = frames
+    tokens = t.token_accounts.toPandas()
+    ta = {}
+    for r in tokens.itertuples():
+        ts = r.extraction_timestamp.to_pydatetime()
+        k = (r.address, ts.replace(minute=0, second=0, microsecond=0))
+        if k not in ta or ts > ta[k][0]:
+            ta[k] = (ts, r)
+    discovered = {(addr, ts.replace(minute=0, second=0, microsecond=0)) for (ts, addr) in brute_discover(accounts, mints, "orca", 653, (101, 181))}
+    reads = latest_reads(accounts, "orca", 653)
+    want = {}
+    for pool, hour in discovered:
+        data = reads[(pool, hour)][1]
+        va, vb = encode_keys([data[133:165], data[213:245]])
+        if (va, hour) in ta and (vb, hour) in ta:
+            want[(pool, hour)] = (ta[(va, hour)][1].amount, ta[(vb, hour)][1].amount)
+    got = {
+        (r.pool_address, r.extraction_hour): (r.token_vault_a_amount.amount, r.token_vault_b_amount.amount)
+        for r in attach_orca_vaults(t.accounts, t.token_accounts, t.mints).collect()
+    }
+    assert got == want
+
+
+def test_nest_orca_tick_arrays(spark, frames):
+    from tickbook.operators.assembly import nest_orca_tick_arrays
+
+    t, accounts, mints = frames
+    pools = {(addr, ts.replace(minute=0, second=0, microsecond=0)) for (ts, addr) in brute_discover(accounts, mints, "orca", 653, (101, 181))}
+    arrays = {}
+    for (addr, hour), (_, data) in latest_reads(accounts, "orca", 9988).items():
+        if data[:8].hex().upper() != type_tag("TickArray"):
+            continue
+        pool = encode_keys([data[9956:9988]])[0]
+        if (pool, hour) in pools:
+            start = int.from_bytes(data[8:12], "little", signed=True)
+            arrays.setdefault((pool, hour), []).append((start, addr))
+    want = {k: sorted(arrays.get(k, [])) for k in pools}
+    pools_df = spark.createDataFrame(sorted(pools), "pool_address string, extraction_hour timestamp_ntz")
+    got = {
+        (r.pool, r.extraction_hour): [(a.start_tick_index, a.pubkey) for a in r.tick_arrays]
+        for r in nest_orca_tick_arrays(t.accounts, pools_df).collect()
+    }
+    assert got == want
+    assert all(len(r.ticks) == len(r.tick_arrays) for r in nest_orca_tick_arrays(t.accounts, pools_df).collect())
