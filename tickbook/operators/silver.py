@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickbook.functions.numbers import integer_text
 from tickbook.functions.times import run_time
 from tickbook.operators.common import latest_run, nulls_last, pick_one, with_bucket
+from tickbook.sources.schemas import RAYDIUM_TICK_SLOTS_MAP
 from tickbook.operators.staging import (
     ORCA_POOL_COLUMNS,
     raydium_metadata_columns,
@@ -114,7 +115,7 @@ def orca_active_liquidity(ticks_raw: DataFrame, pools_raw: DataFrame, latest: bo
 
 def flatten_raydium_ticks(ticks_raw: DataFrame) -> DataFrame:
     """One row per slot (with a tick) of every tick array of every run."""
-    env = raydium_tick_envelopes(ticks_raw)
+    env = raydium_tick_envelopes(ticks_raw, RAYDIUM_TICK_SLOTS_MAP)
     slots = env.select(
         F.col("e.parsed.data.poolId").alias("poolId"),
         F.col("e.parsed.data.startTickIndex").alias("startTickIndex"),

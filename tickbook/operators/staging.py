@@ -166,15 +166,19 @@ def raydium_metadata_columns(df: DataFrame) -> DataFrame:
     return df.select(*_raydium_pool_columns(False))
 
 
-def parse_tick_arrays(text_col: str = "tickArrays") -> F.Column:
+def parse_tick_arrays(text_col: str = "tickArrays", schema: str = RAYDIUM_TICK_ARRAYS_MAP) -> F.Column:
     """The Raydium tick-array JSON object as a typed map (address -> envelope)."""
-    return F.from_json(F.col(text_col), RAYDIUM_TICK_ARRAYS_MAP)
+    return F.from_json(F.col(text_col), " ".join(schema.split()))
 
 
-def raydium_tick_envelopes(raw: DataFrame) -> DataFrame:
-    """One row per tick-array envelope of every Raydium ticks row: ``e`` and ``extraction_timestamp`` (time)."""
+def raydium_tick_envelopes(raw: DataFrame, schema: str = RAYDIUM_TICK_ARRAYS_MAP) -> DataFrame:
+    """One row per tick-array envelope of every Raydium ticks row: ``e`` and ``extraction_timestamp`` (time).
+
+    Pass a narrower ``schema`` when only some fields are needed: the parser
+    then skips the others instead of building them.
+    """
     return raw.select(
-        F.explode(F.map_values(parse_tick_arrays())).alias("e"),
+        F.explode(F.map_values(parse_tick_arrays(schema=schema))).alias("e"),
         run_time("extraction_timestamp").alias("extraction_timestamp"),
     )
 

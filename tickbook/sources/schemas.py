@@ -106,6 +106,10 @@ extraction_timestamp STRING
 
 RAYDIUM_TICK_ARRAYS_MAP = f"MAP<STRING, {RAYDIUM_TICK_ARRAY_ENVELOPE}>"
 
+# Only the fields the liquidity models read; the JSON parser skips the rest.
+RAYDIUM_TICK_SLOTS_MAP = """MAP<STRING, STRUCT<parsed: STRUCT<data: STRUCT<poolId: STRING, startTickIndex: INT,
+  ticks: ARRAY<STRUCT<tick: INT, liquidityNet: STRING, liquidityGross: STRING, initialized: BOOLEAN>>>>>>"""
+
 RAYDIUM_PROTOCOL_POSITIONS_RAW = """
 poolId STRING, tickLowerIndex INT, tickUpperIndex INT, liquidity STRING,
 feeGrowthInside0LastX64 STRING, feeGrowthInside1LastX64 STRING, tokenFeesOwed0 STRING, tokenFeesOwed1 STRING,
