@@ -11,34 +11,45 @@ from tickbook.operators.common import running_sum
 from tickbook.operators.history import orca_pool_runs
 
 
-def position_coverage(positions: DataFrame, ticks: DataFrame) -> DataFrame:
+def position_coverage(positions: DataFrame, ticks: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Liquidity of positions covering each requested tick, by sweeping.
 
     ``positions``: ``pool, ts, lower, upper, liquidity`` (one row per distinct
-    position). ``ticks``: ``pool, ts, tick_index``. A position adds its
-    liquidity at ``lower`` and removes it at ``upper``; the running sum of
-    those events at tick t is the liquidity with lower <= t < upper. This
-    replaces a range join (every tick against every position of its pool)
-    with two aggregations and one bucketed running sum.
+    position). ``ticks``: ``pool, ts, tick_index`` plus any ``carry`` columns,
+    which come back unchanged. A position adds its liquidity at ``lower`` and
+    removes it at ``upper``; the running sum of those events at tick t is the
+    liquidity with lower <= t < upper. This replaces a range join (every tick
+    against every position of its pool) with one aggregation and one
+    bucketed running sum.
     """
+    carry = carry or []
+    dtype = positions.schema["liquidity"].dataType
+    nothing = [F.lit(None).alias(c) for c in carry]
     events = positions.select(
-        "pool", "ts", F.col("lower").alias("tick_index"), F.col("liquidity").alias("delta")
-    ).unionByName(positions.select("pool", "ts", F.col("upper").alias("tick_index"), (-F.col("liquidity")).alias("delta")))
-    points = events.select("pool", "ts", "tick_index", "delta", F.lit(False).alias("wanted")).unionByName(
-        ticks.select("pool", "ts", "tick_index", F.lit(None).cast(events.schema["delta"].dataType).alias("delta"), F.lit(True).alias("wanted"))
+        "pool", "ts", F.col("lower").alias("tick_index"), F.col("liquidity").alias("delta"), F.lit(False).alias("wanted"), *nothing
+    ).unionByName(
+        positions.select(
+            "pool", "ts", F.col("upper").alias("tick_index"), (-F.col("liquidity")).cast(dtype).alias("delta"), F.lit(False).alias("wanted"), *nothing
+        ),
+        allowMissingColumns=False,
     )
-    merged = points.groupBy("pool", "ts", "tick_index").agg(
-        F.sum("delta").cast("decimal(38,0)").alias("delta"), F.max("wanted").alias("wanted")
+    wanted = ticks.select("pool", "ts", "tick_index", F.lit(None).cast(dtype).alias("delta"), F.lit(True).alias("wanted"), *carry)
+    events = events.select("pool", "ts", "tick_index", "delta", "wanted", *[F.col(c).cast(wanted.schema[c].dataType) for c in carry])
+    merged = events.unionByName(wanted).groupBy("pool", "ts", "tick_index").agg(
+        F.sum("delta").cast("decimal(38,0)").alias("delta"), F.max("wanted").alias("wanted"), *[F.max(c).alias(c) for c in carry]
     )
     swept = running_sum(merged, ["pool", "ts"], "tick_index", "delta", "covered")
-    return swept.where("wanted").select("pool", "ts", "tick_index", F.coalesce("covered", F.lit(0)).cast("decimal(38,0)").alias("covered"))
+    return swept.where("wanted").select(
+        "pool", "ts", "tick_index", F.coalesce("covered", F.lit(0)).cast("decimal(38,0)").alias("covered"), *carry
+    )
 
 
 def curve_position_reconciliation(curve: DataFrame, curve_run, positions_raw: DataFrame) -> DataFrame:
     """Latest Orca curve versus the liquidity of the positions covering each tick.
 
     ``curve``: ``pool, tick_index, active_liquidity`` of the run ``curve_run``
-    (a Column holding that run's time).
+    (a Column holding that run's time). The curve value rides through the
+    sweep, so no join back to the curve is needed.
     """
     pos = (
         positions_raw.where(run_time("extraction_timestamp") == curve_run)
@@ -52,18 +63,16 @@ def curve_position_reconciliation(curve: DataFrame, curve_run, positions_raw: Da
         )
         .dropDuplicates(["pubkey", "ts"])
         .where(F.col("liquidity").isNotNull())
+        .drop("pubkey")
     )
-    kept = curve.where(F.col("tick_index").isNotNull())
-    ticks = kept.select("pool", curve_run.alias("ts"), "tick_index")
-    cov = position_coverage(pos, ticks)
-    joined = kept.join(cov.select("pool", "tick_index", "covered"), ["pool", "tick_index"], "left")
-    position_liquidity = F.coalesce(F.col("covered"), F.lit(0)).cast("decimal(38,0)")
-    return joined.select(
+    ticks = curve.where(F.col("tick_index").isNotNull()).select("pool", curve_run.alias("ts"), "tick_index", "active_liquidity")
+    cov = position_coverage(pos, ticks, carry=["active_liquidity"])
+    return cov.select(
         "pool",
         "tick_index",
         F.col("active_liquidity").alias("curve_liquidity"),
-        position_liquidity.alias("position_liquidity"),
-        (F.col("active_liquidity") - position_liquidity).cast("decimal(38,0)").alias("difference"),
+        F.col("covered").alias("position_liquidity"),
+        (F.col("active_liquidity") - F.col("covered")).cast("decimal(38,0)").alias("difference"),
     )
 
 
