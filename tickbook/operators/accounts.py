@@ -150,10 +150,12 @@ _POSITION_KINDS = [
 def positions_for_pools(accounts: DataFrame, mints: DataFrame, programs: dict | None = None) -> DataFrame:
     """Position accounts of all three kinds whose pool was discovered in the same dump and exchange."""
     parts = []
+    discovered = {
+        "orca": discover_orca_pools(accounts, mints, programs),
+        "raydium": discover_raydium_pools(accounts, mints, programs),
+    }
     for dex, type_name, kind in _POSITION_KINDS:
-        pools = pools_by_dump(
-            discover_orca_pools(accounts, mints, programs) if dex == "orca" else discover_raydium_pools(accounts, mints, programs)
-        ).withColumn("pool_hex", key_hex_of(F.col("pool_address")))
+        pools = pools_by_dump(discovered[dex]).withColumn("pool_hex", key_hex_of(F.col("pool_address")))
         pos = accounts_of_type(accounts, dex, type_name, programs).select(
             "address",
             dump_hour("extraction_timestamp").alias("extraction_hour"),
