@@ -133,3 +133,31 @@ def test_nest_orca_tick_arrays(spark, frames):
     }
     assert got == want
     assert all(len(r.ticks) == len(r.tick_arrays) for r in nest_orca_tick_arrays(t.accounts, pools_df).collect())
+
+
+def test_nest_raydium_tick_arrays(spark, frames):
+    from tickbook.operators.assembly import discovered_pool_reads, nest_raydium_tick_arrays
+
+    t, accounts, mints = frames
+    discovered = {(addr, ts.replace(minute=0, second=0, microsecond=0)) for (ts, addr) in brute_discover(accounts, mints, "raydium", 1544, (73, 105))}
+    reads = latest_reads(accounts, "raydium", 1544)
+    named = {}
+    for pool, hour in discovered:
+        data = reads[(pool, hour)][1]
+        spacing = int.from_bytes(data[235:237], "little")
+        words = [int.from_bytes(data[904 + 8 * j : 912 + 8 * j], "little") for j in range(16)]
+        named[(pool, hour)] = {(64 * j + b - 512) * 60 * spacing for j, w in enumerate(words) for b in range(64) if w >> b & 1}
+    want = {k: {} for k in discovered}
+    for (addr, hour), (_, data) in latest_reads(accounts, "raydium", 10240).items():
+        if data[:8].hex().upper() != type_tag("TickArrayState"):
+            continue
+        pool = encode_keys([data[8:40]])[0]
+        start = int.from_bytes(data[40:44], "little", signed=True)
+        if (pool, hour) in named and start in named[(pool, hour)]:
+            want[(pool, hour)][addr] = (addr, pool, start)
+    pool_reads = discovered_pool_reads(t.accounts, t.mints, "raydium")
+    got = {
+        (r.pool, r.extraction_hour): {k: (v.address, v.poolId, v.startTickIndex) for k, v in r.tick_arrays.items()}
+        for r in nest_raydium_tick_arrays(t.accounts, pool_reads).collect()
+    }
+    assert got == want
