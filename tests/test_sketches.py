@@ -51,3 +51,18 @@ def test_width_quantiles_rank_bounds(spark, data_root, folder):
                 hi = sum(1 for w in ws if w <= got)
                 target = q * n
                 assert lo - 0.01 * n <= target <= hi + 0.01 * n, (r.whirlpool, q)
+
+
+def test_merged_run_sketches_equal_one_sketch(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tickbook.operators.stats import HLL_LG_K, distinct_from_sketches, position_sketches_by_run
+    from tickbook.sources.tables import Tables
+
+    raw = Tables(spark, os.path.join(data_root, "sf0.01")).orca_positions_raw
+    merged = {r.whirlpool: r.distinct_positions for r in distinct_from_sketches(position_sketches_by_run(raw)).collect()}
+    direct = {
+        r.whirlpool: r.n
+        for r in raw.groupBy("whirlpool").agg(F.hll_sketch_estimate(F.hll_sketch_agg("pubkey", HLL_LG_K)).alias("n")).collect()
+    }
+    assert merged == direct

@@ -12,17 +12,31 @@ from tickbook.operators.history import orca_pool_runs
 HLL_LG_K = 14
 
 
+def position_sketches_by_run(positions_raw: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """One HyperLogLog sketch of position keys per Orca pool and run.
+
+    Sketches merge exactly, so this table can be appended run by run and
+    never rebuilt: a new run adds its own sketches only.
+    """
+    return positions_raw.groupBy("whirlpool", "extraction_timestamp").agg(F.hll_sketch_agg("pubkey", lg_k).alias("sketch"))
+
+
+def distinct_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Merge per-run sketches into one estimate per pool."""
+    return sketches.groupBy("whirlpool").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("distinct_positions")
+    )
+
+
 def approx_distinct_positions_per_pool(positions_raw: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct positions each Orca pool has held over all runs.
 
     A HyperLogLog sketch per pool (lg_k=14: about 0.8% standard error,
-    exact for small counts). Sketches are built map-side and merged, so the
-    shuffle carries one small sketch per pool and partition, whatever the
-    pool's size.
+    exact for small counts), built as per-run sketches merged per pool.
+    Sketches are built map-side and merged, so the shuffle carries small
+    sketches, whatever a pool's size; repeated rows do not change them.
     """
-    return positions_raw.groupBy("whirlpool").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("pubkey", lg_k)).cast("bigint").alias("distinct_positions")
-    )
+    return distinct_from_sketches(position_sketches_by_run(positions_raw, lg_k))
 
 
 def approx_range_width_quantiles(positions_raw: DataFrame, accuracy: int = 10000) -> DataFrame:
