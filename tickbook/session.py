@@ -4,6 +4,7 @@ shared work folder that jobs write intermediate tables to."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -32,9 +33,10 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), the context's
-    checkpoint folder is used, and if that is unset too a fresh private
-    folder is registered as it, so later calls agree on it.
+    When the session names none, the context's checkpoint folder is used. If
+    that is unset too, a local session gets a fresh private folder, registered
+    as it, so later calls agree on it; a cluster has no folder that all
+    executors are known to share, so ValueError is raised.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -43,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
     if sc.getCheckpointDir() is None:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickbook-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")
 
