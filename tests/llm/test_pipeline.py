@@ -10,7 +10,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     draw = random.Random(11)
     items = [made_up.text(draw, 30) for _ in range(5)]
     clean = [made_up.text(draw, draw.randint(30, 200), draw.choice(["aa", "bb"])) for _ in range(300)]
-    texts = [*clean, clean[3], made_up.edited(draw, clean[0] + clean[1], 0), "12 34 -- 5", None, f"{clean[7]} x {items[2]} y", f"{made_up.text(draw, 50)} password=abcdefabcdef123456"]
+    texts = [*clean, clean[3], made_up.edited(draw, clean[0] + clean[1], 0), "12 34 -- 5", None, f"{made_up.text(draw, 50)} {items[2]} y", f"{made_up.text(draw, 50)} password=abcdefabcdef123456"]
     rows = [(i, t, None if t is None else "bb" if "schu" in t else "aa", f"s{i % 4}", len(t or "")) for i, t in enumerate(texts)]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "documents.parquet"))

@@ -29,7 +29,7 @@ BLOCK_DOCS, BLOCK_GRAMS = 400, 400_000
 #: Documents of a block that small groups share.
 FEW_DOCS = 64
 #: N-grams that a task gathers before it deals them into blocks.
-GATHERED = 1_500_000
+GATHERED = 750_000
 PACKED = "block int, owners binary, counts binary, grams binary, sizes binary, doc_ids binary"
 
 
