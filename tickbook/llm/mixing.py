@@ -67,7 +67,7 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float =
     queued = written(queued.join(per, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumn("finish", F.expr("if(target > 0, upto / target, null)")), "queue")
     times = F.expr(f"transform(sequence(0, {turns - 1}), t -> (upto + t * source_size) / target)")
     copies = queued.where("size > 0").select("size", F.explode(times).alias("finish"))
-    copies = copies.withColumn("slice", F.floor(F.col("finish") * SLICES))
+    copies = copies.withColumn("slice", F.least(F.floor(F.col("finish") * SLICES), F.lit(2 * SLICES)))
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
     served = _cut(copies, budget)
     taken = F.size(F.filter(times, lambda f: f <= served))
