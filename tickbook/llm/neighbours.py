@@ -133,6 +133,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, bits: int = 512
     n = asked.count() // QUERY_BLOCK + 1
     packed = asked.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")).groupBy("query_block").applyInArrow(_packed_queries, "query_block int, query_ids binary, queries binary")
     pairs = index.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).join(packed, "query_block")
+    pairs = pairs.repartition(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), "query_block", "block")  # few bytes, much work
     found = pairs.groupBy("query_block", "block").applyInArrow(_search(turn, mean, k), "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
