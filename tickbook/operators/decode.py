@@ -4,12 +4,14 @@ Every field is an O(1) binary slice of the account data read with the
 helpers of ``tickbook.functions.binary``. Long runs of repeated records
 (tick slots) are first cut into one small binary slice per record with
 ``transform``, then decoded by one record-shaped expression, so the plan
-does not grow with the slot count. Only base58 text needs Python: all keys
-of a row travel together in one array through one Arrow-batched UDF call.
+does not grow with the slot count. Two things need Python, each in one
+Arrow-batched call per row: base58 text of all keys, and decimal text of the
+slots' 128-bit integers, which Spark's own types can't hold.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ from tickbook.operators.layouts import (
 from tickbook.operators.staging import reward_maps
 
 _KEYTEXT = "_keytext"
+_PER_SLOT = "<per slot>"
 
 
 _SCALARS = {
@@ -46,13 +49,44 @@ _SCALARS = {
 }
 
 
+def wide_texts(count: int, width: int, fields: list[tuple[int, bool]]):
+    """A batched function from the bytes of ``count`` slot records to the decimal text of their 128-bit integers, slot by slot.
+
+    ``fields``: each integer's offset in the record, and whether it is signed.
+    """
+    unused, zeros = bytes(width), ["0"] * len(fields)
+
+    def texts(data: bytes | None) -> list[str] | None:
+        if data is None:
+            return None
+        out: list[str] = []
+        for at in range(0, count * width, width):
+            record = data[at : at + width]
+            out += zeros if record == unused else [str(int.from_bytes(record[o : o + 16], "little", signed=signed)) for o, signed in fields]
+        return out
+
+    @F.pandas_udf("array<string>")
+    def of(data: pd.Series) -> pd.Series:
+        return data.map(texts)
+
+    return of
+
+
 class _Builder:
-    """Walks a layout, producing Spark SQL text per field and the list of key offsets."""
+    """Walks a layout, producing Spark SQL text per field and the list of key offsets.
+
+    Inside slot records (``wide`` given) 128-bit integers are not read by SQL
+    but taken from that column, which ``wide_texts`` fills; ``wide_fields``
+    tells it where they are.
+    """
 
-    def __init__(self, src: str, top: bool = True):
+    def __init__(self, src: str, top: bool = True, wide: str | None = None):
         self.src = src
         self.top = top
+        self.wide = wide
         self.key_offsets: list[int] = []
+        self.wide_fields: list[tuple[int, bool]] = []
+        self.slots: dict[str, tuple[int, int, int, list[tuple[int, bool]]]] = {}
 
     def key(self, off: int) -> str:
         if not self.top:
@@ -65,6 +99,9 @@ class _Builder:
             return self.key(off)
         if kind not in _SCALARS:
             raise ValueError(f"unknown field kind {kind!r}")
+        if self.wide and kind in ("u128", "i128"):
+            self.wide_fields.append((off, kind == "i128"))
+            return f"{self.wide}[i * {_PER_SLOT} + {len(self.wide_fields) - 1}]"
         return _SCALARS[kind](self.src, off)
 
     def field(self, kind, off: int) -> str:
@@ -76,13 +113,16 @@ class _Builder:
             return "array(" + ", ".join(self.struct(kind.layout, off + i * width) for i in range(kind.count)) + ")"
         if isinstance(kind, Slots):
             width = layout_size(kind.layout)
-            record = _Builder("rec", top=False).struct(kind.layout, 0)
+            name = f"_wide{len(self.slots)}"
+            builder = _Builder("rec", top=False, wide=name)
+            record = builder.struct(kind.layout, 0).replace(_PER_SLOT, str(len(builder.wide_fields)))
+            self.slots[name] = (off, kind.count, width, builder.wide_fields)
             slices = f"transform(sequence(0, {kind.count - 1}), i -> substr({self.src}, {off + 1} + i * {width}, {width}))"
-            return f"transform({slices}, rec -> {record})"
+            return f"transform({slices}, (rec, i) -> {record})"
         if "[" in kind:
             base_kind, n = kind[:-1].split("[")
             width = size_of(base_kind)
-            if base_kind == "key":
+            if base_kind == "key" or self.wide:
                 return "array(" + ", ".join(self.scalar(base_kind, off + j * width) for j in range(int(n))) + ")"
             element = _Builder("w", top=False).scalar(base_kind, 0)
             slices = f"transform(sequence(0, {int(n) - 1}), j -> substr({self.src}, {off + 1} + j * {width}, {width}))"
@@ -114,6 +154,9 @@ def decode_layout(accounts: DataFrame, layout, keep: list[str]) -> DataFrame:
     if builder.key_offsets:
         keys = "array(" + ", ".join(B.sql_slice("data", o, 32) for o in builder.key_offsets) + ")"
         staged = staged.withColumn(_KEYTEXT, b58encode_array(F.expr(keys)))
+    for name, (off, count, width, wide) in builder.slots.items():
+        if wide:
+            staged = staged.withColumn(name, wide_texts(count, width, wide)(F.expr(B.sql_slice("data", off, count * width))))
     return staged.selectExpr(*[f"`{k}`" for k in keep], *fields)
 
 
