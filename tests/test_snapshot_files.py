@@ -1,12 +1,18 @@
 """Snapshot files: write, read back in both framings, list, and stream-ingest."""
 
+import datetime as dt
+import json
 import os
+import re
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickbook.functions.times import run_time
+from tickbook.operators.common import latest_run
 from tickbook.sources.schemas import ORCA_POOLS_RAW, ORCA_POSITIONS_RAW
-from tickbook.sources.snapshot_files import read_snapshot_json, snapshot_manifest, write_snapshot
+from tickbook.sources.snapshot_files import read_snapshot_json, snapshot_manifest, stamp_snapshot, write_snapshot
 from tickbook.sources.tables import Tables
 from tickbook.streaming.ingest import ingest_snapshot_stream
 
@@ -61,3 +67,46 @@ def test_stream_ingest_survives_restarts(spark, sf0001, tmp_path):
     want = raw.where(F.col("extraction_timestamp").isin(runs[:4]))
     assert got.count() == want.count()
     assert rows(got.select("pubkey", "extraction_timestamp", "liquidity")) == rows(want.select("pubkey", "extraction_timestamp", "liquidity"))
+
+
+def test_written_snapshots_and_arrays_are_ingested_once_and_pruned_by_run(spark, sf0001, tmp_path):
+    raw = Tables(spark, sf0001).orca_positions_raw
+    landing, sink, ckpt = (str(tmp_path / n) for n in ("landing", "sink", "ckpt"))
+    write_snapshot(raw.withColumn("_token", F.lit("M")), landing, "orca", "position", F.col("_token"), run_time("extraction_timestamp"))
+    ingest_snapshot_stream(spark, landing, "orca_positions_raw", sink, ckpt).awaitTermination()
+    # Made up: an indented array of another run, and a line that is no record.
+    more = [r.asDict(recursive=True) | {"extraction_timestamp": "2031-01-01 00:00:00"} for r in raw.limit(3).collect()]
+    (tmp_path / "landing" / "late.json").write_text(json.dumps(more, indent=4))
+    (tmp_path / "landing" / "pa.json").write_text("no record\n")
+    for _ in range(2):
+        ingest_snapshot_stream(spark, landing, "orca_positions_raw", sink, ckpt).awaitTermination()
+    got = spark.read.schema(DDL).parquet(sink)
+    late = F.col("extraction_timestamp") == "2031-01-01 00:00:00"
+    assert rows(got.where(~late).select(raw.columns)) == rows(raw) and got.where(late).count() == 3 and got.where("pubkey is null").count() == 1
+    newest = latest_run(got)
+    assert newest.count() == 3
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*extraction_timestamp", plan)
+
+
+def test_writing_nothing_and_writing_again(spark, sf0001, tmp_path):
+    raw = Tables(spark, sf0001).orca_pools_raw
+    args = (str(tmp_path), "orca", "pool", F.col("whirlpool.token"), run_time("extraction_timestamp"))
+    assert write_snapshot(raw.limit(0), *args).collect() == []
+    one_run = raw.where(F.col("extraction_timestamp") == raw.select(F.min("extraction_timestamp")).first()[0])
+    first = write_snapshot(one_run, *args).collect()  # as if a larger run had stopped after its first commits
+    again = write_snapshot(raw, *args).collect()
+    assert set(first) < set(again) and sum(r.row_count for r in again) == raw.count()
+    with pytest.raises(FileExistsError):
+        write_snapshot(one_run.withColumn("extra", F.lit(1)), *args)
+
+
+def test_the_stamp_does_not_depend_on_the_time_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        stamped = stamp_snapshot(spark.range(1), dt.datetime(2026, 11, 2, 5, 0, 0, 250000)).first()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert stamped.extraction_timestamp == "2026-11-02 05:00:00.250000"

@@ -17,6 +17,11 @@ def run_time(c="extraction_timestamp") -> Column:
     return c.try_cast("timestamp_ntz")
 
 
+def newest_first(ts: Column) -> Column:
+    """Sort key that puts later zoneless times first, whatever the session's time zone; nulls come first."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") - ts
+
+
 def format_run_time(ts: Column) -> Column:
     """A timestamp as run-time text, omitting a zero fraction and its dot."""
     return F.when(

@@ -73,12 +73,13 @@ def account_type(dex: str) -> Column:
 
 def classify_accounts(accounts: DataFrame, dex: str, programs: dict | None = None) -> DataFrame:
     """Every account of the exchange's program, once per read: its type, or why it has none."""
-    rows = _dex_accounts(accounts, dex, programs).dropDuplicates(["address", "extraction_timestamp"])
     head = F.hex(F.substring("data", 1, 8))
     known_tag = F.lit(False)
     for name in ACCOUNT_TYPES[dex]:
         known_tag = known_tag | (head == type_tag(name))
-    typed = rows.select("address", "extraction_timestamp", F.length("data").cast("int").alias("space"), account_type(dex).alias("account_type"), known_tag.alias("_known"))
+    # The type is read before repeated reads are dropped, so that no account bytes are shuffled.
+    typed = _dex_accounts(accounts, dex, programs).select("address", "extraction_timestamp", F.length("data").cast("int").alias("space"), account_type(dex).alias("account_type"), known_tag.alias("_known"))
+    typed = typed.dropDuplicates(["address", "extraction_timestamp"])
     error = (
         F.when(F.col("account_type").isNotNull(), F.lit(None).cast("string"))
         .when(F.col("_known"), F.concat(F.lit("unexpected length "), F.col("space").cast("string"), F.lit(" for its type tag")))
@@ -95,19 +96,20 @@ def classify_accounts(accounts: DataFrame, dex: str, programs: dict | None = Non
     )
 
 
+def reads_of_type(accounts: DataFrame, dex: str, name: str, programs: dict | None = None) -> DataFrame:
+    """Reads of one account type (tag and length), repeated reads as often as they occur."""
+    _, size = ACCOUNT_TYPES[dex][name]
+    return _dex_accounts(accounts, dex, programs).where((F.hex(F.substring("data", 1, 8)) == type_tag(name)) & (F.length("data") == size))
+
+
 def accounts_of_type(accounts: DataFrame, dex: str, name: str, programs: dict | None = None) -> DataFrame:
     """Reads of one account type (tag and length), repeated reads once."""
-    _, size = ACCOUNT_TYPES[dex][name]
-    return (
-        _dex_accounts(accounts, dex, programs)
-        .where((F.hex(F.substring("data", 1, 8)) == type_tag(name)) & (F.length("data") == size))
-        .dropDuplicates(["address", "extraction_timestamp"])
-    )
+    return reads_of_type(accounts, dex, name, programs).dropDuplicates(["address", "extraction_timestamp"])
 
 
 def searched_mints(mints: DataFrame) -> DataFrame:
     """Searched mints trimmed of white space, with the hex of their 32 bytes; non-keys dropped."""
-    trimmed = mints.select(F.trim(F.col("mint")).alias("token")).distinct()
+    trimmed = mints.select(F.regexp_replace("mint", r"^\s+|\s+$", "").alias("token")).distinct()
     return trimmed.select("token", key_hex_of(F.col("token")).alias("mint_hex")).where(F.col("mint_hex").isNotNull())
 
 
@@ -156,7 +158,7 @@ def positions_for_pools(accounts: DataFrame, mints: DataFrame, programs: dict |
     }
     for dex, type_name, kind in _POSITION_KINDS:
         pools = pools_by_dump(discovered[dex]).withColumn("pool_hex", key_hex_of(F.col("pool_address")))
-        pos = accounts_of_type(accounts, dex, type_name, programs).select(
+        pos = reads_of_type(accounts, dex, type_name, programs).select(
             "address",
             dump_hour("extraction_timestamp").alias("extraction_hour"),
             F.hex(F.substring("data", POOL_KEY_OFFSET[(dex, type_name)] + 1, 32)).alias("pool_hex"),

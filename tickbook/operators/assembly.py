@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickbook.functions import binary as B
 from tickbook.functions.base58 import b58encode, b58encode_array
-from tickbook.functions.times import dump_hour
+from tickbook.functions.times import dump_hour, newest_first
 from tickbook.operators import accounts as acc
 from tickbook.operators import decode
 from tickbook.operators.bitmap import TICKS_PER_ARRAY, CENTER_BIT, set_bits
@@ -30,7 +30,7 @@ def _none_is_null(c: Column) -> Column:
 def token_accounts_by_dump(token_accounts: DataFrame) -> DataFrame:
     """One token-account read per (address, dump): the latest read of the hour."""
     rows = token_accounts.withColumn("extraction_hour", dump_hour("extraction_timestamp"))
-    return pick_one(rows, ["address", "extraction_hour"], [F.lit(0) - F.unix_micros(F.col("extraction_timestamp").cast("timestamp"))])
+    return pick_one(rows, ["address", "extraction_hour"], [newest_first(F.col("extraction_timestamp"))])
 
 
 def discovered_pool_reads(accounts: DataFrame, mints: DataFrame, dex: str, programs: dict | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def discovered_pool_reads(accounts: DataFrame, mints: DataFrame, dex: str, progr
     return pick_one(
         joined.select("pool_address", "extraction_hour", "extraction_timestamp", "token", "data"),
         ["pool_address", "extraction_hour"],
-        [F.lit(0) - F.unix_micros(F.col("extraction_timestamp").cast("timestamp"))],
+        [newest_first(F.col("extraction_timestamp"))],
     )
 
 
@@ -130,14 +130,16 @@ def _arrays_of_pools(accounts: DataFrame, pools: DataFrame, dex: str, type_name:
     """Array accounts whose pool key is one of ``pools`` (``pool_address, extraction_hour``) in the same dump."""
     off = acc.POOL_KEY_OFFSET[(dex, type_name)]
     wanted = pools.select("extraction_hour", "pool_address", acc.key_hex_of(F.col("pool_address")).alias("_pool_hex"))
-    arrays = acc.accounts_of_type(accounts, dex, type_name, programs).withColumn("extraction_hour", dump_hour("extraction_timestamp"))
-    arrays = arrays.withColumn("_pool_hex", F.hex(F.substring("data", off + 1, 32)))
-    arrays = pick_one(
-        arrays.select("address", "extraction_hour", "extraction_timestamp", "_pool_hex", "data"),
-        ["address", "extraction_hour"],
-        [F.lit(0) - F.unix_micros(F.col("extraction_timestamp").cast("timestamp"))],
+    arrays = acc.reads_of_type(accounts, dex, type_name, programs).select(
+        "address",
+        dump_hour("extraction_timestamp").alias("extraction_hour"),
+        "extraction_timestamp",
+        F.hex(F.substring("data", off + 1, 32)).alias("_pool_hex"),
+        "data",
     )
-    return arrays.join(wanted, ["extraction_hour", "_pool_hex"], "inner").drop("_pool_hex")
+    # Arrays of other pools are dropped before any array's bytes are shuffled.
+    found = arrays.join(acc.bounded_broadcast(wanted), ["extraction_hour", "_pool_hex"], "inner").drop("_pool_hex")
+    return pick_one(found, ["address", "extraction_hour"], [newest_first(F.col("extraction_timestamp"))])
 
 
 def nest_orca_tick_arrays(accounts: DataFrame, pools: DataFrame, programs: dict | None = None) -> DataFrame:

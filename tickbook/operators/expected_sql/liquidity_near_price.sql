@@ -20,8 +20,10 @@ pts AS (
 ),
 agg AS (
   SELECT dex, pool_address, any_value(tick_current_index) AS tick_current_index,
-    arg_max(active_liquidity, tick_index) FILTER (WHERE tick_index <= tick_current_index) AS at_current,
-    arg_max(active_liquidity, tick_index) FILTER (WHERE tick_index <= tick_current_index - 1000) AS at_edge,
+    CASE WHEN count(tick_index) > 0 AND min(tick_index) > any_value(tick_current_index) THEN 0
+      ELSE arg_max(active_liquidity, tick_index) FILTER (WHERE tick_index <= tick_current_index) END AS at_current,
+    CASE WHEN count(tick_index) > 0 AND min(tick_index) > any_value(tick_current_index) - 1000 THEN 0
+      ELSE arg_max(active_liquidity, tick_index) FILTER (WHERE tick_index <= tick_current_index - 1000) END AS at_edge,
     min(active_liquidity) FILTER (WHERE tick_index > tick_current_index - 1000 AND tick_index <= tick_current_index + 1000) AS min_in,
     max(active_liquidity) FILTER (WHERE tick_index > tick_current_index - 1000 AND tick_index <= tick_current_index + 1000) AS max_in
   FROM pts GROUP BY dex, pool_address

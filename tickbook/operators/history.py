@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbook.functions.numbers import decimal_or_null, unsigned64_or_null
-from tickbook.functions.times import run_time
+from tickbook.functions.times import newest_first, run_time
 from tickbook.operators.common import pick_one, running_sum
 from tickbook.operators.silver import orca_kept_slots, raydium_kept_slots
 
@@ -84,7 +84,7 @@ def raydium_pool_runs(pools_raw: DataFrame) -> DataFrame:
         F.col("currentArrayStart").alias("stored_start"),
     )
     order = [
-        F.struct(F.col("fetched").isNull(), F.lit(0) - F.unix_micros(F.col("fetched").cast("timestamp"))),
+        F.struct(F.col("fetched").isNull(), newest_first(F.col("fetched"))),
         F.col("vault0_amount").try_cast("double"),
         F.col("vault0_amount"),
     ]
@@ -233,7 +233,7 @@ TWO_64 = float(2**64)
 
 
 def pool_price_history(orca_pools: DataFrame, raydium_pools: DataFrame) -> DataFrame:
-    """Price of token B in token A for every pool and run of both exchanges.
+    """Price of token A in token B for every pool and run of both exchanges.
 
     ``price_raw`` is (sqrt_price / 2^64)^2, base units of B per base unit of
     A. ``price`` scales it by 10^(decimals A - decimals B) where the mint
@@ -267,7 +267,7 @@ def pool_price_history(orca_pools: DataFrame, raydium_pools: DataFrame) -> DataF
     ray = pick_one(
         ray_runs,
         ["pool_address", "extraction_timestamp"],
-        [F.struct(F.col("fetched").isNull(), F.lit(0) - F.unix_micros(F.col("fetched").cast("timestamp")))],
+        [F.struct(F.col("fetched").isNull(), newest_first(F.col("fetched")))],
     ).select(
         F.lit("raydium").alias("dex"), "pool_address", "extraction_timestamp", "tick",
         decimal_or_null("sqrt_text").alias("sqrt_price"), "d0", "d1",

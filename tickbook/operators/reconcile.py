@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbook.functions.numbers import decimal_or_null
+from tickbook.functions.numbers import integer_text
 from tickbook.functions.times import run_time
 from tickbook.operators.common import running_sum
 from tickbook.operators.history import orca_pool_runs
@@ -59,7 +59,7 @@ def curve_position_reconciliation(curve: DataFrame, curve_run, positions_raw: Da
             "pubkey",
             F.col("tick_lower_index").alias("lower"),
             F.col("tick_upper_index").alias("upper"),
-            decimal_or_null("liquidity").alias("liquidity"),
+            integer_text("liquidity").alias("liquidity"),
         )
         .dropDuplicates(["pubkey", "ts"])
         .where(F.col("liquidity").isNotNull())
@@ -83,7 +83,7 @@ def protocol_position_reconciliation(protocol_raw: DataFrame, personal_raw: Data
     proto = (
         protocol_raw.select(
             "poolId", "tickLowerIndex", "tickUpperIndex", run_time("extraction_timestamp").alias("extraction_timestamp"),
-            decimal_or_null("liquidity").alias("liq"),
+            integer_text("liquidity").alias("liq"),
         )
         .dropDuplicates(key)
         .select(*key, F.col("liq").alias("p"), F.lit(None).cast("decimal(38,0)").alias("q"))
@@ -91,7 +91,7 @@ def protocol_position_reconciliation(protocol_raw: DataFrame, personal_raw: Data
     personal = (
         personal_raw.select(
             "nftMint", "poolId", "tickLowerIndex", "tickUpperIndex",
-            run_time("extraction_timestamp").alias("extraction_timestamp"), decimal_or_null("liquidity").alias("liq"),
+            run_time("extraction_timestamp").alias("extraction_timestamp"), integer_text("liquidity").alias("liq"),
         )
         .dropDuplicates(["nftMint", "extraction_timestamp"])
         .select(*key, F.lit(None).cast("decimal(38,0)").alias("p"), F.col("liq").alias("q"))
@@ -118,7 +118,7 @@ def curve_vs_pool_liquidity(pools_raw: DataFrame, curve: DataFrame) -> DataFrame
     runs = orca_pool_runs(pools_raw)
     newest = runs.select(F.max("extraction_timestamp")).scalar()
     pools = runs.where(F.col("extraction_timestamp") == newest).select(
-        "pool_address", "tick_current_index", decimal_or_null("liquidity_text").alias("stored_liquidity")
+        "pool_address", "tick_current_index", integer_text("liquidity_text").alias("stored_liquidity")
     )
     below = (
         curve.where(F.col("tick_index").isNotNull())
@@ -137,12 +137,19 @@ def curve_vs_pool_liquidity(pools_raw: DataFrame, curve: DataFrame) -> DataFrame
     )
 
 
+def _value_at(tick: Column) -> Column:
+    """A curve's value at a tick: that of its last tick up to there, 0 before its first."""
+    upto = F.col("tick_index") <= tick
+    value = F.max_by(F.when(upto, F.col("active_liquidity")), F.when(upto, F.col("tick_index")))
+    return F.when(F.count_if(upto) == 0, F.lit(0).cast("decimal(38,0)")).otherwise(value)
+
+
 def liquidity_near_price(curve: DataFrame, pools: DataFrame, ticks_each_side: int = 1000) -> DataFrame:
     """Liquidity in effect at each pool's current tick and its range within ``ticks_each_side`` ticks.
 
     ``curve``: ``pool, tick_index, active_liquidity``; ``pools``: ``pool_address,
     tick_current_index``. The liquidity in effect at tick t is the curve value of the
-    greatest curve tick not above t. Over the window [current - N, current + N] it is
+    greatest curve tick not above t, and 0 below the first curve tick. Over the window [current - N, current + N] it is
     the value in effect at the lower edge plus every curve value inside the window,
     so one equi-join on pool and one per-pool aggregation suffice.
     """
@@ -154,8 +161,8 @@ def liquidity_near_price(curve: DataFrame, pools: DataFrame, ticks_each_side: in
     hi = F.col("tick_current_index") + n
     t, v = F.col("tick_index"), F.col("active_liquidity")
     agg = joined.groupBy("pool").agg(
-        F.max_by(F.when(t <= F.col("tick_current_index"), v), F.when(t <= F.col("tick_current_index"), t)).alias("at_current"),
-        F.max_by(F.when(t <= lo, v), F.when(t <= lo, t)).alias("at_edge"),
+        _value_at(F.col("tick_current_index")).alias("at_current"),
+        _value_at(lo).alias("at_edge"),
         F.min(F.when((t > lo) & (t <= hi), v)).alias("_min_in"),
         F.max(F.when((t > lo) & (t <= hi), v)).alias("_max_in"),
     )

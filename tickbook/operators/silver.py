@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.numbers import integer_text
-from tickbook.functions.times import run_time
+from tickbook.functions.times import newest_first, run_time
 from tickbook.operators.common import latest_run, nulls_last, pick_one, with_bucket
 from tickbook.sources.schemas import RAYDIUM_TICK_SLOTS_MAP
 from tickbook.operators.staging import (
@@ -135,7 +135,7 @@ def flatten_raydium_ticks(ticks_raw: DataFrame) -> DataFrame:
 
 def raydium_kept_slots(ticks_raw: DataFrame, latest: bool = True) -> DataFrame:
     """Kept Raydium slots with a ``_bucket`` column, partitioned by (poolId, run, bucket)."""
-    rows = latest_run(ticks_raw, where=F.col("tickArrays").contains(":")) if latest else ticks_raw
+    rows = latest_run(ticks_raw, where=F.size(F.json_object_keys("tickArrays")) > 0) if latest else ticks_raw
     slots = flatten_raydium_ticks(rows)
     kept = slots.select(
         "poolId",
@@ -173,7 +173,7 @@ def _raydium_latest_pools(pools_raw: DataFrame) -> DataFrame:
         latest,
         ["_addr"],
         [
-            F.struct(run_time("timestamp").isNull(), F.lit(0) - F.unix_micros(run_time("timestamp").cast("timestamp"))),
+            F.struct(run_time("timestamp").isNull(), newest_first(run_time("timestamp"))),
             F.col("tokenVault0.amount").try_cast("double"),
             F.col("tokenVault0.amount"),
         ],

@@ -45,6 +45,13 @@ def publish_checked(df: DataFrame, out: str, name: str, not_null: list[str] | No
     return published
 
 
+def with_recorded_rules(df: DataFrame, out: str, name: str) -> DataFrame:
+    """A staging view as it is, after its declared not-null rules are counted and recorded under ``out``."""
+    rows = quality.rule_report(name, df, quality.MODEL_NOT_NULL[name]).collect()
+    write_report(df.sparkSession, out, name, f"v={new_version()}", [r.asDict() for r in rows])
+    return df
+
+
 def build_models(spark: SparkSession, raw_root: str, out: str, fmt: str = "parquet") -> DataFrame:
     """Rebuild every model from the raw tables under ``raw_root`` into ``out``.
 
@@ -77,8 +84,7 @@ def build_models(spark: SparkSession, raw_root: str, out: str, fmt: str = "parqu
         built[name] = publish_checked(df, out, name)
 
     for name in ("stg_orca_pools", "stg_raydium_pools"):
-        rows = quality.rule_report(name, stg[name], quality.MODEL_NOT_NULL[name]).collect()
-        write_report(spark, out, name, f"v={new_version()}", [r.asDict() for r in rows])
+        with_recorded_rules(stg[name], out, name)
 
     counts = quality.model_row_counts({**stg, **built})
     return counts

@@ -15,7 +15,7 @@ from tickbook.operators import accounts as acc
 from tickbook.operators import assembly
 from tickbook.operators import bitmap, decode, gold, readiness, history, quality, reconcile, silver, staging, stats
 from tickbook.operators.common import latest_run
-from tickbook.plans import models, snapshot_jobs
+from tickbook.plans import models, schedule, snapshot_jobs
 from tickbook.session import checkpoint_root, work_dir
 from tickbook.sources import snapshot_files
 from tickbook.sources.tables import Tables
@@ -28,7 +28,7 @@ def published_root(spark: SparkSession) -> str:
 # Staging -----------------------------------------------------------------
 
 def run_stg_orca_pools(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stg_orca_pools(Tables(spark, root).orca_pools_raw)
+    return models.with_recorded_rules(staging.stg_orca_pools(Tables(spark, root).orca_pools_raw), published_root(spark), "stg_orca_pools")
 
 
 def run_stg_orca_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +40,7 @@ def run_stg_orca_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stg_raydium_pools(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stg_raydium_pools(Tables(spark, root).raydium_pools_raw)
+    return models.with_recorded_rules(staging.stg_raydium_pools(Tables(spark, root).raydium_pools_raw), published_root(spark), "stg_raydium_pools")
 
 
 def run_stg_raydium_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -89,8 +89,9 @@ def run_raydium_active_liquidity(spark: SparkSession, root: str) -> DataFrame:
 
 def run_orca_liquidity_distribution(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    curve = gold.orca_liquidity_distribution(silver.orca_kept_slots(t.orca_ticks_raw, t.orca_pools_raw))
-    return models.publish_checked(curve, published_root(spark), "orca_liquidity_distribution")
+    curve = gold.orca_liquidity_distribution(silver.orca_kept_slots(t.orca_ticks_raw, t.orca_pools_raw), sort=False)
+    # Reading files back doesn't keep their order, so the published table is sorted as it is read.
+    return models.publish_checked(curve, published_root(spark), "orca_liquidity_distribution").orderBy("tick_index", "pool")
 
 
 def run_raydium_liquidity_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -381,8 +382,12 @@ def run_write_snapshot(spark: SparkSession, root: str) -> DataFrame:
 # Readiness ---------------------------------------------------------------
 
 def run_ready_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Newest runs of both exchanges if both are new; the models are then rebuilt and the cursors advanced."""
     t = Tables(spark, root)
-    return readiness.ready_snapshots(t.orca_pools_raw, t.raydium_pools_raw, t.cursors)
+    ready = readiness.ready_snapshots(t.orca_pools_raw, t.raydium_pools_raw, t.cursors)
+    found = spark.createDataFrame(ready.collect(), ready.schema)
+    schedule.rebuild_if_ready(spark, root, work_dir(spark, "cursors"), published_root(spark), initial_cursors=t.cursors)
+    return found
 
 
 def run_pool_price_history(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,6 @@ shared work folder that jobs write intermediate tables to."""
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
 import uuid
@@ -52,8 +51,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint root for one job run."""
-    path = f"{checkpoint_root(spark)}/tickbook/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a new folder under the shared checkpoint root for one job run; whoever writes to it makes it."""
+    return f"{checkpoint_root(spark)}/tickbook/{name}-{uuid.uuid4().hex[:12]}"

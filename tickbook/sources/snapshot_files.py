@@ -45,7 +45,8 @@ def _fs(spark: SparkSession, path: str):
 
 def stamp_snapshot(df: DataFrame, run_time) -> DataFrame:
     """Every row of one run stamped with the run's single extraction time, as text."""
-    ts = F.lit(run_time).cast("timestamp_ntz") if not isinstance(run_time, Column) else run_time
+    # As text: a Python datetime would pass through the time zone of the Python process.
+    ts = run_time if isinstance(run_time, Column) else F.lit(run_time.isoformat(" ")).cast("timestamp_ntz")
     return df.withColumn("extraction_timestamp", format_run_time(ts))
 
 
@@ -58,7 +59,9 @@ def write_snapshot(df: DataFrame, root: str, dex: str, kind: str, token: Column,
 
     One Spark job writes every group (partitioned by snapshot name, nulls
     kept as JSON nulls) into a private staging folder; each group's folder
-    is then committed to its final name. Any write or commit failure raises.
+    is then committed to its final name. Any write or commit failure raises;
+    a rerun keeps what was committed before, if its rows are the same. An
+    empty ``df`` writes nothing.
     Columns whose names start with ``_`` are helpers and are not written.
     Returns ``path, token, run_time, row_count`` per snapshot.
     """
@@ -71,7 +74,7 @@ def write_snapshot(df: DataFrame, root: str, dex: str, kind: str, token: Column,
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     (
         named.select(*data_cols, "snapshot_file")
-        .repartition("snapshot_file")
+        .hint("rebalance", F.col("snapshot_file"))  # a large snapshot spreads over several tasks and files
         .write.partitionBy("snapshot_file")
         .option("ignoreNullFields", False)
         .mode("errorifexists")
@@ -81,7 +84,7 @@ def write_snapshot(df: DataFrame, root: str, dex: str, kind: str, token: Column,
     # lines are counted as text, per snapshot folder, without JSON parsing.
     stamp = r"^(.*)_(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_[A-Za-z_]+\.json$"
     counts = (
-        spark.read.text(staging)
+        spark.read.schema("value string, snapshot_file string").text(staging)
         .groupBy("snapshot_file")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(
@@ -101,7 +104,11 @@ def write_snapshot(df: DataFrame, root: str, dex: str, kind: str, token: Column,
         src = jvm.org.apache.hadoop.fs.Path(f"{staging}/snapshot_file={r['snapshot_file']}")
         dst = jvm.org.apache.hadoop.fs.Path(target_dir, r["snapshot_file"])
         if fs.exists(dst):
-            raise FileExistsError(f"snapshot already written: {dst}")
+            # Left by an earlier run that stopped between two commits: the same rows count as written.
+            if spark.read.text(dst.toString()).exceptAll(spark.read.text(src.toString())).isEmpty() and spark.read.text(dst.toString()).count() == r["row_count"]:
+                rows.append((f"{dex}/{kind}/{r['snapshot_file']}", r["token"], r["run_time"], r["row_count"]))
+                continue
+            raise FileExistsError(f"another snapshot is already written: {dst}")
         if not fs.rename(src, dst):
             raise IOError(f"could not commit snapshot {src} to {dst}")
         rows.append((f"{dex}/{kind}/{r['snapshot_file']}", r["token"], r["run_time"], r["row_count"]))

@@ -42,9 +42,9 @@ def committed_paths(spark: SparkSession, sink: str) -> list[str]:
     paths = []
     for batch_dir in fs.listStatus(root):
         name = batch_dir.getPath().getName()
-        attempts = sorted(s.getPath().getName() for s in fs.listStatus(batch_dir.getPath()))
+        attempts = sorted((s.getModificationTime(), s.getPath().getName()) for s in fs.listStatus(batch_dir.getPath()))
         if attempts:
-            paths.append(f"{base}/{name}/attempt={attempts[0]}")
+            paths.append(f"{base}/{name}/attempt={attempts[0][1]}")
     return sorted(paths)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbook.functions.numbers import decimal_or_null
-from tickbook.functions.times import run_time
+from tickbook.functions.times import newest_first, run_time
 from tickbook.plans.publish import publish_table, read_published
 from tickbook.sources.schemas import INPUT_TABLES
 
@@ -33,7 +33,7 @@ def latest_pool_rows(pools: DataFrame) -> DataFrame:
         decimal_or_null("token_vault_a_amount.amount", 20).alias("token_a_amount"),
         decimal_or_null("token_vault_b_amount.amount", 20).alias("token_b_amount"),
     )
-    best = F.min(F.struct((F.lit(0) - F.unix_micros(ts.cast("timestamp"))).alias("_age"), F.col("whirlpool.token").alias("_token"), row.alias("r")))
+    best = F.min(F.struct(newest_first(ts).alias("_age"), F.col("whirlpool.token").alias("_token"), row.alias("r")))
     return (
         pools.where(ts.isNotNull() & F.col("whirlpool.pubkey").isNotNull())
         .groupBy(F.col("whirlpool.pubkey").alias("pool_address"))
@@ -43,7 +43,12 @@ def latest_pool_rows(pools: DataFrame) -> DataFrame:
 
 
 def merge_pool_state(updates: DataFrame, root: str) -> None:
-    """Upsert ``updates`` into the published state table (a new version per merge)."""
+    """Upsert ``updates`` into the published state table (a new version per merge).
+
+    Per pool the row last seen later stays, so an older run never replaces a
+    newer one, even from a stream that starts with a new checkpoint. Of two
+    rows last seen at the same time the update stays.
+    """
     spark = updates.sparkSession
     try:
         current = read_published(spark, root, TABLE)
@@ -51,7 +56,9 @@ def merge_pool_state(updates: DataFrame, root: str) -> None:
         if "no published version" not in str(err) and "PATH_NOT_FOUND" not in str(err):
             raise
         current = spark.createDataFrame([], STATE_SCHEMA)
-    merged = current.join(updates.select("pool_address"), "pool_address", "left_anti").unionByName(updates)
+    both = current.withColumn("_new", F.lit(0)).unionByName(updates.withColumn("_new", F.lit(1)))
+    row = F.struct(*[c for c in current.columns if c != "pool_address"])
+    merged = both.groupBy("pool_address").agg(F.max_by(row, F.struct("last_seen", "_new")).alias("r")).select("pool_address", "r.*")
     publish_table(merged, root, TABLE)
 
 
