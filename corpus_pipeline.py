@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tickbook.llm import jobs, language, leaks, mixing, secrets, similar
 from tickbook.llm.storage import written
 
-#: Least probability of a document's language.
-SURE = 0.5
+#: Least probability of a document's language; a text in several languages may have less than a half for each.
+SURE = 0.35
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
