@@ -161,3 +161,61 @@ def test_nest_raydium_tick_arrays(spark, frames):
         for r in nest_raydium_tick_arrays(t.accounts, pool_reads).collect()
     }
     assert got == want
+
+
+def test_attach_raydium_vaults(frames):
+    from tickbook.operators.assembly import attach_raydium_vaults
+
+    t, accounts, mints = frames
+    hour_of = lambda ts: ts.replace(minute=0, second=0, microsecond=0)
+    vaults = {}
+    for r in sorted(t.token_accounts.collect(), key=lambda r: r.extraction_timestamp):
+        vaults[r.address, hour_of(r.extraction_timestamp)] = (r.address, r.amount, r.decimals, r.ui_amount_string)
+    reads, want = latest_reads(accounts, "raydium", 1544), {}
+    for ts, pool in brute_discover(accounts, mints, "raydium", 1544, (73, 105)):
+        data = reads[pool, hour_of(ts)][1]
+        found = [vaults.get((v, hour_of(ts))) for v in encode_keys([data[137:169], data[169:201]])]
+        if all(found):
+            want[pool, hour_of(ts)] = tuple(found)
+    got = {
+        (r.pool_address, r.extraction_hour): tuple((v.address, v.balance, v.decimals, v.amount) for v in (r.tokenVault0, r.tokenVault1))
+        for r in attach_raydium_vaults(t.accounts, t.token_accounts, t.mints).collect()
+    }
+    assert got == want
+
+
+def test_attach_bitmap_extension(spark):
+    import datetime as dt
+
+    from tickbook.operators.accounts import PROGRAM_IDS
+    from tickbook.operators.assembly import attach_bitmap_extension
+
+    # Made-up accounts: pools with one, two and no extension in the first hour, and none in the second.
+    keys = {name: bytes([i]) * 32 for i, name in enumerate("abc", 1)}
+    names = dict(zip(keys, encode_keys(list(keys.values())), strict=True))
+    tag = lambda name: bytes.fromhex(type_tag(name))
+    first, second = dt.datetime(2026, 11, 2, 1, 0, 5), dt.datetime(2026, 11, 2, 2, 0, 5)
+    rows = [(names[k], PROGRAM_IDS["raydium"], tag("PoolState") + bytes(1536), ts) for k in keys for ts in (first, second)]
+    rows += [(ext, PROGRAM_IDS["raydium"], tag("TickArrayBitmapExtension") + keys[k] + bytes(1792), first) for k, ext in (("a", "E1"), ("b", "E3"), ("b", "E2"))]
+    accounts = spark.createDataFrame(rows, "address string, program_id string, data binary, extraction_timestamp timestamp_ntz")
+    got = {(r.pool_address, r.extraction_hour.hour): r.extension_address for r in attach_bitmap_extension(accounts).collect()}
+    assert got == {(names["a"], 1): "E1", (names["b"], 1): "E2", (names["c"], 1): None, **{(names[k], 2): None for k in keys}}
+
+
+def test_snapshots_of_accounts_hold_the_decoded_positions_and_feed_the_models(spark, data_root, tmp_path):
+    from tickbook.operators import accounts as acc
+    from tickbook.operators import decode, gold, silver
+    from tickbook.plans.publish import read_published
+    from tickbook.plans.snapshot_jobs import accounts_to_models
+    from tickbook.sources.tables import Tables
+
+    t = Tables(spark, f"{data_root}/sf0.001")
+    counts = {r.model: r.row_count for r in accounts_to_models(spark, t.accounts, t.token_accounts, t.mints, str(tmp_path / "files"), str(tmp_path / "models")).collect()}
+    raw = Tables(spark, str(tmp_path / "files"), "snapshots")
+    found = {r.address for r in acc.positions_for_pools(t.accounts, t.mints).where("kind = 'orca_position'").collect()}
+    decoded = {(r.pubkey, r.whirlpool, r.liquidity, r.tick_lower_index) for r in decode.decode_orca_positions(acc.accounts_of_type(t.accounts, "orca", "Position")).collect() if r.pubkey in found}
+    assert {(r.pubkey, r.whirlpool, r.liquidity, r.tick_lower_index) for r in raw.orca_positions_raw.collect()} == decoded != set()
+    curve = gold.orca_liquidity_distribution(silver.orca_kept_slots(raw.orca_ticks_raw, raw.orca_pools_raw))
+    built = read_published(spark, str(tmp_path / "models"), "orca_liquidity_distribution")
+    assert sorted(map(str, built.collect())) == sorted(map(str, curve.collect()))
+    assert counts["orca_liquidity_distribution"] == built.count() and counts["stg_orca_positions"] == raw.orca_positions_raw.count() and len(counts) == 17
