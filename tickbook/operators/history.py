@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbook.functions.numbers import decimal_or_null, unsigned64_or_null
-from tickbook.functions.times import newest_first, run_time
+from tickbook.functions.numbers import decimal_or_null, integer_text, unsigned64_or_null
+from tickbook.functions.times import dump_hour, newest_first, run_time
 from tickbook.operators.common import pick_one, running_sum
 from tickbook.operators.silver import orca_kept_slots, raydium_kept_slots
 
@@ -82,6 +82,7 @@ def raydium_pool_runs(pools_raw: DataFrame) -> DataFrame:
         F.col("currentTick").alias("current_tick"),
         F.col("tickSpacing").alias("tick_spacing"),
         F.col("currentArrayStart").alias("stored_start"),
+        F.col("pool.parsed.data.liquidity").alias("liquidity_text"),
     )
     order = [
         F.struct(F.col("fetched").isNull(), newest_first(F.col("fetched"))),
@@ -229,6 +230,34 @@ def token_balance_history(orca_pools: DataFrame, raydium_pools: DataFrame) -> Da
     return cols("orca", orca_pool_runs(orca_pools)).unionByName(cols("raydium", raydium_pool_runs(raydium_pools)))
 
 
+def cross_exchange_depth(orca_pools: DataFrame, raydium_pools: DataFrame, mints: DataFrame) -> DataFrame:
+    """Per searched mint and clock hour, stored liquidity and the mint's vault balances summed over both exchanges' pools.
+
+    The exchanges run hourly at slightly different times; of several runs of
+    one in an hour the last counts. Values that are no integer text are
+    skipped, and a sum of nothing is null. Liquidity of 10^38 or more fails
+    the job.
+    """
+
+    def cols(dex: str, df: DataFrame) -> DataFrame:
+        a, b = (F.struct(F.col(f"mint_{s}").alias("mint"), unsigned64_or_null(f"amount_{s}_text").alias("balance")) for s in "ab")
+        rows = df.where("extraction_timestamp is not null").select(
+            "extraction_timestamp", dump_hour("extraction_timestamp").alias("run_hour"), integer_text("liquidity_text").alias("liquidity"),
+            F.when(F.col("mint_a") == F.col("mint_b"), F.array(a)).otherwise(F.array(a, b)).alias("sides"),
+        )
+        last = rows.groupBy("run_hour").agg(F.max("extraction_timestamp").alias("extraction_timestamp"))
+        return rows.join(last, ["run_hour", "extraction_timestamp"]).select(F.lit(dex).alias("dex"), "run_hour", "liquidity", F.explode("sides").alias("side"))
+
+    searched = mints.select(F.regexp_replace("mint", r"^\s+|\s+$", "").alias("mint")).distinct()
+    both = cols("orca", orca_pool_runs(orca_pools)).unionByName(cols("raydium", raydium_pool_runs(raydium_pools)))
+    held = both.select("dex", "run_hour", "liquidity", "side.mint", "side.balance").join(searched, "mint")
+    sums = [
+        F.sum(F.when(F.col("dex") == dex, F.col(c)) if dex else F.col(c)).cast("decimal(38,0)").alias(f"{dex}_{c}" if dex else c)
+        for c in ("liquidity", "balance") for dex in ("", "orca", "raydium")
+    ]
+    return held.groupBy("mint", "run_hour").agg(F.count("*").alias("pools"), *sums)
+
+
 TWO_64 = float(2**64)
 
 

@@ -395,6 +395,11 @@ def run_pool_price_history(spark: SparkSession, root: str) -> DataFrame:
     return history.pool_price_history(t.orca_pools_raw, t.raydium_pools_raw)
 
 
+def run_cross_exchange_depth(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return history.cross_exchange_depth(t.orca_pools_raw, t.raydium_pools_raw, t.mints)
+
+
 def run_liquidity_near_price(spark: SparkSession, root: str) -> DataFrame:
     """Per pool of both exchanges: liquidity at the current tick and its range within 1,000 ticks."""
     t = Tables(spark, root)
