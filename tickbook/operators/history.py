@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbook.functions.numbers import decimal_or_null, integer_text, unsigned64_or_null
@@ -51,8 +51,8 @@ def liquidity_curve_history(orca_ticks: DataFrame, orca_pools: DataFrame, raydiu
     return orca.unionByName(ray)
 
 
-def orca_pool_runs(pools_raw: DataFrame) -> DataFrame:
-    """One Orca pool row per (pool_address, run): a repeat keeps its smallest token."""
+def orca_pool_runs(pools_raw: DataFrame, *more: Column) -> DataFrame:
+    """One Orca pool row per (pool_address, run), with ``more`` columns: a repeat keeps its smallest token."""
     rows = pools_raw.select(
         F.col("whirlpool.pubkey").alias("pool_address"),
         run_time("extraction_timestamp").alias("extraction_timestamp"),
@@ -63,12 +63,13 @@ def orca_pool_runs(pools_raw: DataFrame) -> DataFrame:
         F.col("whirlpool.token_mint_b").alias("mint_b"),
         F.col("token_vault_a_amount.amount").alias("amount_a_text"),
         F.col("token_vault_b_amount.amount").alias("amount_b_text"),
+        *more,
     )
     return pick_one(rows, ["pool_address", "extraction_timestamp"], [F.struct(F.col("token").isNull(), F.col("token"))])
 
 
-def raydium_pool_runs(pools_raw: DataFrame) -> DataFrame:
-    """One Raydium pool row per (pool_address, run): a repeat keeps its latest fetch time."""
+def raydium_pool_runs(pools_raw: DataFrame, *more: Column) -> DataFrame:
+    """One Raydium pool row per (pool_address, run), with ``more`` columns: a repeat keeps its latest fetch time."""
     fetched = run_time("timestamp")
     rows = pools_raw.select(
         F.col("pool.address").alias("pool_address"),
@@ -83,6 +84,7 @@ def raydium_pool_runs(pools_raw: DataFrame) -> DataFrame:
         F.col("tickSpacing").alias("tick_spacing"),
         F.col("currentArrayStart").alias("stored_start"),
         F.col("pool.parsed.data.liquidity").alias("liquidity_text"),
+        *more,
     )
     order = [
         F.struct(F.col("fetched").isNull(), newest_first(F.col("fetched"))),

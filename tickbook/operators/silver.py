@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbook.functions.numbers import integer_text
@@ -22,8 +25,13 @@ def latest_snapshot(df: DataFrame, ts: str = "extraction_timestamp") -> DataFram
     return latest_run(df, ts)
 
 
-def flatten_orca_ticks(ticks_raw: DataFrame) -> DataFrame:
-    """One row per tick slot of every array of every run, with its 1-based slot position."""
+def is_kept(*amounts: str) -> Column:
+    """Whether a tick slot is on its pool's curve: initialized, or one of these amounts is not zero."""
+    return reduce(or_, [F.coalesce(F.col(a) != 0, F.lit(False)) for a in amounts], F.coalesce("initialized", F.lit(False)))
+
+
+def flatten_orca_ticks(ticks_raw: DataFrame, *more: str) -> DataFrame:
+    """One row per tick slot of every array of every run, with its 1-based slot position and ``more`` of its fields."""
     arrays = ticks_raw.select(
         "pool", F.explode("tick_arrays").alias("a"), run_time("extraction_timestamp").alias("extraction_timestamp")
     )
@@ -40,6 +48,7 @@ def flatten_orca_ticks(ticks_raw: DataFrame) -> DataFrame:
         F.col("s.liquidity_net").alias("liquidity_net"),
         F.col("s.liquidity_gross").alias("liquidity_gross"),
         "extraction_timestamp",
+        *[F.col(f"s.{name}").alias(name) for name in more],
     )
 
 
@@ -56,8 +65,8 @@ def orca_pool_spacing(pools_raw: DataFrame) -> DataFrame:
     )
 
 
-def orca_tick_index(slots: DataFrame, pools_raw: DataFrame) -> DataFrame:
-    """Tick index of each slot from the spacing of its pool in the same run (null without a pool row)."""
+def orca_tick_index(slots: DataFrame, pools_raw: DataFrame, *more: str) -> DataFrame:
+    """Tick index of each slot from the spacing of its pool in the same run (null without a pool row); keeps ``more`` columns."""
     spacing = orca_pool_spacing(pools_raw)
     joined = slots.join(
         spacing,
@@ -74,6 +83,7 @@ def orca_tick_index(slots: DataFrame, pools_raw: DataFrame) -> DataFrame:
         "liquidity_net",
         "liquidity_gross",
         "extraction_timestamp",
+        *more,
     )
 
 
@@ -86,9 +96,7 @@ def orca_kept_slots(ticks_raw: DataFrame, pools_raw: DataFrame, latest: bool = T
     shuffle by (pool, run, bucket) that the curve's running sum needs next.
     """
     rows = latest_run(ticks_raw, where=F.size("tick_arrays.start_tick_index") > 0) if latest else ticks_raw
-    slots = flatten_orca_ticks(rows).withColumn("liquidity_net_d", integer_text("liquidity_net")).where(
-        F.col("initialized") | F.coalesce(F.col("liquidity_net_d") != 0, F.lit(False))
-    )
+    slots = flatten_orca_ticks(rows).withColumn("liquidity_net_d", integer_text("liquidity_net")).where(is_kept("liquidity_net_d"))
     indexed = orca_tick_index(slots.drop("liquidity_net").withColumnRenamed("liquidity_net_d", "liquidity_net"), pools_raw)
     typed = indexed.select(
         "pool",
@@ -144,11 +152,7 @@ def raydium_kept_slots(ticks_raw: DataFrame, latest: bool = True) -> DataFrame:
         integer_text("liquidity_net").alias("liquidity_net"),
         integer_text("liquidity_gross").alias("liquidity_gross"),
         "extraction_timestamp",
-    ).where(
-        F.col("initialized")
-        | F.coalesce(F.col("liquidity_net") != 0, F.lit(False))
-        | F.coalesce(F.col("liquidity_gross") != 0, F.lit(False))
-    )
+    ).where(is_kept("liquidity_net", "liquidity_gross"))
     bucketed = with_bucket(kept.drop("initialized"), ["poolId", "extraction_timestamp"], "tick_index")
     return bucketed.dropDuplicates(["poolId", "extraction_timestamp", "_bucket", "tick_index"])
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickbook.functions.times import run_time
 from tickbook.operators import accounts as acc
 from tickbook.operators import assembly
-from tickbook.operators import bitmap, decode, gold, readiness, history, quality, reconcile, silver, staging, stats
+from tickbook.operators import bitmap, decode, gold, readiness, history, quality, reconcile, silver, staging, stats, trading
 from tickbook.operators.common import latest_run
 from tickbook.plans import models, schedule, snapshot_jobs
 from tickbook.session import checkpoint_root, work_dir
@@ -414,3 +414,28 @@ def run_liquidity_near_price(spark: SparkSession, root: str) -> DataFrame:
     orca = reconcile.liquidity_near_price(orca_curve, orca_pools.select("pool_address", "tick_current_index"))
     ray = reconcile.liquidity_near_price(ray_curve, ray_pools)
     return orca.select(F.lit("orca").alias("dex"), "*").unionByName(ray.select(F.lit("raydium").alias("dex"), "*"))
+
+
+def run_pool_trading_volume(spark: SparkSession, root: str) -> DataFrame:
+    return trading.pool_trading_volume(Tables(spark, root).raydium_pools_raw)
+
+
+def run_position_token_amounts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return trading.position_token_amounts(
+        trading.positions(t.orca_positions_raw, t.raydium_personal_position_raw), trading.pool_states(t.orca_pools_raw, t.raydium_pools_raw)
+    )
+
+
+def run_position_uncollected_fees(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return trading.position_uncollected_fees(
+        trading.positions(t.orca_positions_raw, t.raydium_personal_position_raw),
+        trading.pool_states(t.orca_pools_raw, t.raydium_pools_raw),
+        trading.tick_growths(t.orca_ticks_raw, t.orca_pools_raw, t.raydium_ticks_raw),
+    )
+
+
+def run_swap_quotes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return trading.swap_quotes(t.orca_pools_raw, t.orca_ticks_raw, t.raydium_pools_raw, t.raydium_ticks_raw)
