@@ -9,6 +9,12 @@ from tickbook.operators import gold, quality, silver, staging
 from tickbook.plans.publish import new_version, publish_observed, write_report
 from tickbook.sources.tables import Tables
 
+#: The published models, which users read.
+GOLD = (
+    "orca_liquidity_distribution", "raydium_liquidity_distribution", "orca_token_amounts", "raydium_token_amounts", "orca_pools_metadata",
+    "raydium_pools_metadata",
+)
+
 
 def staging_models(t: Tables) -> dict[str, DataFrame]:
     """The seven staging models over the raw tables, as lazy frames."""
