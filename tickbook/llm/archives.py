@@ -86,7 +86,7 @@ def write_archives(pages: DataFrame) -> DataFrame:
     """Write pages (page_id, url, html) to archives in the shared folder; (archive, records) lists those of the tasks that counted.
 
     A null html is an empty payload, a null url an empty one. Rows that repeat a page_id and its payload
-    are all responses. Other columns are ignored.
+    are all responses, and so are those without a page_id. Other columns are ignored.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload")).withColumn("digest", F.sha1("payload"))

@@ -20,8 +20,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def fold(n: int, of: str = "doc_id") -> Column:
-    """A row's part out of n, by the checksum of its id as text."""
-    return F.pmod(F.crc32(F.col(of).cast("string").cast("binary")), F.lit(n))
+    """A row's part out of n, by the checksum of its id as text; 0 without an id."""
+    return F.coalesce(F.pmod(F.crc32(F.col(of).cast("string").cast("binary")), F.lit(n)), F.lit(0))
 
 
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,7 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: its record, read back from compressed archives that are written first."""
     read = archives.read_archives(archives.write_archives(table(spark, folder, "pages")), with_payload=False)
-    page = lambda c: F.substring_index(c, ":", -1).cast("long")
+    page = lambda c: F.nullif(F.substring_index(c, ":", -1), F.lit("")).cast("long")
     return read.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickbook.llm.words import text_buffers
 
@@ -134,18 +135,19 @@ def labelled_sample(labelled: DataFrame, most: int = 6000, length: int = 1000) -
 def _predict(net: Network):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw, at = text_buffers(batch.column("_text"))
+            *kept, texts, letter = batch.columns
+            raw, at = text_buffers(texts)
             starts, text = _windows(raw, at)
             total = np.zeros((len(at) - 1, len(net.languages)))
             for lo in range(0, len(starts) if net.languages else 0, AT_ONCE):
                 part = text[lo : lo + AT_ONCE]
                 np.add.at(total, part, net.chances(_read(raw, starts[lo : lo + AT_ONCE], at[part + 1])))
             mean = total / np.bincount(text, minlength=len(total))[:, None]
-            known = np.asarray(pc.fill_null(batch.column("_letter"), False)) & bool(net.languages)
+            known = np.asarray(pc.fill_null(letter, False)) & bool(net.languages)
             best = mean.argmax(axis=1) if net.languages else np.zeros(len(mean), int)
             named = pa.array([net.languages[k] if ok else UNKNOWN for k, ok in zip(best, known, strict=True)], pa.string())
             score = pa.array(np.where(known, mean.max(axis=1, initial=0), 0.0))
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(batch.num_columns - 2)), named, score], [*batch.schema.names[:-2], "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*kept, named, score], [*batch.schema.names[:-2], "lang_pred", "score"])
 
     return of
 
@@ -156,6 +158,5 @@ def predict_language(docs: DataFrame, net: Network, keep: list[str]) -> DataFram
     A null text, an empty one or one without a letter is `und` with score 0. The text alone decides.
     """
     text = F.coalesce("text", F.lit(""))
-    kept = docs.select(*keep)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return docs.select(*keep, text.alias("_text"), text.rlike(r"\p{L}").alias("_letter")).mapInArrow(_predict(net), f"{schema}, lang_pred string, score double")
+    schema = StructType([*docs.select(*keep).schema]).add("lang_pred", "string").add("score", "double")
+    return docs.select(*keep, text.alias("_text"), text.rlike(r"\p{L}").alias("_letter")).mapInArrow(_predict(net), schema)

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -164,8 +165,8 @@ def _candidates(plain: np.ndarray, at: np.ndarray, items: Items) -> set[tuple[in
 def _search(items: Items, share: float):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw, at = text_buffers(batch.column("_text"))
-            row, found = 0, [[] for _ in range(batch.num_rows)]
+            raw, at = text_buffers(pc.struct_field(batch.column("row"), "text"))
+            row, found = 0, batch.column("leaks").to_pylist()
             while row < batch.num_rows:
                 stop = max(row + 1, int(np.searchsorted(at, at[row] + PIECE_BYTES, "right")) - 1)
                 plain, own, place = reduced(raw[at[row] : at[stop]], at[row : stop + 1] - at[row])
@@ -184,7 +185,7 @@ def _search(items: Items, share: float):
                     found[row + text].append({"item_id": items.ids[item], "edits": edits, "start": start, "length": length})
                 row = stop
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("start", pa.int64()), ("length", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(batch.num_columns - 1)), pa.array(found, kind)], [*batch.schema.names[:-1], "leaks"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, kind)], ["row", "leaks"])
 
     return of
 
@@ -193,18 +194,15 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2) -> Dat
     """docs with `leaks`: the items (item_id, text) of benchmark in each text, with edits, start and length in bytes.
 
     An item counts if at most `share` of its characters, in plain form, need an edit. Start and length
-    are about right where there are edits. Null and empty texts and items match nothing; equal items are all named. A `leaks`
-    column of docs is replaced. Items go to the tasks in groups of bounded size, one pass for each.
+    are about right where there are edits. Null and empty texts and items match nothing; equal items are
+    all named. An item of fewer than 32 characters in plain form says too little by itself and may be
+    missed. A `leaks` column of docs is replaced. Items go to the tasks in groups of bounded size, one
+    pass for each.
     """
-    docs = docs.select(*(c for c in docs.columns if c != "leaks"))
     items = benchmark.where("text is not null").select("item_id", "text")
     chars = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups, out = chars // ITEM_CHARS + 1, docs.withColumn("leaks", F.expr(f"cast(array() as {FOUND})"))
+    groups, out = chars // ITEM_CHARS + 1, docs.drop("leaks").select(F.struct("*").alias("row"), F.expr(f"cast(array() as {FOUND})").alias("leaks"))
     for g in range(groups):
-        some = sorted(tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == g).collect())
-        kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-        now = out.withColumnRenamed("leaks", "_before") if g else docs
-        kept += f", `_before` {FOUND}" if g else ""
-        out = now.withColumn("_text", F.coalesce("text", F.lit(""))).mapInArrow(_search(prepared(some), share), f"{kept}, leaks {FOUND}")
-        out = out.withColumn("leaks", F.concat("_before", "leaks")).drop("_before") if g else out
-    return out
+        some = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == g).orderBy("item_id", "text").collect()]
+        out = out.mapInArrow(_search(prepared(some), share), out.schema)
+    return out.select("row.*", "leaks")

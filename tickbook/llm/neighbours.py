@@ -28,9 +28,9 @@ def rotation(size: int, bits: int, seed: int = 0) -> np.ndarray:
 
 
 def usable(vectors: DataFrame, size: int | None = None) -> DataFrame:
-    """(vec_id, embedding) of vectors that are not null, not zero, and hold finite numbers only, once per id and value."""
+    """(vec_id, embedding) of vectors that have an id, are not null or zero, and hold finite numbers only."""
     finite = "size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(embedding, x -> x <> 0)"
-    found = vectors.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding")).where(F.col("embedding").isNotNull()).where(finite)
+    found = vectors.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding")).where("vec_id is not null and embedding is not null").where(finite)
     return found if size is None else found.where(F.size("embedding") == size)
 
 
@@ -116,8 +116,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, bits: int = 512
     """(query_id, rank, vec_id, score): the k nearest of vectors (vec_id, embedding) for each query of the same form.
 
     score is the Euclidean distance in double precision; ties go to the smaller vec_id. A query's own id
-    is no candidate. Vectors that are null, zero, of another length than most, or hold a null or
-    non-finite number take no part. An id that repeats counts once per query, with its nearest vector.
+    is no candidate. Vectors that are null, zero, without an id, of another length than most, or hold a
+    null or non-finite number take no part. An id that repeats counts once per query, with its nearest vector.
     Every query block meets every index block; neither is held whole by a task or the driver.
     """
     good = usable(vectors)

@@ -228,7 +228,7 @@ def _less(counts: np.ndarray, discounts: list[float]) -> np.ndarray:
 def _score(model: Model):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, at, tokens, before in _texts(batch.column("_text")):
+            for row, at, tokens, before in _texts(batch.column(batch.num_columns - 1)):
                 n = len(at) - 1
                 words, where = np.unique(np.append(tokens, START), return_inverse=True)
                 stats = _look_up(model, ("words", "stats"), words, (words % np.uint64(model.blocks)).astype(np.int32), 5)[where]

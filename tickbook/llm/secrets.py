@@ -92,14 +92,15 @@ def spans_text(spans: str) -> Column:
 
 def without_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     """docs with every found span replaced by MASK in its text; n_chars, if there, follows. Overlapping spans get one mask."""
-    found = secret_spans(docs, reach).where("size(spans) > 0").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")).distinct()
+    found = secret_spans(docs, reach).where("size(spans) > 0").select("doc_id", "text_key", "spans").distinct()
     masked = F.expr(
-        f"""aggregate(_spans, struct('' as out, 0L as at), (s, x) -> if(x.end <= s.at, s, struct(
-            concat(s.out, substr(text, cast(s.at as int) + 1, cast(greatest(x.start - s.at, 0) as int)), if(x.start >= s.at, '{MASK}', '')) as out, x.end as at)),
-            s -> concat(s.out, substr(text, cast(s.at as int) + 1)))"""
+        f"""aggregate(spans, struct('' as out, 0L as at), (s, x) -> if(x.end <= s.at, s, struct(
+            concat(s.out, substr(row.text, cast(s.at as int) + 1, cast(greatest(x.start - s.at, 0) as int)), if(x.start >= s.at, '{MASK}', '')) as out, x.end as at)),
+            s -> concat(s.out, substr(row.text, cast(s.at as int) + 1)))"""
     )
-    out = docs.join(found, docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_key")), "left")
-    out = out.withColumn("text", F.when(F.col("_spans").isNotNull(), masked).otherwise(F.col("text")))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(F.coalesce("row.text", F.lit(""))) == F.col("text_key"))
+    out = docs.select(F.struct("*").alias("row")).join(found, same, "left").withColumn("text", F.when(F.col("spans").isNotNull(), masked).otherwise(F.col("row.text")))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+        new["n_chars"] = F.when(F.col("spans").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars")).alias("n_chars")
+    return out.select(*(new.get(c, F.col("row")[c].alias(c)) for c in docs.columns))

@@ -30,6 +30,8 @@ BLOCK_DOCS, BLOCK_GRAMS = 400, 400_000
 FEW_DOCS = 64
 #: N-grams that a task gathers before it deals them into blocks.
 GATHERED = 750_000
+#: Stands for a missing doc_id in packed arrays.
+NO_ID = -(1 << 63)
 PACKED = "block int, owners binary, counts binary, grams binary, sizes binary, doc_ids binary"
 
 
@@ -73,7 +75,7 @@ def _incidence(width: int, blocks: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, sets, held = [], [], 0
         for batch in batches:
-            own = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+            own = pc.fill_null(batch.column("doc_id").cast(pa.int64()), NO_ID).to_numpy(zero_copy_only=False)
             for row, at, _, _, hashes in words_of(batch.column("text")):
                 some = [shingles(hashes[at[i] : at[i + 1]], width) for i in range(len(at) - 1)]
                 ids.append(own[row : row + len(some)])
@@ -229,7 +231,8 @@ def jaccard_classes(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     Two documents link when 100 * intersection >= percent * union of their sets of `width`-word
     n-grams; component_id is the smallest doc_id that links reach. A text of fewer words has one
     n-gram, the whole; a null text or one without words has none, links with nothing and keeps its own
-    id. Rows that repeat a doc_id give a row each. Other columns are ignored.
+    id. Rows that repeat a doc_id give a row each. A null doc_id links as others do, but is never the
+    smallest: alone, it has a null component_id. Other columns are ignored.
     """
     blocks = blocks_for(docs.sparkSession)
     made = written(docs.select("doc_id", "text").mapInArrow(_incidence(width, blocks), PACKED), "incidence")
@@ -239,7 +242,7 @@ def jaccard_classes(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
         shared.union(whole).groupBy("block").applyInArrow(_bounded(percent), "owner long, size long, rare array<long>, grams binary"), "sets"
     )
     roots = connected_components(_links(sets, percent))
-    members = whole.select("doc_ids", "owners", "sizes").mapInArrow(_members, "doc_id long, key long, n_shingles long")
+    members = whole.select("doc_ids", "owners", "sizes").mapInArrow(_members, "doc_id long, key long, n_shingles long").withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
     named = members.join(roots, F.col("key") == F.col("node"), "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "key")).alias("class"))
     least = named.groupBy("class").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1 and class is not null")
     return named.join(least, "class", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
