@@ -20,20 +20,21 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Documents whose text is in a language that the labelled ones teach; texts without letters or a clear language go."""
     sample = language.labelled_sample(docs)
     net = language.fit([text for text, _ in sample], [lang for _, lang in sample])
-    found = language.predict_language(docs, net, docs.columns)
+    found = language.predict_language(docs.select(F.struct("*").alias("row"), "text"), net, ["row"])
     kept = found.where(f"lang_pred <> '{language.UNKNOWN}' and score >= {SURE}") if net.languages else found
-    return kept.select(*docs.columns)
+    return kept.select("row.*")
 
 
 def first_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each class of near duplicates, the document with the smallest id. Rows that repeat an id stay or go together."""
     others = similar.jaccard_classes(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the benchmark table."""
-    return leaks.with_leaks(docs, jobs.table(spark, folder, "benchmark")).where(F.size("leaks") == 0).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("whole"), "text")
+    return leaks.with_leaks(rows, jobs.table(spark, folder, "benchmark")).where(F.size("leaks") == 0).select("whole.*")
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
