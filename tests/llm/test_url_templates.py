@@ -35,6 +35,17 @@ def test_templates_learn_bad_sections_and_merge_alike_ones(spark):
     assert seen["shop.example", "news", "c"] == ("allow", "shop.example/news/*/*") and seen["new.example", "ads", "pop"][0] == "allow"
 
 
+def verdicts(spark, urls, rules):
+    found = judged_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert len(found) == len(urls)
+    return {urls[r["page_id"]]: r["verdict"] for r in found}
+
+
+def test_one_bad_section_does_not_block_unlabelled_ones_beside_it(spark):
+    urls = [f"http://a.example/{s}/{i}" for i in range(40) for s in ("de", "en", "fr", "77")] + ["http://a.example/", "http://a.example/en"]
+    assert all((v == "block") == ("/de/" in u) for u, v in verdicts(spark, urls, [("block", "a.example/de/")]).items())
+
+
 def test_no_python_in_the_plan(spark):
     plan = judged_urls(spark.createDataFrame([(1, "x")], "page_id long, url string").limit(0), RULES)._jdf.queryExecution().analyzed().toString()
     assert "Python" not in plan
