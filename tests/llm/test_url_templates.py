@@ -46,6 +46,13 @@ def test_one_bad_section_does_not_block_unlabelled_ones_beside_it(spark):
     assert all((v == "block") == ("/de/" in u) for u, v in verdicts(spark, urls, [("block", "a.example/de/")]).items())
 
 
+def test_sections_far_down_are_told_apart(spark):
+    day = "http://a.example/2026/01/11/news"
+    rules = [("block", "a.example/2026/01/11/news/casino/pop/"), ("allow", "a.example/2026/01/11/news/sport/a/")]
+    urls = [f"{day}/{s}/{i}" for i in range(40) for s in ("casino/pop", "casino/x", "sport/a", "sport/b")] + [f"{day}/sport/a" + "/deep" * 300]
+    assert all((v == "block") == ("/casino/" in u) for u, v in verdicts(spark, urls, rules).items())
+
+
 def test_no_python_in_the_plan(spark):
     plan = judged_urls(spark.createDataFrame([(1, "x")], "page_id long, url string").limit(0), RULES)._jdf.queryExecution().analyzed().toString()
     assert "Python" not in plan

@@ -89,7 +89,7 @@ def judged_urls(pages: DataFrame, rules: list[tuple[str, str]], threshold: float
     """
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("found", matching_rule(rules))
-    parts = F.slice(F.filter(F.split("path", "/", -1), lambda x: x != ""), 1, 4)
+    parts = F.filter(F.split("path", "/", -1), lambda x: x != "")
     urls = urls.withColumn("segments", F.transform(parts, lambda x: F.when(x.rlike(VARIABLE), WILDCARD).otherwise(x)))
     paths = urls.groupBy("host", "segments").agg(F.count("*").alias("n"), F.count("found").alias("labelled"), F.count_if(F.col("found.verdict") == "block").alias("bad"))
     tree = path_templates(paths)
