@@ -43,8 +43,8 @@ def masked_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """How often each document is in the final mix, by source weights, and when its first copy comes."""
-    return jobs.mix(docs)
+    """The documents of the final mix with their texts, by source weights: how many words it takes of each, and when its first copy comes."""
+    return jobs.mixed_documents(docs)
 
 
 STAGES = [

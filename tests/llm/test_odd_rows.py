@@ -54,4 +54,6 @@ def test_extra_columns_come_through_every_stage(spark, tmp_path):
         kept = out.collect()
         assert len(kept) == len(rows) and all(r[c] == f"own {c}" for r in kept for c in CLASHING)
     assert corpus_pipeline.mixed_sources(spark, docs, str(tmp_path)).count() == len(rows)
+    mix = corpus_pipeline.mixed_sources(spark, docs, str(tmp_path)).collect()
+    assert all(r[f"{c}_" if c in ("size", "finish") else c] == f"own {c}" for r in mix for c in CLASHING)
     assert sum("[secret]" in r["text"] for r in secrets.without_secrets(docs).collect()) == 1

@@ -4,6 +4,7 @@ import random
 
 import corpus_pipeline
 from tests.llm import made_up
+from tickbook.llm import mixing
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -28,4 +29,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(kept["near duplicates"]) - set(kept["benchmark leaks"]) == {304}
     assert set(kept["secrets"]) == set(kept["benchmark leaks"]) and kept["secrets"][305]["text"].endswith(" [secret]")
     assert sum(r["taken"] for r in kept["source mix"].values()) > 1.3 * sum(r["size"] for r in kept["source mix"].values())
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(kept["secrets"])
+    taken = {r["doc_id"] for r in mixing.mixed(spark.createDataFrame(list(kept["secrets"].values()), schema)).where("copies > 0").collect()}
+    mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert 0 < len(taken) < len(kept["secrets"]) and sorted(r["doc_id"] for r in mix) == sorted(taken)
+    assert all(r["taken"] > 0 and all(r[c] == kept["secrets"][r["doc_id"]][c] for c in ("text", "lang", "source", "n_chars")) for r in mix)

@@ -53,6 +53,25 @@ def mix(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "size", F.col("source_size").cast("long"), "target", (F.col("size") * F.col("copies")).cast("long").alias("taken"), "source", "finish")
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents that this mix takes, in its order: the columns of `mix`, then the text and all others of the documents.
+
+    A document's column named like one of the mix's gets an underscore behind its name, or more until it is free.
+    """
+    row, names = F.col("row"), ["doc_id", "size", "source_size", "target", "taken", "source", "finish"]
+    used, others = {*names, *(c.lower() for c in docs.columns)}, []
+    for c in docs.columns:
+        if c.lower() not in ("doc_id", "source"):
+            name = c
+            while name.lower() in (used if name != c else names):
+                name += "_"
+            used.add(name.lower())
+            others.append(row[c].alias(name))
+    taken = (F.col("size") * F.col("copies")).cast("long").alias("taken")
+    found = mixing.taken_documents(docs).orderBy("finish", row["doc_id"])
+    return found.select(row["doc_id"].alias("doc_id"), "size", F.col("source_size").cast("long"), "target", taken, row["source"].alias("source"), "finish", *others)
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of all documents."""
     return mix(table(spark, folder, "documents"))

@@ -50,16 +50,16 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
     return per.select("source", "source_size", F.least("cap", F.coalesce(F.col("weight") * F.col("level"), "cap")).alias("target"))
 
 
-def mixed(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, turns: int = 2, seed: int = 0) -> DataFrame:
+def mixed(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, turns: int = 2, seed: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, source, text_key, size, source_size, target, copies, finish) for each row of docs: how often it is in the mix.
 
     `size` counts words (null text: 0), `finish` is the virtual finish time of the first copy (null if
     the source has no words). No document is taken more than `turns` times. The order depends on doc_id,
-    text and seed alone, so reruns agree; equal rows are interchangeable. Other columns are ignored.
+    text and seed alone, so reruns agree; equal rows are interchangeable. Columns `keep` of docs follow, others are ignored.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
     draw = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    rows = docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("text_key"), draw.alias("draw")).withColumn("slice", F.shiftright("draw", 64 - 12))
+    rows = docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("text_key"), draw.alias("draw"), *keep).withColumn("slice", F.shiftright("draw", 64 - 12))
     rows = written(rows, "sizes")
     targets = written(source_targets(rows, weights, share, turns), "targets")
     queued = _running(rows, ["source"], "slice", ["draw", "doc_id", "text_key"], "size", "upto")
@@ -71,7 +71,14 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float =
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
     served = _cut(copies, budget)
     taken = F.size(F.filter(times, lambda f: f <= served))
-    return queued.select("doc_id", "source", "text_key", "size", "source_size", "target", F.when(F.col("size") > 0, taken).otherwise(0).alias("copies"), "finish")
+    return queued.select("doc_id", "source", "text_key", "size", "source_size", "target", F.when(F.col("size") > 0, taken).otherwise(0).alias("copies"), "finish", *keep)
+
+
+def taken_documents(docs: DataFrame) -> DataFrame:
+    """(row, size, source_size, target, copies, finish) for each row of docs that is in the mix at least once, with all its columns in `row`."""
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), "documents")
+    found = mixed(rows.select("row_id", "row.doc_id", "row.source", "row.text"), keep=("row_id",)).where("copies > 0")
+    return rows.join(found.drop("doc_id", "source", "text_key"), "row_id").drop("row_id")
 
 
 def _cut(copies: DataFrame, budget: float) -> float:
