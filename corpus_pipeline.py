@@ -26,9 +26,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def first_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each class of near duplicates, the document with the smallest id. Rows that repeat an id stay or go together."""
-    others = similar.jaccard_classes(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
+    """Of each class of near duplicates, one row: that with the smallest id."""
+    return similar.first_of_each_class(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

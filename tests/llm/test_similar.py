@@ -59,6 +59,15 @@ def test_repeated_rows_and_an_empty_table(spark):
     assert similar.jaccard_classes(docs.limit(0)).collect() == []
 
 
+def test_one_row_of_each_class_stays_whatever_the_ids(spark):
+    same, other, third = "this text stands here several times over", "another text under an id that is taken", "a third one that never has an id"
+    rows = [(1, same), (1, same), (2, same), (2, other), (None, same), (None, third), (None, third), (5, None), (6, " ")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, key string")
+    found = similar.first_of_each_class(docs)
+    assert found.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=str) == sorted([(1, same), (2, other), (None, third), (5, None), (6, " ")], key=str)
+
+
 def test_components_of_chains_and_stars(spark):
     draw = random.Random(1)
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(5, 5), (300, 200), (300, 200)]

@@ -246,3 +246,23 @@ def jaccard_classes(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     named = members.join(roots, F.col("key") == F.col("node"), "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "key")).alias("class"))
     least = named.groupBy("class").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1 and class is not null")
     return named.join(least, "class", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+
+
+def first_of_each_class(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
+    """docs with exactly one row of each class of near duplicates: that with the smallest doc_id, rows without one last.
+
+    Rows are told apart by id and text, so different texts may share an id or have none. Of rows that agree
+    in both, any one stays. Texts without words are in no class; all their rows stay.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = jaccard_classes(docs.select(key.alias("doc_id"), "text"), percent, width).where("n_shingles > 0")
+    keys = written(found.groupBy("component_id", F.col("doc_id").alias("key")).agg(F.count("*").alias("n")), "keys")
+    several = keys.groupBy("component_id").agg(F.sum("n").alias("rows")).where("rows > 1").select("component_id")
+    members = keys.join(several, "component_id")
+    ids = docs.select(key.alias("key"), F.col("doc_id").isNull().alias("without"), "doc_id")
+    first = members.join(ids, "key").groupBy("component_id").agg(F.min(F.struct("without", "doc_id", "key")).alias("first"))
+    members = written(members.join(first, "component_id").select("key", "n", (F.col("key") == F.col("first.key")).alias("stays")), "members")
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    single = rows.join(members.where("n > 1 or not stays"), "key", "left_anti")
+    repeated = rows.join(members.where("n > 1 and stays"), "key", "left_semi").dropDuplicates(["key"])
+    return single.union(repeated).select("row.*")
