@@ -24,3 +24,14 @@ def test_without_labels_every_text_is_unknown(spark):
     docs = spark.createDataFrame([(1, "ka lo", None)], "doc_id long, text string, lang string")
     assert language.labelled_sample(docs) == []
     assert [r["lang_pred"] for r in language.predict_language(docs, language.fit([], []), ["doc_id"]).collect()] == ["und"]
+
+
+def test_rare_languages_are_learned_too(spark):
+    draw = random.Random(7)
+    langs = ["aa"] * 2000 + ["bb"] * 2000 + ["cc"] * 5
+    docs = spark.createDataFrame([(i, made_up.text(draw, 40, x), x) for i, x in enumerate(langs)], "doc_id long, text string, lang string")
+    sample = language.labelled_sample(docs, most=100)
+    assert len(sample) == 100 and sum(x == "cc" for _, x in sample) == 5
+    net = language.fit([t for t, _ in sample], [x for _, x in sample], steps=150)
+    new = spark.createDataFrame([(i, made_up.text(draw, 40, "cc")) for i in range(50)], "doc_id long, text string")
+    assert sum(r["lang_pred"] == "cc" for r in language.predict_language(new, net, ["doc_id"]).collect()) >= 45

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -97,10 +97,13 @@ def fit(texts: list[str], labels: list[str], steps: int = 400, batch: int = 128,
     raw, at = text_buffers(pa.array(texts, pa.string()))
     starts, of = _windows(raw, at)
     target = np.array([languages.index(x) for x in labels])[of]
+    by_language, count = np.argsort(target, kind="stable"), np.bincount(target)
+    first_of = np.cumsum(count) - count
     weights = [*net.tables.values(), net.out, net.bias]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, steps + 1):
-        pick = draw.integers(0, len(starts), batch)
+        lang = draw.integers(0, len(languages), batch)  # rare languages as often as others
+        pick = by_language[first_of[lang] + draw.integers(0, count[lang])]
         codes = _read(raw, starts[pick], at[of[pick] + 1])
         answers = net.answers(codes)
         place = answers.argmax(axis=1)
@@ -123,13 +126,34 @@ def fit(texts: list[str], labels: list[str], steps: int = 400, batch: int = 128,
     return net
 
 
+def _shares(counts: list[int], most: int) -> list[int]:
+    """How many of each count to take, `most` in all: small counts whole, the others alike; one of each at least."""
+    out, left = [0] * len(counts), most
+    for done, i in enumerate(sorted(range(len(counts)), key=counts.__getitem__)):
+        out[i] = min(counts[i], left // (len(counts) - done))
+        left -= out[i]
+    return out
+
+
 def labelled_sample(labelled: DataFrame, most: int = 6000, length: int = 1000) -> list[tuple[str, str]]:
-    """About `most` passages (text, lang) of at most `length` characters, one from a drawn place of each drawn row."""
+    """At most `most` passages (text, lang) of at most `length` characters, one from a drawn place of each drawn row.
+
+    Languages share them evenly; one with fewer rows gives all. Of more than `most` languages, the most frequent ones count.
+    """
     rows = labelled.where("lang is not null and text is not null")
-    share = most / max(1, rows.count())
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30))
+    counts = [tuple(r) for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most).collect()]
+    if not counts:
+        return []
+    # more than needed are drawn first, so that ordering them by language takes few rows
+    parts = [(lang, n, min(1.0, (2 * n + 20) / count)) for (lang, count), n in zip(counts, _shares([c for _, c in counts], most), strict=True)]
+    parts = labelled.sparkSession.createDataFrame(parts, "language string, wanted long, share double")
+    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(1)), F.lit(1 << 30))
     start = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.length("text") - length, F.lit(0)) + 1) + 1
-    return [tuple(r) for r in rows.where(draw < int(share * (1 << 30)) + 1).select(F.substring("text", start.cast("int"), F.lit(length)), "lang", "doc_id").orderBy("doc_id", "lang").drop("doc_id").collect()]
+    drawn = rows.select("doc_id", "lang", draw.alias("draw"), F.substring("text", start.cast("int"), F.lit(length)).alias("passage"))
+    drawn = drawn.join(F.broadcast(parts), F.col("lang") == F.col("language")).where(F.col("draw") < F.col("share") * (1 << 30))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id", "passage"))
+    taken = drawn.withColumn("place", place).where("place <= wanted").orderBy("doc_id", "lang", "passage")
+    return [tuple(r) for r in taken.select("passage", "lang").collect()]
 
 
 def _predict(net: Network):
