@@ -1,5 +1,8 @@
 import random
 
+import pyarrow as pa
+import pytest
+
 from tests.llm import made_up
 from tickbook.llm import leaks
 
@@ -46,6 +49,24 @@ def test_items_are_found_whole_edited_and_restyled(spark, monkeypatch):
     assert leaks.with_leaks(spark.createDataFrame([(1, items[0][1])], "doc_id long, text string"), benchmark.limit(0)).first()["leaks"] == []
 
 
+@pytest.mark.parametrize("words", [8, 13, 35])
+@pytest.mark.parametrize("share", [0.1, 0.15, 0.2])
+def test_edited_items_are_found_as_often_as_promised(share, words):
+    draw = random.Random(words)
+    items = [(i, made_up.text(draw, words, ["aa", "bb"][i % 2])) for i in range(60)]
+    texts = []
+    for _, item in items:
+        chars = list(item)
+        single = [k for k, c in enumerate(chars) if c.isascii()]  # edits are counted in bytes
+        for k in draw.sample(single, int(share * len(item))):
+            chars[k] = draw.choice(["", "q", chars[k] + "q"])
+        texts.append(f"{made_up.text(draw, 30)} {''.join(chars)} {made_up.text(draw, 30)}")
+    rows = pa.RecordBatch.from_pylist([{"row": {"text": t}, "leaks": []} for t in texts])
+    search = leaks._search(leaks.prepared(items), 0.2)
+    found = [{x["item_id"] for x in r} for out in search([rows]) for r in out.column("leaks").to_pylist()]
+    assert sum(i in f for i, f in enumerate(found)) >= 0.95 * len(items)
+
+
 def test_items_in_several_passes(spark, monkeypatch):
     monkeypatch.setattr(leaks, "ITEM_CHARS", 300)
     draw = random.Random(9)

@@ -1,20 +1,20 @@
 """Benchmark decontamination: benchmark items that stand in a text, edits allowed.
 
-Texts and items are reduced to lower-case words with single spaces. From every word on, a random walk
-reads the text: each step puts out the character it stands on and then moves on or stays, as a random
-function of step and character says. Walks over strings a few edits apart soon fall into step, so edit
-distance becomes Hamming distance of the walks. Sampled steps of a walk make a hash key; windows of a
-text that share a key with a window of an item are candidates. Each candidate's item-sized surroundings
-are then compared with the whole item by exact edit distance.
-
-An item has a window at each of its words and several independent walks, so one stretch of a few
-words without an edit is enough to find it.
+Texts and items are reduced to lower-case words with single spaces. Edits leave some stretches of an item
+as they were. From an item's length and the share of edits follows how long a stretch stays whole with the
+chance RECALL, edits being spread at random; every stretch of that length, from every place of an item, is
+a key. Where a text has one of them, the item is a candidate. If enough short stretches stand around that
+place too, the item-sized surroundings are compared with the whole item by exact edit distance.
+
+Stretches begin at every character, so scripts written without spaces are searched like others. Items too
+short to be recognised by a part are looked up whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,16 @@ from pyspark.sql import functions as F
 
 from tickbook.llm.words import _mixed, text_buffers
 
-STEPS, SAMPLED, WALKS = 48, 24, 2
-#: Steps after which a walk goes on only if an item has the same samples up to there.
-EARLY = (12, 18, 26)
+#: Share of occurrences with as many random edits as allowed that become candidates, for all items that are not looked up whole.
+RECALL = 0.95
+#: Least bytes of a key: shorter ones stand in every text. Items of fewer than WHOLE bytes are looked up whole.
+LEAST, WHOLE = 5, 24
+#: Bytes of the short stretches that are counted around a key.
+SHORT = 5
+SPREAD, TABLE_BITS = np.uint64(0x9E3779B97F4A7C15), 22
 PIECE_BYTES = 1 << 20
 #: Characters of benchmark items that one pass over the documents searches for.
-ITEM_CHARS = 32_000_000
+ITEM_CHARS = 6_000_000
 FOUND = "array<struct<item_id:bigint,edits:int,start:bigint,length:int>>"
 
 
@@ -60,67 +64,87 @@ def reduced(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return plain[place], offsets, place - np.repeat(np.arange(len(ends)), np.diff(offsets))
 
 
-def _walks(seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each walk: whether a step moves on, by step and byte; which steps are sampled; and a random number for each byte there."""
-    draw = np.random.default_rng(seed)
-    moves = draw.integers(0, 2, (WALKS, STEPS, 256)).astype(np.int32)
-    sampled = np.zeros((WALKS, STEPS), bool)
-    for row in sampled:
-        row[draw.choice(STEPS, SAMPLED, replace=False)] = True
-    return moves, sampled, draw.integers(0, 1 << 63, (WALKS, STEPS, 256)).astype(np.uint64)
-
-
-def _embed(plain: np.ndarray, starts: np.ndarray, walk: int, functions: tuple, known: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Starts whose walk goes on to the end, their keys, and short keys at the steps EARLY; `known` marks the short keys worth going on for."""
-    moves, sampled, factors = (x[walk] for x in functions)
-    at, key, early = starts.astype(np.int32), np.zeros(len(starts), np.uint64), []
-    padded = np.append(plain, np.zeros(STEPS, np.uint8))
-    for step in range(STEPS):
-        if step in EARLY:
-            short = (_mixed(key) >> np.uint64(44)).astype(np.int32)
-            early.append(short)
-            if known is not None:
-                keep = np.flatnonzero(known[len(early) - 1][short])
-                starts, at, key = starts[keep], at[keep], key[keep]
-        byte = padded[at]
-        if sampled[step]:
-            key += factors[step][byte]
-        at += moves[step][byte]
-    return starts, _mixed(key), early
+@cache
+def key_length(length: int, share: float) -> int:
+    """The longest stretch that an item of `length` bytes keeps whole with nearly the chance RECALL where `share` of its bytes are edited."""
+    if length < WHOLE:
+        return length
+    size, missed = LEAST, 0.8 * (1 - RECALL)
+    while size < length:
+        whole, none = (1 - share) ** (size + 1), [1.0] * (size + 1)
+        none.append(1 - whole)  # chance of no whole stretch, by bytes read
+        for i in range(size + 2, length + 1):
+            none.append(none[-1] - share * whole * none[i - size - 2])
+        if none[length] > missed:
+            break
+        size += 1
+    return size
+
+
+@cache
+def least_short(length: int, share: float) -> int:
+    """How many of an item's SHORT stretches stay whole at least, but for a fifth of what RECALL lets go."""
+    chance = np.zeros((SHORT + 1, length + 1))  # by whole bytes up to here, and stretches so far
+    chance[0, 0] = 1
+    for _ in range(length):
+        after = np.zeros_like(chance)
+        after[0] = share * chance.sum(axis=0)
+        after[1:SHORT] = (1 - share) * chance[: SHORT - 1]
+        after[SHORT, 1:] = (1 - share) * (chance[SHORT - 1, :-1] + chance[SHORT, :-1])
+        chance = after
+    return int(np.searchsorted(np.cumsum(chance.sum(axis=0)), 0.2 * (1 - RECALL)))
+
+
+def _keys(plain: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each size, in rising order, a hash of the stretch of that many bytes from every place on."""
+    width, hashes = 1, _mixed((plain.astype(np.uint64) + np.uint64(1)) * SPREAD)
+    for size in sorted(sizes):
+        while 2 * width <= size:
+            hashes = hashes[:-width] * SPREAD + hashes[width:]
+            hashes ^= hashes >> np.uint64(29)
+            width *= 2
+        if size <= len(plain):
+            n = len(plain) - size + 1
+            yield size, hashes[:n] * SPREAD + hashes[size - width :][:n]
 
 
 @dataclass
 class Items:
-    """Benchmark items in plain form, with the sorted window keys of each walk and whose windows they are."""
+    """Benchmark items in plain form; by key length, the sorted keys, whose they are and where they begin there."""
 
     ids: list[int]
     texts: list[bytes]
-    functions: tuple
-    keys: list[np.ndarray]
-    item: list[np.ndarray]
-    offset: list[np.ndarray]
-    early: list[np.ndarray]
+    lengths: np.ndarray
+    keys: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
+    def tables(self) -> dict[int, np.ndarray]:
+        """By key length, which leading bits any key has."""
+        out = {}
+        for size, (keys, _, _) in self.keys.items():
+            out[size] = np.zeros(1 << TABLE_BITS, bool)
+            out[size][keys >> np.uint64(64 - TABLE_BITS)] = True
+        return out
 
-def _word_starts(plain: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.append(True, plain[:-1] == 32) & (plain != 32)) if len(plain) else np.zeros(0, np.int64)
 
-
-def prepared(items: list[tuple[int, str]], seed: int = 0) -> Items:
-    """Window keys of items (item_id, text); items without words match nothing."""
+def prepared(items: list[tuple[int, str]], share: float = 0.2) -> Items:
+    """Keys of items (item_id, text); items without words match nothing."""
     plain, at, _ = reduced(*text_buffers(pa.array([t or "" for _, t in items], pa.string())))
-    starts, functions, out = _word_starts(plain), _walks(seed), ([], [], [], [])
-    of = np.searchsorted(at, starts, "right") - 1
-    whole = (at[of + 1] - starts >= STEPS // 2) | (starts == at[of])  # a window that would leave the item says nothing
-    for walk in range(WALKS):
-        begun, keys, early = _embed(plain, starts[whole], walk, functions)
-        order, known = np.argsort(keys), np.zeros((len(EARLY), 1 << 20), bool)
-        for marks, short in zip(known, early, strict=True):
-            marks[short] = True
-        for x, y in zip(out, (keys[order], of[whole][order], (begun - at[of[whole]])[order], known), strict=True):
-            x.append(y)
-    texts = [plain[a:b].tobytes().rstrip() for a, b in zip(at[:-1], at[1:], strict=True)]
-    return Items([i for i, _ in items], texts, functions, *out)
+    texts = [plain[a:b].tobytes().strip() for a, b in zip(at[:-1], at[1:], strict=True)]
+    of_size: dict[int, list[int]] = {}
+    for i, text in enumerate(texts):
+        if text:
+            of_size.setdefault(key_length(len(text), share), []).append(i)
+    out = {}
+    for size, some in of_size.items():
+        lengths = np.array([len(texts[i]) for i in some])
+        ends = np.cumsum(lengths)
+        _, keys = next(_keys(np.frombuffer(b"".join(texts[i] for i in some), np.uint8), [size]))
+        own = np.repeat(np.arange(len(some)), lengths)[: len(keys)]
+        begin = np.arange(len(keys))
+        inside = np.flatnonzero(begin + size <= ends[own])
+        order = inside[np.argsort(keys[inside], kind="stable")]
+        out[size] = (keys[order], np.array(some, np.int32)[own[order]], (begin - (ends - lengths)[own])[order].astype(np.int32))
+    return Items([i for i, _ in items], texts, np.array([len(t) for t in texts]), out)
 
 
 def least_edits(item: bytes, text: bytes, most: int) -> tuple[int, int]:
@@ -147,23 +171,48 @@ def least_edits(item: bytes, text: bytes, most: int) -> tuple[int, int]:
     return best, end
 
 
-def _candidates(plain: np.ndarray, at: np.ndarray, items: Items) -> set[tuple[int, int, int]]:
-    """(text, item, place where the item would begin, in steps of 16)."""
-    starts, found = _word_starts(plain), set()
-    for walk in range(WALKS):
-        begun, keys, _ = _embed(plain, starts, walk, items.functions, items.early[walk])
-        lo, hi = np.searchsorted(items.keys[walk], keys), np.searchsorted(items.keys[walk], keys, "right")
-        hit = np.flatnonzero(hi > lo)
-        times = (hi - lo)[hit]
-        which = np.repeat(lo[hit] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        begun = np.repeat(begun[hit], times)
-        text = np.searchsorted(at, begun, "right") - 1
-        found.update(zip(text.tolist(), items.item[walk][which].tolist(), ((begun - items.offset[walk][which]) // 16).tolist(), strict=True))
+def _candidates(plain: np.ndarray, at: np.ndarray, items: Items, tables: dict[int, np.ndarray]) -> set[tuple[int, int, int]]:
+    """(text, item, place where the item would begin); in steps of 16 but for items that are looked up whole."""
+    found = set()
+    for size, hashes in _keys(plain, list(items.keys)):
+        keys, item, offset = items.keys[size]
+        begun = np.flatnonzero(tables[size][hashes >> np.uint64(64 - TABLE_BITS)])
+        lo, hi = np.searchsorted(keys, hashes[begun]), np.searchsorted(keys, hashes[begun], "right")
+        times = hi - lo
+        which = np.repeat(lo - np.cumsum(times) + times, times) + np.arange(times.sum())
+        begun = np.repeat(begun, times)
+        text, own, place = np.searchsorted(at, begun, "right") - 1, item[which], begun - offset[which]
+        place = np.where(items.lengths[own] < WHOLE, place, place // 16 * 16)
+        found.update(zip(text.tolist(), own.tolist(), place.tolist(), strict=True))
     return found
 
 
+def _together(found: list[tuple[int, int, int]], lengths: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, first place, last place): neighbouring places of an item in one, but for items that are looked up whole."""
+    at = 0
+    while at < len(found):
+        text, item, first = found[at]
+        last, at = first, at + 1
+        while lengths[item] >= WHOLE and at < len(found) and found[at][:2] == (text, item) and found[at][2] - last in (16, 32, 48):
+            last, at = found[at][2], at + 1
+        yield text, item, first, last
+
+
+def _stands(item: bytes, text: bytes, at: int) -> bool:
+    """Whether item stands in text at this place as whole words; scripts of three bytes a character need no spaces around."""
+    end = at + len(item)
+    before = at == 0 or text[at - 1] == 32 or item[0] >= 0xE0
+    return text[at:end] == item and before and (end >= len(text) or text[end] == 32 or item[-3:][0] >= 0xE0)
+
+
+def _stretches(text: bytes) -> list[bytes]:
+    return [text[i : i + SHORT] for i in range(len(text) - SHORT + 1)]
+
+
 def _search(items: Items, share: float):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = items.tables()
+        short = lru_cache(1 << 12)(lambda item: _stretches(items.texts[item]))
         for batch in batches:
             raw, at = text_buffers(pc.struct_field(batch.column("row"), "text"))
             row, found = 0, batch.column("leaks").to_pylist()
@@ -171,13 +220,22 @@ def _search(items: Items, share: float):
                 stop = max(row + 1, int(np.searchsorted(at, at[row] + PIECE_BYTES, "right")) - 1)
                 plain, own, place = reduced(raw[at[row] : at[stop]], at[row : stop + 1] - at[row])
                 best: dict[tuple[int, int], tuple] = {}
-                for text, item, near in sorted(_candidates(plain, own, items)):
+                for text, item, near, last in _together(sorted(_candidates(plain, own, items, tables)), items.lengths):
                     whole = items.texts[item]
-                    most = int(share * len(whole))
+                    most = int(share * len(whole)) if len(whole) >= WHOLE else 0
                     if best.get((text, item), (most + 1,))[0] == 0:
                         continue
-                    a, b = max(own[text], near * 16 - most), min(own[text + 1], near * 16 + 16 + len(whole) + most)
-                    edits, end = least_edits(whole, plain[a:b].tobytes(), most)
+                    a, b = max(own[text], near - most), min(own[text + 1], last + 16 + len(whole) + most)
+                    around = plain[a:b].tobytes()
+                    if len(whole) < WHOLE:
+                        if near < own[text] or not _stands(whole, plain[max(own[text], near - 1) : b].tobytes(), int(near > own[text])):
+                            continue
+                        edits, end = 0, len(whole)
+                    else:
+                        stand = set(_stretches(around))
+                        if sum(x in stand for x in short(item)) < least_short(len(whole), share):
+                            continue
+                        edits, end = least_edits(whole, around, most)
                     if edits <= most and edits < best.get((text, item), (most + 1,))[0]:
                         first = max(int(own[text]), int(a) + end - len(whole))
                         best[text, item] = (edits, int(place[first] - (at[row + text] - at[row])), int(place[min(a + end, len(place) - 1)] - place[first]))
@@ -195,8 +253,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2) -> Dat
 
     An item counts if at most `share` of its characters, in plain form, need an edit. Start and length
     are about right where there are edits. Null and empty texts and items match nothing; equal items are
-    all named. An item of fewer than 32 characters in plain form says too little by itself and may be
-    missed. A `leaks` column of docs is replaced. Items go to the tasks in groups of bounded size, one
+    all named. An item of fewer than WHOLE bytes in plain form says too little by a part of it: it counts
+    where it stands unedited, as whole words. A `leaks` column of docs is replaced. Items go to the tasks in groups of bounded size, one
     pass for each.
     """
     items = benchmark.where("text is not null").select("item_id", "text")
@@ -204,5 +262,5 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2) -> Dat
     groups, out = chars // ITEM_CHARS + 1, docs.drop("leaks").select(F.struct("*").alias("row"), F.expr(f"cast(array() as {FOUND})").alias("leaks"))
     for g in range(groups):
         some = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == g).orderBy("item_id", "text").collect()]
-        out = out.mapInArrow(_search(prepared(some), share), out.schema)
+        out = out.mapInArrow(_search(prepared(some, share), share), out.schema)
     return out.select("row.*", "leaks")
