@@ -67,6 +67,17 @@ def test_edited_items_are_found_as_often_as_promised(share, words):
     assert sum(i in f for i, f in enumerate(found)) >= 0.95 * len(items)
 
 
+def test_items_without_spaces_and_short_ones():
+    """The passages are made up."""
+    draw = random.Random(6)
+    signs = lambda n: "".join(chr(draw.randint(0x4E00, 0x5E00)) for _ in range(n))
+    items = [(1, signs(40)), (2, signs(5)), (3, "kalo miru"), (4, "lomi"), (5, made_up.text(draw, 30))]
+    texts = [signs(90) + items[0][1] + signs(90), signs(30) + items[1][1] + signs(9), "sa Kalo, miru! ten", "kalomi lomiru", "lomi", "ru kalo mirus"]
+    rows = pa.RecordBatch.from_pylist([{"row": {"text": t}, "leaks": []} for t in texts])
+    search = leaks._search(leaks.prepared(items), 0.2)
+    assert [[x["item_id"] for x in r] for out in search([rows]) for r in out.column("leaks").to_pylist()] == [[1], [2], [3], [], [4], []]
+
+
 def test_items_in_several_passes(spark, monkeypatch):
     monkeypatch.setattr(leaks, "ITEM_CHARS", 300)
     draw = random.Random(9)
