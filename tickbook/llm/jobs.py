@@ -5,10 +5,12 @@ Each takes a session and the folder that holds the Parquet tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbook.llm import archives, chats, language, leaks, mixing, neighbours, ngram_lm, secrets, similar, url_templates
+from tickbook.llm import archives, byte_pairs, chats, language, leaks, mixing, neighbours, ngram_lm, secrets, similar, url_templates
 
 #: Verdict and rule, host and path: example rules that label pages for the URL filter.
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -119,3 +121,13 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that stands in a document, with up to a fifth of its characters edited."""
     found = leaks.with_leaks(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: how many tokens its text has, and digests of their ids and of the text that these decode to.
+
+    `tokenizers` is the folder that holds the vocabulary; by default the one that TOKENIZER_DIR names.
+    """
+    ranks = byte_pairs.ranks_of(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    found = byte_pairs.decoded(byte_pairs.encoded(table(spark, folder, "documents"), ranks, ["doc_id"]), ranks)
+    return found.select("doc_id", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
