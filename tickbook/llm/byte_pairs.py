@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
-from tickbook.llm.lookup import by_frequency, looked_up, packed, slices_of, spans, unpacked
+from tickbook.llm.lookup import by_frequency, dealt, looked_up, packed, slices_of, spans, unpacked
 from tickbook.llm.storage import blocks_for
 from tickbook.llm.words import BASE, _mixed, text_buffers
 
@@ -144,7 +144,7 @@ def _sent(words: pa.Array) -> bytes:
 
 def _received(data: bytes) -> pa.Array:
     size = int.from_bytes(data[:4], "little")
-    return _binary(np.append(0, np.cumsum(unpacked(data[4 : 4 + size]))), np.frombuffer(zstandard.decompress(data[4 + size :]), np.uint8))
+    return _binary(np.append(0, np.cumsum(unpacked(data[4 : 4 + size])[0])), np.frombuffer(zstandard.decompress(data[4 + size :]), np.uint8))
 
 
 def _pages(buckets: int):
@@ -158,13 +158,11 @@ def _pages(buckets: int):
                 places, order = by_frequency(found.indices.to_numpy(), len(found.dictionary))
                 words = found.dictionary.take(pa.array(order))
                 bucket = _bucket(words, buckets) if len(words) else np.zeros(0, np.int64)
-                sorted_, cuts = np.argsort(bucket, kind="stable"), np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
-                asked = [_sent(words.take(pa.array(sorted_[a:b]))) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                asked = [_sent(words.take(pa.array(own))) for own in dealt(bucket, buckets)]
                 keys = pa.ListArray.from_arrays(pa.array([0, page.num_rows], pa.int32()), page.column("keys"))
                 ends = np.searchsorted(begin, at)
                 yield pa.RecordBatch.from_arrays(
-                    [keys, *(pa.array([packed(x)], pa.binary()) for x in (np.diff(ends), places, bucket)), pa.array([asked], pa.list_(pa.binary()))],
-                    ["keys", "counts", "places", "buckets", "asked"],
+                    [keys, pa.array([packed(np.diff(ends), places, bucket)], pa.binary()), pa.array([asked], pa.list_(pa.binary()))], ["keys", "places", "asked"]
                 )
 
     return of
@@ -182,18 +180,16 @@ def _encode(ranks: bytes):
         for words in lists:
             own = found.indices[row : row + len(words)].to_numpy()
             row += len(words)
-            sizes = packed(lengths[own])
-            out.append(len(sizes).to_bytes(4, "little") + sizes + packed(flat[spans(starts[own], lengths[own])]))
+            out.append(packed(lengths[own], flat[spans(starts[own], lengths[own])]))
         return out
 
     return answer
 
 
 def _reassemble(page: pa.Table, answers: list[bytes]) -> pa.Table:
-    counts, places, bucket = (unpacked(page.column(c)[0].as_py()) for c in ("counts", "places", "buckets"))
-    sizes = [int.from_bytes(x[:4], "little") for x in answers]
-    lengths = np.concatenate([unpacked(x[4 : 4 + n]) for x, n in zip(answers, sizes, strict=True)]).astype(np.int64)
-    ids = np.concatenate([unpacked(x[4 + n :]) for x, n in zip(answers, sizes, strict=True)])
+    counts, places, bucket = unpacked(page.column("places")[0].as_py())
+    lengths, ids = (np.concatenate(x) for x in zip(*map(unpacked, answers), strict=True))
+    lengths = lengths.astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     starts, sized = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
     starts[order], sized[order] = np.cumsum(lengths) - lengths, lengths
@@ -211,7 +207,7 @@ def encoded(docs: DataFrame, ranks: bytes, keep: list[str]) -> DataFrame:
     """
     rows = docs.select(F.struct(*(F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(keep))).alias("keys"), "text")
     key = rows.schema["keys"].dataType
-    pages = StructType([StructField("keys", ArrayType(key)), *(StructField(c, BinaryType()) for c in ("counts", "places", "buckets")), StructField("asked", ArrayType(BinaryType()))])
+    pages = StructType([StructField("keys", ArrayType(key)), StructField("places", BinaryType()), StructField("asked", ArrayType(BinaryType()))])
     found = looked_up(rows.mapInArrow(_pages(blocks_for(docs.sparkSession)), pages), _encode(ranks), _reassemble, StructType([StructField("keys", key), StructField("ids", BinaryType())]))
     return found.select(*(F.col(f"keys.k{i}").alias(c) for i, c in enumerate(keep)), "ids")
 

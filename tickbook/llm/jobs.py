@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbook.llm import archives, byte_pairs, chats, language, leaks, mixing, neighbours, ngram_lm, secrets, similar, url_templates
+from tickbook.llm import alignment, archives, byte_pairs, chats, language, leaks, mixing, neighbours, ngram_lm, secrets, similar, url_templates
 
 #: Verdict and rule, host and path: example rules that label pages for the URL filter.
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -131,3 +131,11 @@ def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     ranks = byte_pairs.ranks_of(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     found = byte_pairs.decoded(byte_pairs.encoded(table(spark, folder, "documents"), ranks, ["doc_id"]), ranks)
     return found.select("doc_id", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: how the tokens of a byte-level and of a SentencePiece vocabulary line up, and how usual its links are in the corpus."""
+    at = tokenizers or os.environ["TOKENIZER_DIR"]
+    words = alignment.read_vocabularies(os.path.join(at, "byte_bpe_50k.json"), os.path.join(at, "piece_bpe_32k.model"))
+    found = alignment.supported(table(spark, folder, "documents"), words, ["doc_id"])
+    return found.select("doc_id", *alignment.COUNTS, "n_best", "count_sum", "groups_sha256")

@@ -21,14 +21,20 @@ from tickbook.llm.storage import written
 PAGE_BYTES = 16 << 20
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Whole numbers below 2**32, compressed; their low bytes stand together, then the next ones."""
-    return zstandard.compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 3)
+def packed(*arrays: np.ndarray) -> bytes:
+    """Arrays of whole numbers below 2**32, compressed; the low bytes of each stand together, then the next ones."""
+    parts = [zstandard.compress(np.ascontiguousarray(x.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 3) for x in arrays]
+    return b"".join(len(x).to_bytes(4, "little") + x for x in parts)
 
 
-def unpacked(data: bytes) -> np.ndarray:
+def unpacked(data: bytes) -> list[np.ndarray]:
     """The inverse of packed."""
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    out, at = [], 0
+    while at < len(data):
+        stop = at + 4 + int.from_bytes(data[at : at + 4], "little")
+        out.append(np.ascontiguousarray(np.frombuffer(zstandard.decompress(data[at + 4 : stop]), np.uint8).reshape(4, -1).T).view("<u4").ravel())
+        at = stop
+    return out
 
 
 def by_frequency(codes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,6 +51,11 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def dealt(bucket: np.ndarray, buckets: int) -> list[np.ndarray]:
+    """The places of the values that belong to each bucket, ascending."""
+    return np.split(np.argsort(bucket, kind="stable"), np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))[:-1])
+
+
 def slices_of(batch: pa.RecordBatch, sizes: np.ndarray, most: int = PAGE_BYTES):
     """batch in slices whose sizes add up to `most` or less; a larger row makes a slice of its own."""
     total, at = np.append(0, np.cumsum(sizes)), 0
