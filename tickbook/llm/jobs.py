@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbook.llm import alignment, archives, byte_pairs, chats, language, leaks, mixing, neighbours, ngram_lm, secrets, similar, url_templates
+from tickbook.llm import alignment, archives, byte_pairs, chats, language, leaks, mixing, neighbours, ngram_lm, prefix_trie, secrets, similar, url_templates
 
 #: Verdict and rule, host and path: example rules that label pages for the URL filter.
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -139,3 +139,9 @@ def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None =
     words = alignment.read_vocabularies(os.path.join(at, "byte_bpe_50k.json"), os.path.join(at, "piece_bpe_32k.model"))
     found = alignment.supported(table(spark, folder, "documents"), words, ["doc_id"])
     return found.select("doc_id", *alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shared beginning of conversations, after each took over the opening of the first in its group: how much of the trie lies below it."""
+    turns = prefix_trie.with_shared_openings(prefix_trie.numbered_turns(table(spark, folder, "conversations")))
+    return prefix_trie.trie(turns).select("conv_id", F.col("depth").cast("long"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
