@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from tickbook.llm.byte_pairs import PATTERN
-from tickbook.llm.lookup import by_frequency, dealt, looked_up, packed, slices_of, spans, unpacked
+from tickbook.llm.lookup import by_place, dealt, looked_up, packed, slices_of, spans, unpacked
 from tickbook.llm.storage import blocks_for
 
 #: Bytes of text that are aligned at a time.
@@ -195,17 +195,17 @@ def _pages(words: Vocabularies, buckets: int):
             for page in slices_of(batch, pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()):
                 parts = [align(texts, words) for _, texts in _texts(page, PIECE_BYTES)]
                 pairs, places, docs = np.unique(np.concatenate([p.a * width + p.b for p in parts]), return_inverse=True, return_counts=True)
-                places, order = by_frequency(places, len(pairs))
-                a, b = np.divmod(pairs[order], width)
+                a, b = np.divmod(pairs, width)
+                places, lists = dealt(places, a % buckets, buckets)
                 held = np.concatenate([np.bincount(p.text, minlength=p.counts.shape[1]) for p in parts])
-                asked = [packed(a[own], b[own], docs[order][own]) for own in dealt(a % buckets, buckets)]
+                asked = [packed(a[own], b[own], docs[own]) for own in lists]
                 told = pa.StructArray.from_arrays(
                     [*map(pa.array, np.concatenate([p.counts for p in parts], axis=1)), pa.array([hashlib.sha256(g).hexdigest() if g else "" for p in parts for g in p.groups])],
                     [*COUNTS, "groups_sha256"],
                 )
                 whole = pa.array([0, page.num_rows], pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.ListArray.from_arrays(whole, x) for x in (page.column("keys"), told)), pa.array([packed(held, places, np.concatenate([p.times for p in parts]), a % buckets)], pa.binary()), pa.array([asked], pa.list_(pa.binary()))],
+                    [*(pa.ListArray.from_arrays(whole, x) for x in (page.column("keys"), told)), pa.array([packed(held, places, np.concatenate([p.times for p in parts]))], pa.binary()), pa.array([asked], pa.list_(pa.binary()))],
                     ["keys", "told", "places", "asked"],
                 )
 
@@ -226,11 +226,9 @@ def _support(asked: list[bytes]) -> list[bytes]:
 
 
 def _summed(page: pa.Table, answers: list[bytes]) -> pa.Table:
-    held, places, times, bucket = unpacked(page.column("places")[0].as_py())
-    low, high, best = (np.concatenate(x).astype(np.int64) for x in zip(*map(unpacked, answers), strict=True))
-    count, leads = np.empty_like(low), np.empty_like(low)
-    order = np.argsort(bucket, kind="stable")
-    count[order], leads[order] = high << 32 | low, best
+    held, places, times = unpacked(page.column("places")[0].as_py())
+    low, high, leads = map(by_place, zip(*map(unpacked, answers), strict=True))
+    count = high << 32 | low
     ends = np.append(0, np.cumsum(held, dtype=np.int64))
     by_text = lambda values: pa.array(np.diff(np.append(0, np.cumsum(values))[ends]))
     told = page.column("told").combine_chunks().flatten()

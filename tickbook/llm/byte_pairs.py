@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
-from tickbook.llm.lookup import by_frequency, dealt, looked_up, packed, slices_of, spans, unpacked
+from tickbook.llm.lookup import LEVEL, by_place, dealt, looked_up, packed, slices_of, spans, unpacked
 from tickbook.llm.storage import blocks_for
 from tickbook.llm.words import BASE, _mixed, text_buffers
 
@@ -29,6 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Bytes of text that are split at a time, and tokens that are put together at a time.
 PIECE_BYTES, PIECE_TOKENS = 4 << 20, 1 << 20
+END = 0xFF
 
 
 def ranks_of(path: str) -> bytes:
@@ -131,20 +132,18 @@ def _binary(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
 
 def _bucket(words: pa.Array, buckets: int) -> np.ndarray:
     """Each word's bucket, by a hash of its bytes."""
+    if not len(words):
+        return np.zeros(0, np.int64)
     at, data = np.frombuffer(words.buffers()[1], np.int64)[: len(words) + 1], np.frombuffer(words.buffers()[2], np.uint8)
     place = np.arange(len(data), dtype=np.uint64) - np.repeat(at[:-1], np.diff(at)).astype(np.uint64)
     return _mixed(np.add.reduceat(_mixed((data + np.uint64(1)) * BASE + place), at[:-1])) % np.uint64(buckets)
 
 
-def _sent(words: pa.Array) -> bytes:
-    """Words as compressed lengths and bytes."""
-    lengths = packed(pc.binary_length(words).to_numpy())
-    return len(lengths).to_bytes(4, "little") + lengths + zstandard.compress(b"".join(words.to_pylist()), 3)
-
-
 def _received(data: bytes) -> pa.Array:
-    size = int.from_bytes(data[:4], "little")
-    return _binary(np.append(0, np.cumsum(unpacked(data[4 : 4 + size])[0])), np.frombuffer(zstandard.decompress(data[4 + size :]), np.uint8))
+    """Words that end in a byte which UTF-8 does not have."""
+    raw = np.frombuffer(zstandard.decompress(data), np.uint8)
+    ends = np.flatnonzero(raw == END)
+    return _binary(np.append(0, ends - np.arange(len(ends))), raw[raw != END])
 
 
 def _pages(buckets: int):
@@ -155,14 +154,14 @@ def _pages(buckets: int):
                 raw, at = text_buffers(page.column("text"))
                 begin = pre_tokens(raw, at)
                 found = _binary(np.append(begin, len(raw)), raw).dictionary_encode()
-                places, order = by_frequency(found.indices.to_numpy(), len(found.dictionary))
-                words = found.dictionary.take(pa.array(order))
-                bucket = _bucket(words, buckets) if len(words) else np.zeros(0, np.int64)
-                asked = [_sent(words.take(pa.array(own))) for own in dealt(bucket, buckets)]
+                order = pc.sort_indices(found.dictionary.cast(pa.binary())).to_numpy()  # neighbours compress well
+                words, rank = found.dictionary.take(pa.array(order)), np.argsort(order)
+                places, lists = dealt(rank[found.indices.to_numpy()], _bucket(words, buckets), buckets)
+                asked = [zstandard.compress(b"".join(w + b"\xff" for w in words.take(pa.array(own)).to_pylist()), LEVEL) for own in lists]
                 keys = pa.ListArray.from_arrays(pa.array([0, page.num_rows], pa.int32()), page.column("keys"))
                 ends = np.searchsorted(begin, at)
                 yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array([packed(np.diff(ends), places, bucket)], pa.binary()), pa.array([asked], pa.list_(pa.binary()))], ["keys", "places", "asked"]
+                    [keys, pa.array([packed(np.diff(ends), places)], pa.binary()), pa.array([asked], pa.list_(pa.binary()))], ["keys", "places", "asked"]
                 )
 
     return of
@@ -187,12 +186,11 @@ def _encode(ranks: bytes):
 
 
 def _reassemble(page: pa.Table, answers: list[bytes]) -> pa.Table:
-    counts, places, bucket = unpacked(page.column("places")[0].as_py())
-    lengths, ids = (np.concatenate(x) for x in zip(*map(unpacked, answers), strict=True))
-    lengths = lengths.astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    starts, sized = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
-    starts[order], sized[order] = np.cumsum(lengths) - lengths, lengths
+    counts, places = unpacked(page.column("places")[0].as_py())
+    lengths, ids = zip(*map(unpacked, answers), strict=True)
+    before = np.cumsum([0, *map(len, ids)])
+    starts = by_place([n + np.cumsum(x, dtype=np.int64) - x for n, x in zip(before[:-1], lengths, strict=True)])
+    sized, ids = by_place(lengths), np.concatenate(ids)
     parts = [places[i : i + PIECE_TOKENS] for i in range(0, len(places), PIECE_TOKENS)]
     whole = np.concatenate([ids[spans(starts[p], sized[p])] for p in parts] or [ids[:0]])
     upto = np.append(0, np.concatenate([sized[p] for p in parts] or [sized[:0]]).cumsum())
@@ -216,13 +214,14 @@ def _decode(ranks: bytes, column: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, starts, lengths = token_bytes(ranks)
         for batch in batches:
-            out = []
-            for value in batch.column(column):
-                ids = np.frombuffer(value.as_buffer() or b"", "<u4")
-                if len(ids) and (ids.max() >= len(lengths) or lengths[ids].min() < 0):
-                    raise ValueError("an id that the vocabulary does not have")
-                out.append(b"".join(data[spans(starts[p], lengths[p])].tobytes() for p in (ids[i : i + PIECE_TOKENS] for i in range(0, len(ids), PIECE_TOKENS))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*batch.schema.names, "decoded"])
+            for part in slices_of(batch, pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), 4 * PIECE_BYTES):
+                out = []
+                for value in part.column(column):
+                    ids = np.frombuffer(value.as_buffer() or b"", "<u4")
+                    if len(ids) and (ids.max() >= len(lengths) or lengths[ids].min() < 0):
+                        raise ValueError("an id that the vocabulary does not have")
+                    out.append(b"".join(data[spans(starts[p], lengths[p])].tobytes() for p in (ids[i : i + PIECE_TOKENS] for i in range(0, len(ids), PIECE_TOKENS))))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(out, pa.binary())], [*part.schema.names, "decoded"])
 
     return of
 

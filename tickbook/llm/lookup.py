@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from tickbook.llm.storage import written
 
 PAGE_BYTES = 16 << 20
+#: Of compression: packed values are written once and shuffled once.
+LEVEL = 9
 
 
 def packed(*arrays: np.ndarray) -> bytes:
     """Arrays of whole numbers below 2**32, compressed; the low bytes of each stand together, then the next ones."""
-    parts = [zstandard.compress(np.ascontiguousarray(x.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 3) for x in arrays]
+    parts = [zstandard.compress(np.ascontiguousarray(x.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), LEVEL) for x in arrays]
     return b"".join(len(x).to_bytes(4, "little") + x for x in parts)
 
 
@@ -37,12 +39,26 @@ def unpacked(data: bytes) -> list[np.ndarray]:
     return out
 
 
-def by_frequency(codes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """New numbers for codes below n, the most frequent first, and the old number of each: small numbers compress well."""
-    order = np.argsort(-np.bincount(codes, minlength=n), kind="stable")
-    new = np.empty(n, np.int64)
-    new[order] = np.arange(n)
-    return new[codes], order
+def dealt(codes: np.ndarray, bucket: np.ndarray, buckets: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A place for each code, and by bucket the values in the order of their places; bucket[v] is the bucket of value v.
+
+    A place leaves its bucket as the remainder. Frequent values have small places, which compress well.
+    """
+    order = np.argsort(-np.bincount(codes, minlength=len(bucket)), kind="stable")
+    own = bucket[order].astype(np.int64)
+    lists = np.split(order[np.argsort(own, kind="stable")], np.cumsum(np.bincount(own, minlength=buckets))[:-1])
+    place = np.empty(len(bucket), np.int64)
+    for i, values in enumerate(lists):
+        place[values] = np.arange(len(values)) * buckets + i
+    return place[codes], lists
+
+
+def by_place(answers: list[np.ndarray]) -> np.ndarray:
+    """What all buckets answer, at the places that `dealt` gave."""
+    out = np.zeros(max(map(len, answers)) * len(answers), np.int64)
+    for i, values in enumerate(answers):
+        out[i : i + len(values) * len(answers) : len(answers)] = values
+    return out
 
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -51,11 +67,6 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def dealt(bucket: np.ndarray, buckets: int) -> list[np.ndarray]:
-    """The places of the values that belong to each bucket, ascending."""
-    return np.split(np.argsort(bucket, kind="stable"), np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))[:-1])
-
-
 def slices_of(batch: pa.RecordBatch, sizes: np.ndarray, most: int = PAGE_BYTES):
     """batch in slices whose sizes add up to `most` or less; a larger row makes a slice of its own."""
     total, at = np.append(0, np.cumsum(sizes)), 0
