@@ -1,10 +1,13 @@
 """All credentials here are made up for the tests."""
 
+import hashlib
 import re
+import time
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tickbook.llm import secrets
+from tickbook.llm import jobs, secrets
 
 BASE = {
     "assign": (re.compile(r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 1, 12),
@@ -44,3 +47,27 @@ def test_no_python_in_the_plan(spark):
     docs = spark.createDataFrame([(1, "x")], "doc_id long, text string").withColumn("text", F.col("text"))
     plan = secrets.without_secrets(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_counts_and_digests_of_a_table(spark, tmp_path):
+    long = " ".join(f"token=abcdef{i:08d} {KEY} x{i:016x}" for i in range(1500))
+    texts = [*TEXTS, long, TEXTS[9], TEXTS[10], TEXTS[10]]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r for r in jobs.find_secrets(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        told = base_of(text)
+        kinds = Counter(x.split(":")[0] for x in told.split(",") if x)
+        assert (found[i]["n_assign"], found[i]["n_access"], found[i]["n_hex"]) == (kinds["assign"], kinds["access"], kinds["hex"])
+        assert found[i]["base_sha256"] == hashlib.sha256(told.encode()).hexdigest()
+
+
+def test_time_grows_with_matches_and_repeated_rows(spark):
+    def seconds(matches, copies):
+        text = " ".join(f"{KEY} {i}" for i in range(matches))
+        docs = spark.createDataFrame([(1, text + " " + LONG)] * copies, "doc_id long, text string")
+        start = time.perf_counter()
+        assert secrets.secret_spans(docs).selectExpr("sum(size(spans))").first()[0] == copies * (matches + 1)
+        return time.perf_counter() - start
+
+    seconds(100, 2)
+    assert seconds(40_000, 1) < 8 * seconds(10_000, 1) and seconds(10, 4000) < 8 * seconds(10, 1000)

@@ -29,7 +29,7 @@ def fold(n: int, of: str = "doc_id") -> Column:
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many secrets of each base kind its text holds, a digest of their places, and all spans."""
     found = secrets.secret_spans(table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda x, i=i: x["rank"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(secrets.BASE)]
+    counts = [F.expr(f"cast(size(filter(base, x -> x.rank = {i})) as bigint)").alias(f"n_{k}") for i, k in enumerate(secrets.BASE)]
     return found.select("doc_id", *counts, F.sha2(secrets.spans_text("base"), 256).alias("base_sha256"), secrets.spans_text("spans").alias("spans"))
 
 

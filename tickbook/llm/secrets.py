@@ -27,6 +27,8 @@ PARTNERS = {
 }
 KINDS = [*BASE, "random", *PARTNERS]
 MASK = "[secret]"
+#: Matches whose positions are added up at a time.
+BLOCK = 256
 SPANS = "array<struct<start:bigint,rank:int,end:bigint>>"
 
 
@@ -34,20 +36,23 @@ def _spans(text: str, pattern: str, rank: int, group: int = 0, least: int = 0) -
     """Start, rank and end (code points, end exclusive) of the leftmost non-overlapping matches whose group is long enough."""
     quoted = "r'" + pattern.replace("'", "\\x27") + "'"
     lengths = [f"transform({x}, x -> length(x))" for x in (f"split({text}, {quoted}, -1)", f"regexp_extract_all({text}, {quoted}, 0)", f"regexp_extract_all({text}, {quoted}, {group})")]
-    return F.expr(
-        f"""if({text} not rlike {quoted}, cast(array() as {SPANS}), aggregate(
-            transform(arrays_zip({", ".join(lengths)}), x -> struct(x['0'] as gap, coalesce(x['1'], 0) as long, coalesce(x['2'], -1) as part)),
-            struct(0L as at, cast(array() as {SPANS}) as spans),
-            (s, x) -> struct(s.at + x.gap + x.long as at, if(x.part >= {least}, array_append(s.spans,
-                struct(s.at + x.gap as start, {rank} as rank, s.at + x.gap + x.long as end)), s.spans) as spans),
-            s -> s.spans))"""
-    )
+    pieces = f"transform(arrays_zip({', '.join(lengths)}), x -> struct(x['0'] as gap, coalesce(x['1'], 0) as long, coalesce(x['2'], -1) as part))"
+    # Positions are added up block by block, so that a text with many matches takes time in proportion to them.
+    blocks = f"""transform(sequence(0, (size(p) - 1) div {BLOCK}), i -> aggregate(slice(p, i * {BLOCK} + 1, {BLOCK}),
+        struct(0L as at, cast(array() as {SPANS}) as spans),
+        (s, x) -> struct(s.at + x.gap + x.long as at, if(x.part >= {least}, array_append(s.spans,
+            struct(s.at + x.gap as start, {rank} as rank, s.at + x.gap + x.long as end)), s.spans) as spans)))"""
+    starts = """aggregate(b, struct(0L as at, cast(array() as array<bigint>) as starts),
+        (s, x) -> struct(s.at + x.at as at, array_append(s.starts, s.at) as starts), s -> s.starts)"""
+    moved = f"flatten(zip_with(b, {starts}, (x, at) -> transform(x.spans, y -> struct(y.start + at as start, y.rank as rank, y.end + at as end))))"
+    found = f"transform(array({pieces}), p -> transform(array({blocks}), b -> {moved})[0])[0]"  # each part is computed once
+    return F.expr(f"if({text} not rlike {quoted}, cast(array() as {SPANS}), {found})")
 
 
 def _linked(found: DataFrame, reach: int) -> DataFrame:
     """(doc_id, text_key, linked): spans of random strings near a partner, and of those partners."""
-    part = found.where("size(random) > 0")
     key = ["doc_id", "text_key"]
+    part = found.where("size(random) > 0").dropDuplicates(key)  # equal rows have equal links
     secret = part.select(*key, F.explode("random").alias("s")).select(*key, "s", F.explode(F.expr(f"sequence((s.start div {reach}) - 1, (s.end div {reach}) + 1)")).alias("cell"))
     partner = part.select(*key, F.explode(F.concat(F.expr("filter(base, x -> x.rank = 1)"), "partners")).alias("p")).select(*key, "p", F.explode(F.expr(f"sequence(p.start div {reach}, p.end div {reach})")).alias("cell"))
     near = secret.join(partner, [*(secret[k].eqNullSafe(partner[k]) for k in key), secret.cell == partner.cell, F.expr(f"p.start < s.end + {reach} and p.end > s.start - {reach} and (p.end <= s.start or p.start >= s.end)")])
