@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickbook.functions.numbers import long_or_null
-from tickbook.operators import accounts, gold, reconcile, silver
+from tickbook.operators import accounts, gold, history, reconcile, silver, staging, stats
 from tickbook.session import checkpoint_root
 from tickbook.sources.tables import Tables
-from tickbook.streaming.pool_state import STATE_SCHEMA, merge_pool_state, read_pool_state
+from tickbook.streaming.pool_state import STATE_SCHEMA, latest_pool_rows, merge_pool_state, read_pool_state
 
 RUN = "2026-11-02 05:00:00"
 POSITION = "pubkey string, whirlpool string, tick_lower_index int, tick_upper_index int, liquidity string, extraction_timestamp string"
@@ -72,3 +72,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
     with pytest.raises(ValueError, match="all executors share"):
         checkpoint_root(Session)
+
+
+def test_every_model_with_liquidity_fails_on_a_value_that_does_not_fit(spark, sf0001):
+    t = Tables(spark, sf0001)
+    large = F.lit("1" + "0" * 38)
+    orca = t.orca_pools_raw.withColumn("whirlpool", F.col("whirlpool").withField("liquidity", large))
+    raydium = t.raydium_pools_raw.withColumn("pool", F.col("pool").withField("parsed.data.liquidity", large))
+    positions = t.orca_positions_raw.withColumn("liquidity", large)
+    models = [
+        (staging.stg_orca_pools, orca), (staging.stg_raydium_pools, raydium), (silver.orca_pool_metadata, orca), (silver.raydium_pool_metadata, raydium),
+        (history.pool_state_changes, orca), (history.position_lifecycle, positions), (latest_pool_rows, orca), (stats.top_pools_by_liquidity, orca),
+    ]
+    for model, table in models:
+        with pytest.raises(Exception, match="out of decimal"):
+            model(table).collect()

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tickbook.functions.times import run_time
 from tickbook.operators.common import latest_run
 from tickbook.sources.schemas import ORCA_POOLS_RAW, ORCA_POSITIONS_RAW
-from tickbook.sources.snapshot_files import read_snapshot_json, snapshot_manifest, stamp_snapshot, write_snapshot
+from tickbook.sources.snapshot_files import columns_of, read_snapshot_json, snapshot_manifest, snapshot_records, stamp_snapshot, write_snapshot
 from tickbook.sources.tables import Tables
+from tickbook.streaming import curves, pool_state, quality
 from tickbook.streaming.ingest import ingest_snapshot_stream
 
 DDL = " ".join(ORCA_POSITIONS_RAW.split())
@@ -110,3 +111,53 @@ def test_the_stamp_does_not_depend_on_the_time_zone(spark, monkeypatch):
         monkeypatch.undo()
         time.tzset()
     assert stamped.extraction_timestamp == "2026-11-02 05:00:00.250000"
+
+
+def test_large_files_of_either_framing_are_read_in_splits_and_once(spark, tmp_path):
+    # Made up: nested records whose inner ends look like the outer ones but for their indentation.
+    records = [{"pool": f"P{i}", "tick_arrays": [{"ticks": [{"a": "}"}]}], "note": "[\n  }\n]"} for i in range(3000)]
+    (tmp_path / "array.json").write_text(json.dumps(records, indent=2))
+    (tmp_path / "part-1.json").write_text("\n".join(map(json.dumps, records)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40000")
+    try:
+        found = snapshot_records(spark.read, str(tmp_path), columns_of("pool string, note string"))
+        sizes = found.groupBy("path", F.spark_partition_id()).count().groupBy("path").count().collect()
+        assert len(sizes) == 2 and all(r["count"] > 5 for r in sizes)
+        assert sorted(map(tuple, found.select("r.*").collect())) == sorted((r["pool"], r["note"]) for r in 2 * records)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_framings_that_other_writers_choose(spark, tmp_path):
+    some = [{"pubkey": f"K{i}"} for i in range(3)]
+    texts = {
+        "compact.json": json.dumps(some), "lines.json": "\n".join(map(json.dumps, some)) + "\n\n", "rows.json": "[\n  " + ",\n  ".join(map(json.dumps, some)) + "\n]\n",
+        "part-0.json": "[\n  " + ",\n  ".join(map(json.dumps, some)) + "\n]\n", "deep.json": json.dumps(some, indent=4), "one.json": json.dumps(some[:1], indent=2), "empty.json": "[]", "none.json": "",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    (tmp_path / "cut.json").write_text(json.dumps(some, indent=2)[:45])  # cut off on purpose
+    found = [r.pubkey for r in read_snapshot_json(spark, str(tmp_path), DDL).collect()]
+    assert sorted(found, key=str) == sorted(["K0", "K1", "K2"] * 5 + ["K0", "K0", None], key=str)
+
+
+def test_every_stream_reads_written_snapshots_and_indented_arrays(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+    newest = lambda df: df.where(F.col("extraction_timestamp") == df.select(F.max("extraction_timestamp")).first()[0])
+    pools, ticks = t.orca_pools_raw, t.orca_ticks_raw
+    for df, kind in ((pools, "pool"), (ticks, "tick")):
+        write_snapshot(df.exceptAll(newest(df)), str(tmp_path), "orca", kind, F.lit("M"), run_time("extraction_timestamp"))
+        last = [json.loads(r[0]) for r in newest(df).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()]
+        (tmp_path / "orca" / kind / "last.json").write_text(json.dumps(last, indent=2))
+    at = lambda name: str(tmp_path / name)
+    ingest_snapshot_stream(spark, at("orca/pool"), "orca_pools_raw", at("pools"), at("c1")).awaitTermination()
+    pool_state.current_pool_state(spark, at("orca/pool"), at("state"), at("c2")).awaitTermination()
+    want = pool_state.latest_pool_rows(pools)
+    assert rows(pool_state.read_pool_state(spark, at("state"))) == rows(want) != []
+    curves.stream_liquidity_curves(spark, at("orca/tick"), at("pools"), at("curves"), at("c3")).awaitTermination()
+    assert curves.read_curves(spark, at("curves")).exceptAll(curves.orca_curves_by_run(ticks, pools)).isEmpty() and not curves.read_curves(spark, at("curves")).isEmpty()
+    for stream in quality.stream_quality_counts(spark, {"orca_pools_raw": at("orca/pool")}, at("counts"), at("c4")):
+        stream.awaitTermination()
+    counted = quality.read_quality_counts(spark, at("counts"), ["orca_pools_raw"])
+    assert rows(counted) == rows(quality.rule_counts_by_run(pools, "orca_pools_raw").select(counted.columns))

@@ -25,28 +25,21 @@ def is_integer_text(c) -> Column:
     return _col(c).rlike(INTEGER_PATTERN)
 
 
-def integer_text(c, strict: bool = True) -> Column:
-    """Integer text as decimal(38,0).
+def decimal_or_null(c, precision: int = 38) -> Column:
+    """Integer text as decimal(precision,0), null when malformed.
 
-    Malformed text is null. A well-formed value of 10^38 or more does not
-    fit; with ``strict`` the job fails on it (a silently dropped value
-    would corrupt a running sum), otherwise it reads as null.
+    A well-formed value with more digits does not fit: the job fails on it,
+    since a silently dropped value would corrupt sums and rankings.
     """
     c = _col(c)
     digits = F.regexp_replace(F.regexp_replace(c, r"^[+-]", ""), r"^0+(?=.)", "")
-    ok = is_integer_text(c)
-    if strict:
-        return (
-            F.when(ok & (F.length(digits) > 38), F.raise_error(F.concat(F.lit("integer out of decimal(38,0) range: "), c)))
-            .when(ok, c.cast("decimal(38,0)"))
-        )
-    return F.when(ok & (F.length(digits) <= 38), c.try_cast("decimal(38,0)"))
+    large = F.raise_error(F.concat(F.lit(f"integer out of decimal({precision},0) range: "), c))
+    return F.when(is_integer_text(c), F.when(F.length(digits) > precision, large).otherwise(c.cast(f"decimal({precision},0)")))
 
 
-def decimal_or_null(c, precision: int = 38) -> Column:
-    """Integer text as decimal(precision,0), null when malformed or out of range."""
-    c = _col(c)
-    return F.when(is_integer_text(c), c.try_cast(f"decimal({precision},0)"))
+def integer_text(c, strict: bool = True) -> Column:
+    """Integer text as decimal(38,0), null when malformed; a larger value fails the job, or without ``strict`` reads as null."""
+    return decimal_or_null(c) if strict else F.when(is_integer_text(c), _col(c).try_cast("decimal(38,0)"))
 
 
 def long_or_null(c) -> Column:
@@ -57,7 +50,7 @@ def long_or_null(c) -> Column:
 
 def unsigned64_or_null(c) -> Column:
     """Integer text within 0 .. 2^64-1 as decimal(20,0), else null."""
-    v = decimal_or_null(c, 38)
+    v = integer_text(c, strict=False)
     return F.when((v >= 0) & (v <= F.lit(MAX_U64)), v.cast("decimal(20,0)"))
 
 

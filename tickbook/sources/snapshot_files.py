@@ -2,17 +2,20 @@
 
 Snapshots are named ``DEX/KIND/TOKEN_YYYY-MM-DD_HH-MM-SS_SUFFIX.json``. The
 writer produces each name as a folder of JSON Lines part files (JSON Lines
-split across tasks and files; a single indented array cannot). The reader
-accepts both that layout and the single-array files an older writer
-produced, in any folder depth.
+split across tasks and files). The reader accepts both that layout and the
+single indented arrays an older writer produced, in any folder depth, and
+reads either in splits: part files line by line, all others record by record.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickbook.functions.times import format_run_time
 
@@ -116,30 +119,50 @@ def write_snapshot(df: DataFrame, root: str, dex: str, kind: str, token: Column,
     return spark.createDataFrame(rows, "path string, token string, run_time timestamp_ntz, row_count bigint")
 
 
+#: Files that hold a record per line, by name (SQL patterns).
+LINE_FILES = ("part-%.json", "%.jsonl", "%.ndjson")
+#: What ends a record of an array that is indented by two spaces. Within a record the same sign is indented further,
+#: and text can't hold a line break in JSON.
+RECORD_END = "\n  }"
+
+
+def snapshot_records(reader, path: str, ddl: str) -> DataFrame:
+    """(path, r) for every JSON record of every file below ``path``; ``reader`` is ``spark.read`` or ``spark.readStream``.
+
+    Files named as in LINE_FILES are read in splits by line, all others in splits by RECORD_END, so an indented
+    array of any size spreads over many tasks and is read once. Other framings (a compact array, an array with
+    a record per line, JSON Lines under another name) are understood too, but have no RECORD_END: such a file must fit
+    in one string. A malformed record is a row whose ``r`` has only nulls.
+    """
+    files = reader.format("text").option("recursiveFileLookup", True)
+    by_line = reduce(or_, (F.col("_metadata.file_name").like(p) for p in LINE_FILES))
+    name = F.col("_metadata.file_path").alias("path")
+    one, many = f"struct<{ddl}>", f"array<struct<{ddl}>>"
+
+    # Reading a pattern of names, not the rows, leaves the other files unopened.
+    lines = files.load(path).where(by_line).select(name, F.trim("value").alias("value"))
+    lines = lines.select("path", F.regexp_replace("value", r"^\[\s*(?=\{)|(?<=\})\s*[,\]]+$", "").alias("value")).where("value not in ('', '[', ']', '[]')")
+    chunks = files.option("lineSep", RECORD_END).load(path).where(~by_line).select(name, F.regexp_replace("value", r"\A\s+|\s+\z", "").alias("value"))
+    indented = F.col("value").rlike(r"\A[\[,]\n  \{\n")
+    record = F.array(F.concat(F.regexp_replace("value", r"\A[\[,]\s*", ""), F.lit("\n}")))
+    whole = F.when(indented, record).when(~F.startswith("value", F.lit("[")), F.split("value", "\n"))
+    apart = chunks.where("value <> ']'").select("path", "value", whole.alias("records"))
+    arrays = apart.where("records is null").select("path", F.explode(F.coalesce(F.from_json("value", many), F.array(F.lit(None).cast(one)))).alias("r"))
+    others = apart.where("records is not null").select("path", F.explode("records").alias("value")).where("trim(value) <> ''")
+    return lines.union(others).select("path", F.from_json("value", one).alias("r")).union(arrays)
+
+
+def columns_of(ddl: str) -> str:
+    """A table's declared schema as the fields of a struct."""
+    return ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in StructType.fromDDL(ddl))
+
+
 def read_snapshot_json(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Every JSON record of every file below ``path``, with the declared schema.
 
-    A JSON Lines record starts with ``{``; a file with a line starting with
-    ``[`` holds an array (indented or not) and is read in multi-line mode.
-    Framing is found with a plain text scan, no JSON parsing; the remaining
-    files are read in line mode. A malformed line yields an all-null row
-    rather than vanishing, so quality checks can see it.
+    A malformed record yields an all-null row rather than vanishing, so quality checks can see it.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(path)
-    array_files = [
-        r["_file"]
-        for r in text.where(F.ltrim("value").startswith("["))
-        .select(F.input_file_name().alias("_file"))
-        .distinct()
-        .collect()
-    ]
-    cols = [f.name for f in spark.createDataFrame([], ddl).schema.fields]
-    lines = spark.read.schema(ddl).option("recursiveFileLookup", True).json(path)
-    if not array_files:
-        return lines
-    lines = lines.where(~F.input_file_name().isin(array_files))
-    arrays = spark.read.schema(ddl).option("multiLine", True).json(array_files)
-    return lines.select(*cols).unionByName(arrays.select(*cols))
+    return snapshot_records(spark.read, path, columns_of(ddl)).select("r.*")
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -182,8 +205,7 @@ def snapshot_manifest(spark: SparkSession, root: str, records_schema: str = "_an
         _object_of(F.col("path")).alias("object"), *[p.alias(n) for p, n in zip(parts(F.col("path")), ["dex", "kind", "token", "stamp", "suffix"])]
     ).where(F.col("dex") != "")
     records = (
-        read_snapshot_json(spark, root, records_schema)
-        .select(F.input_file_name().alias("path"))
+        snapshot_records(spark.read, root, columns_of(records_schema))
         .groupBy("path")
         .agg(F.count(F.lit(1)).alias("records"))
         .select(_object_of(F.col("path")).alias("object"), "records")

@@ -10,6 +10,7 @@ from tickbook.functions.times import run_time
 from tickbook.operators.history import orca_curves_by_run
 from tickbook.sources.schemas import INPUT_TABLES
 from tickbook.streaming.batches import commit_batch, read_committed
+from tickbook.streaming.ingest import arriving
 
 CURVE_SCHEMA = "pool string, extraction_timestamp timestamp_ntz, tick_index int, active_liquidity decimal(38,0)"
 
@@ -26,7 +27,7 @@ def stream_liquidity_curves(spark: SparkSession, ticks_landing: str, pools_sink:
     afresh for every batch.
     """
     pools_ddl = " ".join(INPUT_TABLES["orca_pools_raw"].split())
-    ticks = spark.readStream.schema(" ".join(INPUT_TABLES["orca_ticks_raw"].split())).json(ticks_landing)
+    ticks = arriving(spark, ticks_landing, "orca_ticks_raw")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         runs = batch.select(run_time("extraction_timestamp").alias("_ts")).distinct()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickbook.functions.numbers import decimal_or_null
 from tickbook.functions.times import newest_first, run_time
 from tickbook.plans.publish import publish_table, read_published
-from tickbook.sources.schemas import INPUT_TABLES
+from tickbook.streaming.ingest import arriving
 
 STATE_SCHEMA = (
     "pool_address string, last_seen timestamp_ntz, tick_current_index int, liquidity decimal(38,0), "
@@ -64,7 +64,7 @@ def merge_pool_state(updates: DataFrame, root: str) -> None:
 
 def current_pool_state(spark: SparkSession, landing: str, root: str, checkpoint: str) -> StreamingQuery:
     """Stream ``orca_pools_raw`` files from ``landing``; keep ``root``'s state table current."""
-    pools = spark.readStream.schema(" ".join(INPUT_TABLES["orca_pools_raw"].split())).json(landing)
+    pools = arriving(spark, landing, "orca_pools_raw")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         merge_pool_state(batch, root)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbook.operators.quality import SOURCE_NOT_NULL
-from tickbook.sources.schemas import INPUT_TABLES
 from tickbook.streaming.batches import commit_batch, read_committed
+from tickbook.streaming.ingest import arriving
 
 COUNT_SCHEMA = "table_name string, column_name string, run string, rows bigint, failures bigint"
 
@@ -32,7 +32,7 @@ def stream_quality_counts(spark: SparkSession, landings: dict[str, str], sink: s
     """One stream per raw table; each batch's per-run rule counts are committed to ``sink``."""
     queries = []
     for table, landing in landings.items():
-        stream = spark.readStream.schema(" ".join(INPUT_TABLES[table].split())).json(landing)
+        stream = arriving(spark, landing, table)
 
         def per_batch(batch: DataFrame, batch_id: int, table: str = table) -> None:
             commit_batch(rule_counts_by_run(batch, table), f"{sink.rstrip('/')}/{table}", batch_id)
