@@ -87,3 +87,16 @@ def test_every_model_with_liquidity_fails_on_a_value_that_does_not_fit(spark, sf
     for model, table in models:
         with pytest.raises(Exception, match="out of decimal"):
             model(table).collect()
+
+
+@pytest.mark.parametrize("dex, name", [("orca", "TickArray"), ("raydium", "TickArrayState")])
+def test_only_copies_of_tick_arrays_are_shuffled(spark, sf0001, tmp_path, dex, name):
+    reads = accounts.reads_of_type(Tables(spark, sf0001).accounts, dex, name)
+    want = sorted(bytes(r.data) for r in reads.dropDuplicates(["address", "extraction_timestamp"]).collect())
+    reads.dropDuplicates(["address", "extraction_timestamp"]).write.parquet(str(tmp_path / "once"))
+    once = accounts.accounts_of_type(spark.read.parquet(str(tmp_path / "once")), dex, name)
+    assert "Exchange" not in once._jdf.queryExecution().executedPlan().toString()
+    some = spark.read.parquet(str(tmp_path / "once"))
+    twice = accounts.accounts_of_type(some.union(some.limit(3)), dex, name)
+    assert sorted(bytes(r.data) for r in once.collect()) == sorted(bytes(r.data) for r in twice.collect()) == want != []
+    assert "BroadcastNestedLoopJoin" not in twice._jdf.queryExecution().executedPlan().toString()

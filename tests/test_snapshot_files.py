@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tickbook.functions.times import run_time
 from tickbook.operators.common import latest_run
+from tickbook.operators.silver import raydium_active_liquidity
 from tickbook.sources.schemas import ORCA_POOLS_RAW, ORCA_POSITIONS_RAW
 from tickbook.sources.snapshot_files import columns_of, read_snapshot_json, snapshot_manifest, snapshot_records, stamp_snapshot, write_snapshot
-from tickbook.sources.tables import Tables
+from tickbook.sources.tables import Tables, read_raw_table
 from tickbook.streaming import curves, pool_state, quality
 from tickbook.streaming.ingest import ingest_snapshot_stream
 
@@ -161,3 +162,18 @@ def test_every_stream_reads_written_snapshots_and_indented_arrays(spark, sf0001,
         stream.awaitTermination()
     counted = quality.read_quality_counts(spark, at("counts"), ["orca_pools_raw"])
     assert rows(counted) == rows(quality.rule_counts_by_run(pools, "orca_pools_raw").select(counted.columns))
+
+
+def test_the_newest_raydium_run_is_found_without_its_json(spark, sf0001, tmp_path):
+    raw = Tables(spark, sf0001).raydium_ticks_raw
+    write_snapshot(raw, str(tmp_path), "raydium", "tick", F.lit("M"), run_time("extraction_timestamp"))
+    # Made up: a later run without any tick arrays.
+    (tmp_path / "raydium" / "tick" / "later.json").write_text(json.dumps([{"pool": "P", "tickArrays": "{}", "extraction_timestamp": "2031-01-01 00:00:00"}], indent=2))
+    sink = str(tmp_path / "raydium_ticks_raw.parquet")
+    ingest_snapshot_stream(spark, str(tmp_path / "raydium" / "tick"), "raydium_ticks_raw", sink, str(tmp_path / "c")).awaitTermination()
+    curve = raydium_active_liquidity(read_raw_table(spark, str(tmp_path), "raydium_ticks_raw"))
+    assert rows(curve) == rows(raydium_active_liquidity(raw)) != []
+    scans = [line for line in curve._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan" in line]
+    with_json = [line for line in scans if "tickArrays#" in line]
+    assert with_json and len(with_json) < len(scans)
+    assert all(re.search(r"PartitionFilters: \[isnotnull\(extraction_timestamp#.* = Subq", line) for line in with_json)

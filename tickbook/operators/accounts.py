@@ -9,6 +9,7 @@ so base58 text is only produced for rows that are output.
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ POOL_KEY_OFFSET = {
     ("raydium", "TickArrayBitmapExtension"): 8,
 }
 MAX_BROADCAST_ROWS = 100_000
+# Bytes from which on an account is not shuffled without need.
+LARGE_ACCOUNT = 4096
 
 
 def key_hex_of(text: Column) -> Column:
@@ -103,8 +106,22 @@ def reads_of_type(accounts: DataFrame, dex: str, name: str, programs: dict | Non
 
 
 def accounts_of_type(accounts: DataFrame, dex: str, name: str, programs: dict | None = None) -> DataFrame:
-    """Reads of one account type (tag and length), repeated reads once."""
-    return reads_of_type(accounts, dex, name, programs).dropDuplicates(["address", "extraction_timestamp"])
+    """Reads of one account type (tag and length), repeated reads once.
+
+    Of large accounts only the copies are shuffled: their keys are found first, from a scan that reads no account bytes.
+    """
+    reads, key = reads_of_type(accounts, dex, name, programs), ["address", "extraction_timestamp"]
+    if ACCOUNT_TYPES[dex][name][1] < LARGE_ACCOUNT:
+        return reads.dropDuplicates(key)
+    repeated = _dex_accounts(accounts, dex, programs).groupBy(*key).count().where("count > 1").select(*(F.col(c).alias(f"_{c}") for c in key))
+    found = repeated.limit(MAX_BROADCAST_ROWS + 1).collect()
+    if not found:
+        return reads
+    if len(found) > MAX_BROADCAST_ROWS:
+        return reads.dropDuplicates(key)
+    keys = F.broadcast(accounts.sparkSession.createDataFrame(found, repeated.schema))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key))
+    return reads.join(keys, same, "left_anti").union(reads.join(keys, same, "left_semi").dropDuplicates(key))
 
 
 def searched_mints(mints: DataFrame) -> DataFrame:

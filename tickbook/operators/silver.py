@@ -141,9 +141,18 @@ def flatten_raydium_ticks(ticks_raw: DataFrame) -> DataFrame:
     )
 
 
+def tick_array_count() -> Column:
+    """How many tick arrays a Raydium tick row holds in its JSON text; null or less than 1 for none."""
+    return F.size(F.json_object_keys("tickArrays"))
+
+
 def raydium_kept_slots(ticks_raw: DataFrame, latest: bool = True) -> DataFrame:
-    """Kept Raydium slots with a ``_bucket`` column, partitioned by (poolId, run, bucket)."""
-    rows = latest_run(ticks_raw, where=F.size(F.json_object_keys("tickArrays")) > 0) if latest else ticks_raw
+    """Kept Raydium slots with a ``_bucket`` column, partitioned by (poolId, run, bucket).
+
+    Of a table with ``tick_array_count``, as ingestion writes it, only the newest run's JSON is read.
+    """
+    arrays = F.col("tick_array_count") if "tick_array_count" in ticks_raw.columns else tick_array_count()
+    rows = latest_run(ticks_raw, where=arrays > 0) if latest else ticks_raw
     slots = flatten_raydium_ticks(rows)
     kept = slots.select(
         "poolId",

@@ -7,6 +7,8 @@ checkpoint folder (``spark.checkpoint.dir``) and return it read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -382,11 +384,15 @@ def run_write_snapshot(spark: SparkSession, root: str) -> DataFrame:
 # Readiness ---------------------------------------------------------------
 
 def run_ready_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Newest runs of both exchanges if both are new; the models are then rebuilt and the cursors advanced."""
+    """Newest runs of both exchanges if both are later than the given cursors; the models are then rebuilt and the cursors advanced.
+
+    The advanced cursors are kept for each folder of tables, so a second call finds the models built and leaves them.
+    """
     t = Tables(spark, root)
     ready = readiness.ready_snapshots(t.orca_pools_raw, t.raydium_pools_raw, t.cursors)
     found = spark.createDataFrame(ready.collect(), ready.schema)
-    schedule.rebuild_if_ready(spark, root, work_dir(spark, "cursors"), published_root(spark), initial_cursors=t.cursors)
+    state = f"{checkpoint_root(spark)}/tickbook/cursors/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+    schedule.rebuild_if_ready(spark, root, state, published_root(spark), initial_cursors=t.cursors)
     return found
 
 

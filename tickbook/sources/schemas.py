@@ -155,3 +155,6 @@ INPUT_TABLES = {
 def schema_of(table: str) -> T.StructType:
     """The declared schema of a named table as a StructType."""
     return T._parse_datatype_string(" ".join(INPUT_TABLES[table].split()))
+
+# Columns that ingestion adds to a raw table, so that a run can be chosen without reading its payload.
+ADDED_AT_INGESTION = {"raydium_ticks_raw": "tick_array_count INT"}

@@ -7,12 +7,22 @@ pruning) or from snapshot JSON files of either framing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbook.sources.schemas import INPUT_TABLES
+from tickbook.sources.schemas import ADDED_AT_INGESTION, INPUT_TABLES
 from tickbook.sources.snapshot_files import SNAPSHOT_FOLDERS, read_snapshot_json
 
 
+def _added(spark: SparkSession, path: str, table: str) -> str:
+    """Columns that ingestion added to this table, if it made it."""
+    added = ADDED_AT_INGESTION.get(table)
+    try:
+        return f", {added}" if added and added.split()[0] in spark.read.parquet(path).columns else ""
+    except AnalysisException:  # no files yet
+        return ""
+
+
 def read_raw_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
     """One raw or input table under ``root`` with its declared schema.
 
@@ -22,7 +32,8 @@ def read_raw_table(spark: SparkSession, root: str, table: str, fmt: str = "parqu
     """
     ddl = " ".join(INPUT_TABLES[table].split())
     if fmt == "parquet":
-        return spark.read.schema(ddl).parquet(f"{root.rstrip('/')}/{table}.parquet")
+        path = f"{root.rstrip('/')}/{table}.parquet"
+        return spark.read.schema(ddl + _added(spark, path, table)).parquet(path)
     if fmt == "json":
         return read_snapshot_json(spark, f"{root.rstrip('/')}/{table}", ddl)
     if fmt == "snapshots":
