@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -24,6 +25,18 @@ def test_edits_equal_the_full_table():
         assert min(leaks.least_edits(item, text, 99)[0], len(item)) == fewest_edits(item, text)
 
 
+def test_many_comparisons_at_once_equal_single_ones():
+    draw = random.Random(3)
+    items = [bytes(draw.choices(b"abcd ", k=n)) for n in (1, 5, 24, 63, 64)]
+    texts = [bytes(draw.choices(b"abcd ", k=draw.randint(1, 200))) for _ in range(90)] + [b"ab" + i + b"ab" for i in items]
+    plain, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
+    pairs = [(i, t) for i in range(len(items)) for t in range(len(texts))]
+    which, of = map(np.array, zip(*pairs, strict=True))
+    sizes = np.array([len(i) for i in items])
+    edits = leaks.least_edits_of_many(np.frombuffer(b"".join(items), np.uint8), (np.cumsum(sizes) - sizes)[which], sizes[which], plain, ends[of] - [len(texts[t]) for t in of], ends[of])
+    assert edits.tolist() == [min(leaks.least_edits(items[i], texts[t], 99)[0], len(items[i])) for i, t in pairs]
+
+
 def typos(draw, text, share):
     return "".join(draw.choice(["", "q", c + "q"]) if draw.random() < share else c for c in text)
 

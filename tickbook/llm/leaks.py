@@ -3,8 +3,9 @@
 Texts and items are reduced to lower-case words with single spaces. Edits leave some stretches of an item
 as they were. From an item's length and the share of edits follows how long a stretch stays whole with the
 chance RECALL, edits being spread at random; every stretch of that length, from every place of an item, is
-a key. Where a text has one of them, the item is a candidate. If enough short stretches stand around that
-place too, the item-sized surroundings are compared with the whole item by exact edit distance.
+a key. Where a text has one of them, the item is a candidate. If the nearest SEGMENT bytes around the key
+are alike too, thousands of candidates being compared at a time, the item-sized surroundings are compared
+with the whole item by exact edit distance.
 
 Stretches begin at every character, so scripts written without spaces are searched like others. Items too
 short to be recognised by a part are looked up whole.
@@ -12,9 +13,10 @@ short to be recognised by a part are looked up whole.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,8 @@ from tickbook.llm.words import _mixed, text_buffers
 RECALL = 0.95
 #: Least bytes of a key: shorter ones stand in every text. Items of fewer than WHOLE bytes are looked up whole.
 LEAST, WHOLE = 5, 24
-#: Bytes of the short stretches that are counted around a key.
-SHORT = 5
+#: Candidates that are compared at a time, and bytes around a key that are compared first.
+COMPARED, SEGMENT = 4096, 64
 SPREAD, TABLE_BITS = np.uint64(0x9E3779B97F4A7C15), 22
 PIECE_BYTES = 1 << 20
 #: Characters of benchmark items that one pass over the documents searches for.
@@ -78,21 +80,14 @@ def key_length(length: int, share: float) -> int:
         if none[length] > missed:
             break
         size += 1
-    return size
+    return size - size % 2 if size > LEAST else size  # few different lengths: each is one more look at every place of a text
 
 
 @cache
-def least_short(length: int, share: float) -> int:
-    """How many of an item's SHORT stretches stay whole at least, but for a fifth of what RECALL lets go."""
-    chance = np.zeros((SHORT + 1, length + 1))  # by whole bytes up to here, and stretches so far
-    chance[0, 0] = 1
-    for _ in range(length):
-        after = np.zeros_like(chance)
-        after[0] = share * chance.sum(axis=0)
-        after[1:SHORT] = (1 - share) * chance[: SHORT - 1]
-        after[SHORT, 1:] = (1 - share) * (chance[SHORT - 1, :-1] + chance[SHORT, :-1])
-        chance = after
-    return int(np.searchsorted(np.cumsum(chance.sum(axis=0)), 0.2 * (1 - RECALL)))
+def most_in_segment(share: float) -> int:
+    """Edits that SEGMENT bytes have at most, where `share` of all bytes are edited, but for a tenth of what RECALL lets go."""
+    chance = [math.comb(SEGMENT, k) * share**k * (1 - share) ** (SEGMENT - k) for k in range(SEGMENT + 1)]
+    return next(k for k in range(SEGMENT + 1) if sum(chance[: k + 1]) >= 1 - 0.1 * (1 - RECALL))
 
 
 def _keys(plain: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
@@ -110,10 +105,12 @@ def _keys(plain: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray
 
 @dataclass
 class Items:
-    """Benchmark items in plain form; by key length, the sorted keys, whose they are and where they begin there."""
+    """Benchmark items in plain form, also in one row; by key length, the sorted keys, whose they are and where they begin there."""
 
     ids: list[int]
     texts: list[bytes]
+    letters: np.ndarray
+    starts: np.ndarray
     lengths: np.ndarray
     keys: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -144,7 +141,8 @@ def prepared(items: list[tuple[int, str]], share: float = 0.2) -> Items:
         inside = np.flatnonzero(begin + size <= ends[own])
         order = inside[np.argsort(keys[inside], kind="stable")]
         out[size] = (keys[order], np.array(some, np.int32)[own[order]], (begin - (ends - lengths)[own])[order].astype(np.int32))
-    return Items([i for i, _ in items], texts, np.array([len(t) for t in texts]), out)
+    lengths = np.array([len(t) for t in texts], np.int64)
+    return Items([i for i, _ in items], texts, np.frombuffer(b"".join(texts), np.uint8), np.cumsum(lengths) - lengths, lengths, out)
 
 
 def least_edits(item: bytes, text: bytes, most: int) -> tuple[int, int]:
@@ -171,9 +169,39 @@ def least_edits(item: bytes, text: bytes, most: int) -> tuple[int, int]:
     return best, end
 
 
-def _candidates(plain: np.ndarray, at: np.ndarray, items: Items, tables: dict[int, np.ndarray]) -> set[tuple[int, int, int]]:
-    """(text, item, place where the item would begin); in steps of 16 but for items that are looked up whole."""
-    found = set()
+def least_edits_of_many(letters: np.ndarray, begin: np.ndarray, sizes: np.ndarray, plain: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Fewest edits, as in `least_edits`, of letters[begin[i]:][:sizes[i]] in plain[first[i]:stop[i]], for all i at once.
+
+    Sizes are 64 at most, so that a column of an edit table is one number; all columns advance together.
+    """
+    (begin, sizes), which = np.unique(np.stack([begin, sizes]), axis=1, return_inverse=True)
+    which, one = which.ravel(), np.uint64(1)
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    where = np.zeros(len(sizes) * 256, np.uint64)
+    np.add.at(where, np.repeat(np.arange(len(sizes)) * 256, sizes) + letters[np.repeat(begin, sizes) + place], one << place.astype(np.uint64))
+    at = first[:, None] + np.arange(int((stop - first).max()))
+    text = np.where(at < stop[:, None], plain[np.minimum(at, len(plain) - 1)], 0).T + which * 256  # nothing matches a zero, so edits never fall there
+    top = (sizes[which] - 1).astype(np.uint64)
+    up, down = np.full(len(which), ~np.uint64(0)), np.zeros(len(which), np.uint64)
+    best = score = sizes[which].astype(np.uint64)
+    for column in text:
+        equal = where[column]
+        across = equal | down
+        equal |= ((equal & up) + up) ^ up
+        right, left = down | ~(equal | up), up & equal
+        score = score + (right >> top & one) - (left >> top & one)
+        right, left = right << one, left << one
+        up, down = left | ~(across | right), right & across
+        best = np.minimum(best, score)
+    return best.astype(np.int64)
+
+
+def _candidates(plain: np.ndarray, at: np.ndarray, items: Items, tables: dict[int, np.ndarray], share: float) -> np.ndarray:
+    """Rows (text, item, first place, last place) where an item may begin, sorted.
+
+    Places come in steps of 16, and neighbouring ones in one row, but for items that are looked up whole.
+    """
+    found = []
     for size, hashes in _keys(plain, list(items.keys)):
         keys, item, offset = items.keys[size]
         begun = np.flatnonzero(tables[size][hashes >> np.uint64(64 - TABLE_BITS)])
@@ -181,21 +209,35 @@ def _candidates(plain: np.ndarray, at: np.ndarray, items: Items, tables: dict[in
         times = hi - lo
         which = np.repeat(lo - np.cumsum(times) + times, times) + np.arange(times.sum())
         begun = np.repeat(begun, times)
-        text, own, place = np.searchsorted(at, begun, "right") - 1, item[which], begun - offset[which]
-        place = np.where(items.lengths[own] < WHOLE, place, place // 16 * 16)
-        found.update(zip(text.tolist(), own.tolist(), place.tolist(), strict=True))
-    return found
-
-
-def _together(found: list[tuple[int, int, int]], lengths: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """(text, item, first place, last place): neighbouring places of an item in one, but for items that are looked up whole."""
-    at = 0
-    while at < len(found):
-        text, item, first = found[at]
-        last, at = first, at + 1
-        while lengths[item] >= WHOLE and at < len(found) and found[at][:2] == (text, item) and found[at][2] - last in (16, 32, 48):
-            last, at = found[at][2], at + 1
-        yield text, item, first, last
+        own, place = item[which].astype(np.int64), begun - offset[which]
+        near = np.where(items.lengths[own] < WHOLE, place, place // 16 * 16)
+        text = np.searchsorted(at, begun, "right") - 1
+        _, first = np.unique((own * len(at) + text) * (2 * len(plain) + 1) + near + len(plain), return_index=True)
+        first = first[_alike(plain, items, own[first], place[first], offset[which[first]] + size // 2, share)]
+        found.append(np.stack([text, own, near])[:, first])
+    text, own, place = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+    order = np.lexsort((place, own, text))
+    text, own, place = text[order], own[order], place[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (own[1:] != own[:-1]) | (np.diff(place) > 48) | (items.lengths[own[1:]] < WHOLE)
+    first = np.flatnonzero(new)
+    return np.stack([text[first], own[first], place[first], place[np.append(first[1:], len(text))[: len(first)] - 1]], axis=1)
+
+
+def _alike(plain: np.ndarray, items: Items, own: np.ndarray, place: np.ndarray, middle: np.ndarray, share: float) -> np.ndarray:
+    """Which items, begun at these places, agree with the text well enough in the SEGMENT bytes around `middle`; those looked up whole all do."""
+    alike = items.lengths[own] < WHOLE
+    long, slack = np.flatnonzero(~alike), SEGMENT // 4
+    for i in range(0, len(long), COMPARED):
+        some = long[i : i + COMPARED]
+        length = items.lengths[own[some]]
+        size = np.minimum(length, SEGMENT)
+        begin = np.clip(middle[some] - SEGMENT // 2, 0, length - size)
+        first = np.maximum(place[some] + begin - slack, 0)
+        stop = np.minimum(place[some] + begin + size + slack, len(plain))
+        most = np.where(length > SEGMENT, most_in_segment(share), share * length)
+        alike[some] = least_edits_of_many(items.letters, items.starts[own[some]] + begin, size, plain, first, stop) <= most
+    return alike
 
 
 def _stands(item: bytes, text: bytes, at: int) -> bool:
@@ -205,41 +247,37 @@ def _stands(item: bytes, text: bytes, at: int) -> bool:
     return text[at:end] == item and before and (end >= len(text) or text[end] == 32 or item[-3:][0] >= 0xE0)
 
 
-def _stretches(text: bytes) -> list[bytes]:
-    return [text[i : i + SHORT] for i in range(len(text) - SHORT + 1)]
+def _compared(plain: np.ndarray, at: np.ndarray, items: Items, found: np.ndarray, share: float) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, edits, where the part ends) of all candidates that have few enough edits."""
+    short = items.lengths[found[:, 1]] < WHOLE
+    for text, item, place, _ in found[short].tolist():
+        whole = items.texts[item]
+        if place >= at[text] and _stands(whole, plain[max(at[text], place - 1) : min(at[text + 1], place + len(whole) + 1)].tobytes(), int(place > at[text])):
+            yield text, item, 0, place + len(whole)
+    for text, item, first, last in found[~short].tolist():
+        whole = items.texts[item]
+        most = int(share * len(whole))
+        first, stop = max(at[text], first - most), min(at[text + 1], last + 16 + len(whole) + most)
+        edits, end = least_edits(whole, plain[first:stop].tobytes(), most)
+        if edits <= most:
+            yield text, item, edits, int(first) + end
 
 
 def _search(items: Items, share: float):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = items.tables()
-        short = lru_cache(1 << 12)(lambda item: _stretches(items.texts[item]))
         for batch in batches:
             raw, at = text_buffers(pc.struct_field(batch.column("row"), "text"))
             row, found = 0, batch.column("leaks").to_pylist()
             while row < batch.num_rows:
                 stop = max(row + 1, int(np.searchsorted(at, at[row] + PIECE_BYTES, "right")) - 1)
                 plain, own, place = reduced(raw[at[row] : at[stop]], at[row : stop + 1] - at[row])
-                best: dict[tuple[int, int], tuple] = {}
-                for text, item, near, last in _together(sorted(_candidates(plain, own, items, tables)), items.lengths):
-                    whole = items.texts[item]
-                    most = int(share * len(whole)) if len(whole) >= WHOLE else 0
-                    if best.get((text, item), (most + 1,))[0] == 0:
-                        continue
-                    a, b = max(own[text], near - most), min(own[text + 1], last + 16 + len(whole) + most)
-                    around = plain[a:b].tobytes()
-                    if len(whole) < WHOLE:
-                        if near < own[text] or not _stands(whole, plain[max(own[text], near - 1) : b].tobytes(), int(near > own[text])):
-                            continue
-                        edits, end = 0, len(whole)
-                    else:
-                        stand = set(_stretches(around))
-                        if sum(x in stand for x in short(item)) < least_short(len(whole), share):
-                            continue
-                        edits, end = least_edits(whole, around, most)
-                    if edits <= most and edits < best.get((text, item), (most + 1,))[0]:
-                        first = max(int(own[text]), int(a) + end - len(whole))
-                        best[text, item] = (edits, int(place[first] - (at[row + text] - at[row])), int(place[min(a + end, len(place) - 1)] - place[first]))
-                for (text, item), (edits, start, length) in best.items():
+                best: dict[tuple[int, int], tuple[int, int]] = {}
+                for text, item, edits, end in _compared(plain, own, items, _candidates(plain, own, items, tables, share), share):
+                    best[text, item] = min((edits, end), best.get((text, item), (edits, end)))
+                for (text, item), (edits, end) in sorted(best.items()):
+                    first = max(int(own[text]), end - int(items.lengths[item]))
+                    start, length = int(place[first] - (at[row + text] - at[row])), int(place[min(end, len(place) - 1)] - place[first])
                     found[row + text].append({"item_id": items.ids[item], "edits": edits, "start": start, "length": length})
                 row = stop
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("start", pa.int64()), ("length", pa.int32())]))
