@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,7 +77,11 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float =
 
 def taken_documents(docs: DataFrame) -> DataFrame:
     """(row, size, source_size, target, copies, finish) for each row of docs that is in the mix at least once, with all its columns in `row`."""
-    rows = written(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), "documents")
+    whole = F.struct("*").alias("row")
+    try:  # a row of a file is known by its place there
+        rows = docs.select(F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")).alias("row_id"), whole)
+    except AnalysisException:
+        rows = written(docs.select(F.monotonically_increasing_id().alias("row_id"), whole), "documents")
     found = mixed(rows.select("row_id", "row.doc_id", "row.source", "row.text"), keep=("row_id",)).where("copies > 0")
     return rows.join(found.drop("doc_id", "source", "text_key"), "row_id").drop("row_id")
 
