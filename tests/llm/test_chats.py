@@ -1,6 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 import hashlib
+import time
 
 from pyspark.sql import functions as F
 
@@ -37,3 +38,14 @@ def test_events_fold_into_final_messages(spark):
     found = chats.final_messages(events).orderBy("conv_id", "turn").select("conv_id", "turn", "role", "text").collect()
     assert list(map(tuple, found)) == [(1, 0, "user", "better question"), (1, 1, "assistant", "Another one"), (1, 2, "user", "thanks"), (2, 0, "assistant", "streamed alone")]
     assert chats.rendered(events.where(F.lit(False))).collect() == []
+
+
+def test_time_grows_with_the_length_of_a_conversation(spark):
+    def seconds(n):
+        events = spark.range(n).selectExpr("1L as conv_id", "id as seq", "if(id % 5 = 0, 'message', 'delta') as kind", "id div 5 as turn", "if(id % 2 = 0, 'user', 'assistant') as role", "'made up' as text")
+        start = time.perf_counter()
+        assert chats.rendered(events).selectExpr("size(loss)").first()[0] == n // 10
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(100_000) < 15 * seconds(10_000)

@@ -35,11 +35,14 @@ def final_messages(events: DataFrame) -> DataFrame:
     empty. Events with equal seq go by kind, role and text. Other kinds are ignored.
     """
     order = ["seq", "kind", "role", "text"]
-    later = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+    # What comes later is looked at from the end, so that each row adds one to what is known already.
+    back, before = [F.desc(c) for c in order], (Window.unboundedPreceding, -1)
+    later = Window.partitionBy("conv_id").orderBy(*back).rowsBetween(*before)
+    later_in_turn = Window.partitionBy("conv_id", "turn").orderBy(*back).rowsBetween(*before)
     same = Window.partitionBy("conv_id", "turn").orderBy(*order)
     log = events.select("conv_id", "seq", "kind", "turn", "role", F.coalesce("text", F.lit("")).alias("text")).where(F.col("kind").isin(*KINDS))
     log = log.withColumn("rewound", F.min(F.when(F.col("kind") == "regenerate", F.col("turn"))).over(later)).where("rewound is null or turn < rewound")
-    log = log.withColumn("edited", F.max(F.when(F.col("kind") == "edit", True)).over(same.rowsBetween(1, Window.unboundedFollowing))).where("edited is null")
+    log = log.withColumn("edited", F.max(F.when(F.col("kind") == "edit", True)).over(later_in_turn)).where("edited is null")
     part = F.count_if(F.col("kind") != "delta").over(same.rowsBetween(Window.unboundedPreceding, 0))
     pieces = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(*order))), lambda x: x["text"]), "")
     return log.withColumn("part", part).groupBy("conv_id", "turn", "part").agg(F.min("seq").alias("seq"), F.min_by("role", F.struct(*order)).alias("role"), pieces.alias("text"))
@@ -52,15 +55,15 @@ def rendered(events: DataFrame, learn: str = "assistant") -> DataFrame:
     Roles may hold anything; a null role reads back as empty.
     """
     role = F.regexp_replace(F.regexp_replace(escaped(F.coalesce("role", F.lit(""))), "%", "%25"), "\n", "%0A")
-    turns = final_messages(events).groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "seq", "part", role.alias("role"), escaped(F.col("text")).alias("text")))).alias("turns")
-    )
-    head = f"length(x.role) + {len(OPEN) + 1}"
-    loss = f"""aggregate(turns, struct(0L as at, cast(array() as array<struct<start:bigint,length:bigint>>) as spans), (s, x) -> struct(
-        s.at + {head} + length(x.text) + {len(CLOSE)} as at,
-        if(x.role = '{learn}', array_append(s.spans, struct(s.at + {head} as start, cast(length(x.text) as bigint) as length)), s.spans) as spans), s -> s.spans)"""
+    turns = final_messages(events).select("conv_id", "turn", "seq", "part", role.alias("role"), escaped(F.col("text")).alias("text"))
+    head = F.length("role") + len(OPEN) + 1
+    order = ["turn", "seq", "part", "role", "text"]
+    sofar = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    begin = F.coalesce(F.sum(head + F.length("text") + len(CLOSE)).over(sofar), F.lit(0)) + head
+    turns = turns.withColumn("start", begin.cast("long")).groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(*order, "start"))).alias("turns"))
+    loss = F.transform(F.filter("turns", lambda x: x["role"] == learn), lambda x: F.struct(x["start"].alias("start"), F.length(x["text"]).cast("long").alias("length")))
     formatted = F.array_join(F.transform("turns", lambda x: F.concat(F.lit(OPEN), x["role"], F.lit("\n"), x["text"], F.lit(CLOSE))), "")
-    return turns.select("conv_id", formatted.alias("formatted"), F.expr(loss).alias("loss"))
+    return turns.select("conv_id", formatted.alias("formatted"), loss.alias("loss"))
 
 
 def parsed(formatted: Column) -> Column:
