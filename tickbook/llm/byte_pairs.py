@@ -28,7 +28,7 @@ from tickbook.llm.words import BASE, _mixed, text_buffers
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Bytes of text that are split at a time, and tokens that are put together at a time.
-PIECE_BYTES, PIECE_TOKENS = 4 << 20, 1 << 20
+PIECE_BYTES, PIECE_TOKENS = 1 << 20, 1 << 18
 END = 0xFF
 
 
@@ -160,6 +160,7 @@ def _pages(buckets: int):
                 asked = [zstandard.compress(b"".join(w + b"\xff" for w in words.take(pa.array(own)).to_pylist()), LEVEL) for own in lists]
                 keys = pa.ListArray.from_arrays(pa.array([0, page.num_rows], pa.int32()), page.column("keys"))
                 ends = np.searchsorted(begin, at)
+                pa.default_memory_pool().release_unused()  # several workers share an executor's memory
                 yield pa.RecordBatch.from_arrays(
                     [keys, pa.array([packed(np.diff(ends), places)], pa.binary()), pa.array([asked], pa.list_(pa.binary()))], ["keys", "places", "asked"]
                 )
@@ -191,10 +192,13 @@ def _reassemble(page: pa.Table, answers: list[bytes]) -> pa.Table:
     before = np.cumsum([0, *map(len, ids)])
     starts = by_place([n + np.cumsum(x, dtype=np.int64) - x for n, x in zip(before[:-1], lengths, strict=True)])
     sized, ids = by_place(lengths), np.concatenate(ids)
-    parts = [places[i : i + PIECE_TOKENS] for i in range(0, len(places), PIECE_TOKENS)]
-    whole = np.concatenate([ids[spans(starts[p], sized[p])] for p in parts] or [ids[:0]])
-    upto = np.append(0, np.concatenate([sized[p] for p in parts] or [sized[:0]]).cumsum())
-    out = _binary(upto[np.append(0, np.cumsum(counts, dtype=np.int64))] * 4, whole.astype("<u4").view(np.uint8)).cast(pa.binary())
+    upto = np.append(0, np.cumsum(sized[places]))
+    whole = np.empty(upto[-1], "<u4")
+    for i in range(0, len(places), PIECE_TOKENS):
+        part = places[i : i + PIECE_TOKENS]
+        whole[upto[i] : upto[i + len(part)]] = ids[spans(starts[part], sized[part])]
+    ends = (upto[np.append(0, np.cumsum(counts, dtype=np.int64))] * 4).astype(np.int32)
+    out = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(whole)])
     return pa.table({"keys": page.column("keys").combine_chunks().flatten(), "ids": out})
 
 
@@ -221,6 +225,7 @@ def _decode(ranks: bytes, column: int):
                     if len(ids) and (ids.max() >= len(lengths) or lengths[ids].min() < 0):
                         raise ValueError("an id that the vocabulary does not have")
                     out.append(b"".join(data[spans(starts[p], lengths[p])].tobytes() for p in (ids[i : i + PIECE_TOKENS] for i in range(0, len(ids), PIECE_TOKENS))))
+                pa.default_memory_pool().release_unused()
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(out, pa.binary())], [*part.schema.names, "decoded"])
 
     return of
