@@ -130,6 +130,19 @@ def test_large_files_of_either_framing_are_read_in_splits_and_once(spark, tmp_pa
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_an_array_with_a_record_per_line_is_read_in_splits(spark, tmp_path):
+    # Made up: records on one line each, some with two on a line.
+    lines = [f'{{"pubkey": "K{i}", "reward_infos": []}}' for i in range(3000)]
+    (tmp_path / "array.json").write_text("[" + lines[0] + ",\n  " + ",\n  ".join(lines[1:-1]) + ", " + lines[-1] + "]")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = read_snapshot_json(spark, str(tmp_path), DDL).select("pubkey", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r.pubkey for r in found) == sorted(f"K{i}" for i in range(3000)) and len({r.task for r in found}) > 5
+
+
 def test_framings_that_other_writers_choose(spark, tmp_path):
     some = [{"pubkey": f"K{i}"} for i in range(3)]
     texts = {
@@ -173,7 +186,12 @@ def test_the_newest_raydium_run_is_found_without_its_json(spark, sf0001, tmp_pat
     ingest_snapshot_stream(spark, str(tmp_path / "raydium" / "tick"), "raydium_ticks_raw", sink, str(tmp_path / "c")).awaitTermination()
     curve = raydium_active_liquidity(read_raw_table(spark, str(tmp_path), "raydium_ticks_raw"))
     assert rows(curve) == rows(raydium_active_liquidity(raw)) != []
-    scans = [line for line in curve._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan" in line]
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # plans cut filters short otherwise
+    try:
+        plan = curve.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.split("\n") if "FileScan" in line]
     with_json = [line for line in scans if "tickArrays#" in line]
     assert with_json and len(with_json) < len(scans)
     assert all(re.search(r"PartitionFilters: \[isnotnull\(extraction_timestamp#.* = Subq", line) for line in with_json)

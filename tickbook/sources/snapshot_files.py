@@ -121,17 +121,17 @@ def write_snapshot(df: DataFrame, root: str, dex: str, kind: str, token: Column,
 
 #: Files that hold a record per line, by name (SQL patterns).
 LINE_FILES = ("part-%.json", "%.jsonl", "%.ndjson")
-#: What ends a record of an array that is indented by two spaces. Within a record the same sign is indented further,
-#: and text can't hold a line break in JSON.
-RECORD_END = "\n  }"
+#: What begins a record of an array whose records are indented by two spaces, be they spread over lines or on one line each.
+#: Within a record the same sign is indented further, and text can't hold a line break in JSON.
+RECORD_START = "\n  {"
 
 
 def snapshot_records(reader, path: str, ddl: str) -> DataFrame:
     """(path, r) for every JSON record of every file below ``path``; ``reader`` is ``spark.read`` or ``spark.readStream``.
 
-    Files named as in LINE_FILES are read in splits by line, all others in splits by RECORD_END, so an indented
-    array of any size spreads over many tasks and is read once. Other framings (a compact array, an array with
-    a record per line, JSON Lines under another name) are understood too, but have no RECORD_END: such a file must fit
+    Files named as in LINE_FILES are read in splits by line, all others in splits by RECORD_START, so an indented
+    array of any size spreads over many tasks and is read once. Other framings (a compact array, one that is indented
+    otherwise, JSON Lines under another name) are understood too, but have no RECORD_START: such a file must fit
     in one string. A malformed record is a row whose ``r`` has only nulls.
     """
     files = reader.format("text").option("recursiveFileLookup", True)
@@ -142,14 +142,14 @@ def snapshot_records(reader, path: str, ddl: str) -> DataFrame:
     # Reading a pattern of names, not the rows, leaves the other files unopened.
     lines = files.load(path).where(by_line).select(name, F.trim("value").alias("value"))
     lines = lines.select("path", F.regexp_replace("value", r"^\[\s*(?=\{)|(?<=\})\s*[,\]]+$", "").alias("value")).where("value not in ('', '[', ']', '[]')")
-    chunks = files.option("lineSep", RECORD_END).load(path).where(~by_line).select(name, F.regexp_replace("value", r"\A\s+|\s+\z", "").alias("value"))
-    indented = F.col("value").rlike(r"\A[\[,]\n  \{\n")
-    record = F.array(F.concat(F.regexp_replace("value", r"\A[\[,]\s*", ""), F.lit("\n}")))
-    whole = F.when(indented, record).when(~F.startswith("value", F.lit("[")), F.split("value", "\n"))
-    apart = chunks.where("value <> ']'").select("path", "value", whole.alias("records"))
-    arrays = apart.where("records is null").select("path", F.explode(F.coalesce(F.from_json("value", many), F.array(F.lit(None).cast(one)))).alias("r"))
-    others = apart.where("records is not null").select("path", F.explode("records").alias("value")).where("trim(value) <> ''")
-    return lines.union(others).select("path", F.from_json("value", one).alias("r")).union(arrays)
+    chunks = files.option("lineSep", RECORD_START).load(path).where(~by_line).select(name, F.trim("value", F.lit(" \t\r\n")).alias("value"))
+    # The rest of a record begins with its first name, or ends at once; only a file's first piece can begin otherwise.
+    opening = F.when(F.startswith("value", F.lit("[")), "[").when(F.col("value").rlike(r'\A["}]'), "[{")
+    array = F.concat(opening, F.regexp_replace("value", r"\A\[|[,\]]\z", ""), F.lit("]"))
+    by_line_too = F.transform(F.filter(F.split("value", "\n"), lambda line: F.trim(line) != ""), lambda line: F.from_json(line, one))
+    records = F.when(opening.isNull(), by_line_too).otherwise(F.coalesce(F.from_json(array, many), F.array(F.lit(None).cast(one))))
+    others = chunks.where("value not in ('', '[', ']', '[]')").select("path", F.explode(records).alias("r"))
+    return lines.select("path", F.from_json("value", one).alias("r")).union(others)
 
 
 def columns_of(ddl: str) -> str:
