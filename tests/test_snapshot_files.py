@@ -91,6 +91,16 @@ def test_written_snapshots_and_arrays_are_ingested_once_and_pruned_by_run(spark,
     assert re.search(r"PartitionFilters: \[[^\]]*extraction_timestamp", plan)
 
 
+def test_snapshots_and_the_raw_table_take_far_less_room_than_their_text(spark, sf0001, tmp_path):
+    raw = Tables(spark, sf0001).orca_ticks_raw
+    write_snapshot(raw, str(tmp_path / "written"), "orca", "tick", F.lit("M"), run_time("extraction_timestamp"))
+    ingest_snapshot_stream(spark, str(tmp_path / "written"), "orca_ticks_raw", str(tmp_path / "sink"), str(tmp_path / "c")).awaitTermination()
+    text = raw.select(F.sum(F.length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))).first()[0]
+    size = lambda name: sum(p.stat().st_size for p in (tmp_path / name).rglob("part-*"))
+    assert 0 < size("written") < text / 5 and 0 < size("sink") < text / 5
+    assert rows(spark.read.schema(raw.schema).parquet(str(tmp_path / "sink"))) == rows(raw)
+
+
 def test_writing_nothing_and_writing_again(spark, sf0001, tmp_path):
     raw = Tables(spark, sf0001).orca_pools_raw
     args = (str(tmp_path), "orca", "pool", F.col("whirlpool.token"), run_time("extraction_timestamp"))
